@@ -243,3 +243,157 @@ def extract_gene_fusion(spark: SparkSession, folder: str) -> DataFrame:
 def extract_arm(spark: SparkSession, folder: str) -> DataFrame:
     t = Landing(spark, folder)
     return extract.extract_arm(cohort.expand_arm_dimension(t.arm_config), cohort.latest_arm_version(t.arm_docs))
+
+
+# ---- sequencing files --------------------------------------------------------------------------
+
+
+def _located_files(t: Landing) -> DataFrame:
+    from cohortlake.plans import files
+
+    kept_docs = _kept_docs(t, projection.FILE_PATHS)
+    return files.with_locations(files.named_files(extract.confirmed_sequences(kept_docs)))
+
+
+def _reconciled(t: Landing) -> DataFrame:
+    from cohortlake.plans import files
+
+    return files.reconcile(_located_files(t), files.file_digests(t.seq_files), t.published_files)
+
+
+def unpivot_file_paths(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.plans import files
+
+    kept_docs = _kept_docs(Landing(spark, folder), projection.FILE_PATHS)
+    return files.unpivot_file_paths(files.named_files(extract.confirmed_sequences(kept_docs)))
+
+
+def derive_file_locations(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.plans import files
+
+    return files.derive_file_locations(_located_files(Landing(spark, folder)))
+
+
+def scan_file_digests(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.plans import files
+
+    return files.file_digests(Landing(spark, folder).seq_files).select("path", "size", "md5", "sha512", "stored_ok")
+
+
+def mint_content_uuids(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.plans import files
+
+    digests = files.file_digests(Landing(spark, folder).seq_files)
+    return files.content_uuids(digests, S.uuid_domain, S.guid_prefix)
+
+
+def reconcile_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.plans import files
+
+    return files.reconcile_checksums(_reconciled(Landing(spark, folder)))
+
+
+def sequencing_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.plans import files
+
+    return files.sequencing_file_manifest(_reconciled(Landing(spark, folder)), S.uuid_domain, S.guid_prefix).drop(
+        "source_path", "status"
+    )
+
+
+def plan_incremental_publish(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.plans import files
+
+    manifest = files.sequencing_file_manifest(_reconciled(Landing(spark, folder)), S.uuid_domain, S.guid_prefix)
+    return files.plan_incremental_publish(manifest)
+
+
+# ---- jobs --------------------------------------------------------------------------------------
+
+
+def _inputs(t: Landing, before=None) -> "jobs.Inputs":
+    from cohortlake.plans import jobs
+
+    patient_docs, assignment_docs = t.patient_docs, t.assignment_docs
+    if before is not None:
+        patient_docs = patient_docs.filter(F.col("fetched_at") < F.lit(before))
+        assignment_docs = assignment_docs.filter(F.col("fetched_at") < F.lit(before))
+    return jobs.Inputs(t.arm_config, t.arm_docs, t.enrolment_records, patient_docs, assignment_docs, t.id_mapping)
+
+
+def extract_all_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.plans import jobs
+    from cohortlake.session import work_dir
+
+    return jobs.extract_all_nodes(spark, _inputs(Landing(spark, folder)), work_dir(spark, "extract"), S)
+
+
+def transform_all_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.plans import jobs
+    from cohortlake.session import work_dir
+
+    out = work_dir(spark, "release")
+    jobs.extract_all_nodes(spark, _inputs(Landing(spark, folder)), f"{out}/extract", S)
+    return jobs.transform_all_nodes(spark, f"{out}/extract/nodes", f"{out}/loader", S)
+
+
+def sink_csv_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.plans import jobs
+    from cohortlake.sinks import delimited
+    from cohortlake.session import work_dir
+    from cohortlake import schemas
+    from pyspark.sql import types as T
+
+    t = Landing(spark, folder)
+    pairs = _pairs(t)
+    kept_docs = _kept_docs(t, projection.SEQUENCE_PATHS, pairs)
+    out = work_dir(spark, "reports")
+    jobs.write_report_files(
+        jobs.assignment_reports(pairs, t.assignment_docs, kept_docs), cohort.join_public_arm(t.arm_config), out
+    )
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in schemas.ASSIGNMENT_REPORT_COLUMNS])
+    back = delimited.read_table(spark, f"{out}/*{jobs.REPORT_SUFFIX}", schema)
+    return back.select(
+        F.substring_index(F.input_file_name(), "/", -1).alias("file_name"), *schemas.ASSIGNMENT_REPORT_COLUMNS
+    )
+
+
+def compare_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.plans import jobs
+    from cohortlake.session import work_dir
+
+    t = Landing(spark, folder)
+    out = work_dir(spark, "snapshots")
+    jobs.extract_all_nodes(spark, _inputs(t, S.cutoff), f"{out}/old", S)
+    jobs.extract_all_nodes(spark, _inputs(t), f"{out}/new", S)
+    return jobs.compare_snapshots(jobs.read_nodes(spark, f"{out}/old/nodes"), jobs.read_nodes(spark, f"{out}/new/nodes"))
+
+
+def _case_loader(t: Landing, before=None) -> DataFrame:
+    from cohortlake.plans import harmonize
+
+    docs = _docs(t, projection.CASE_PATHS)
+    if before is not None:
+        docs = docs.filter(F.col("fetched_at") < F.lit(before))
+    pairs = _pairs(t)
+    kept_docs = extract.kept_documents(pairs, docs, sorted({p.split(".")[0] for p in projection.CASE_PATHS}))
+    return harmonize.transform_case(extract.extract_case(kept_docs), S)
+
+
+def diff_table_cells(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.plans import jobs
+
+    t = Landing(spark, folder)
+    diff = jobs.diff_table_cells(_case_loader(t, S.cutoff), _case_loader(t), ["case_id", "arm.arm_id"])
+    return diff.withColumnRenamed("arm.arm_id", "arm_id")
+
+
+def audit_records(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.plans import jobs
+
+    t = Landing(spark, folder)
+    pairs = _pairs(t)
+    paths = projection.LAB_MESSAGE_PATHS + projection.ASSAY_PATHS + projection.SMALL_VARIANT_PATHS + ["diseases"]
+    kept_docs = _kept_docs(t, paths, pairs)
+    kept_assignments = extract.kept_documents(pairs, t.assignment_docs, ["patientAssignments"])
+    return jobs.audit_records(pairs, kept_docs, kept_assignments, _inputs(t))

@@ -69,6 +69,19 @@ def local_fs_path(path: str) -> str:
 def exists(spark: SparkSession, path: str) -> bool:
     if is_local_path(path):
         return os.path.exists(local_fs_path(path))
+    hpath, fs = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a file this run wrote to its final name (any Hadoop-compatible file system)."""
+    source, fs = _fs(spark, src)
+    target, _ = _fs(spark, dst)
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {src} to {dst}")
