@@ -397,3 +397,63 @@ def audit_records(spark: SparkSession, folder: str) -> DataFrame:
     kept_docs = _kept_docs(t, paths, pairs)
     kept_assignments = extract.kept_documents(pairs, t.assignment_docs, ["patientAssignments"])
     return jobs.audit_records(pairs, kept_docs, kept_assignments, _inputs(t))
+
+
+def scan_projected_paths(spark: SparkSession, folder: str) -> DataFrame:
+    docs = projection.read_projected(spark, folder, "patient_docs", projection.FILE_LISTING_PATHS)
+    return projection.sequence_file_listing(docs)
+
+
+def humanize_enums(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.plans import harmonize
+
+    return harmonize.humanize_enums(extract_case(spark, folder))
+
+
+def strip_code_affixes(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.plans import harmonize
+
+    return harmonize.strip_biomarkers(extract_ihc_report(spark, folder))
+
+
+def mint_prefixed_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.plans import harmonize
+
+    return harmonize.mint_prefixed_keys(extract_variant_report(spark, folder), S)
+
+
+def summarize_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run metrics: rows per node table, cases seen, files processed and skipped, patients quarantined."""
+    from functools import reduce
+
+    from cohortlake import schemas
+    from cohortlake.plans import files, jobs
+
+    t = Landing(spark, folder)
+    pairs = _pairs(t)
+    kept_docs = _kept_docs(
+        t,
+        projection.CASE_PATHS + projection.LAB_MESSAGE_PATHS + projection.ASSAY_PATHS + projection.SMALL_VARIANT_PATHS
+        + projection.REPORT_PATHS + projection.COPY_NUMBER_PATHS + projection.FUSION_PATHS + projection.FILE_PATHS,
+        pairs,
+    )
+    frames = jobs.node_frames(kept_docs, _inputs(t), S)
+    reports = jobs.assignment_reports(pairs, t.assignment_docs, kept_docs)
+    frames["assignment_report_file"] = reports.select("arm_id").distinct()
+
+    def metric(name: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
+
+    located = files.with_locations(files.named_files(extract.confirmed_sequences(kept_docs)))
+    reconciled = files.reconcile(located, files.file_digests(t.seq_files), t.published_files)
+    processed = files.verified(reconciled)
+    parts = [metric(name, frames[name]) for name in schemas.NODE_TABLES]
+    parts.append(metric("cases_seen", cohort.kept_pairs(pairs).select(PSN).distinct()))
+    parts.append(metric("files_processed", processed))
+    parts.append(
+        located.agg(F.count(F.lit(1)).alias("named")).crossJoin(processed.agg(F.count(F.lit(1)).alias("done"))).select(
+            F.lit("files_skipped").alias("metric"), (F.col("named") - F.col("done")).alias("value")
+        )
+    )
+    parts.append(metric("patients_quarantined", pairs.filter(~F.col("kept")).select(PSN).distinct()))
+    return reduce(DataFrame.unionByName, parts)

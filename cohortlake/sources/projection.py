@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlake import schemas
@@ -78,3 +79,33 @@ ASSAY_PATHS = ["biopsies.assayMessages"]
 CASE_PATHS = [
     "gender", "races", "ethnicity", "currentPatientStatus", "currentStepNumber", "diseases", "priorDrugs",
 ]
+
+
+PROJECTED_SEQUENCE_FIELDS = ["molecularSequenceNumber"] + [
+    "dnaBamFilePath", "rnaBamFilePath", "vcfFilePath", "dnaBaiFilePath", "rnaBaiFilePath",
+]
+
+
+def sequence_file_listing(docs: DataFrame) -> DataFrame:
+    """Every sequence of every document with its status, MSN and five file paths, positions kept.
+
+    ``docs`` should be read with ``FILE_LISTING_PATHS`` so the scan touches only those leaves.
+    """
+    biopsies = docs.select("patientSequenceNumber", "fetched_at", F.posexplode("biopsies").alias("biopsy_pos", "b"))
+    sequences = biopsies.select(
+        "patientSequenceNumber", "fetched_at", "biopsy_pos",
+        F.posexplode("b.nextGenerationSequences").alias("sequence_pos", "s"),
+    )
+    return sequences.select(
+        "patientSequenceNumber",
+        "fetched_at",
+        F.col("biopsy_pos").cast("int").alias("biopsy_pos"),
+        F.col("sequence_pos").cast("int").alias("sequence_pos"),
+        F.col("s.status").alias("status"),
+        *[F.col(f"s.ionReporterResults.{f}").alias(f) for f in PROJECTED_SEQUENCE_FIELDS],
+    )
+
+
+FILE_LISTING_PATHS = ["patientSequenceNumber", "fetched_at", "biopsies.nextGenerationSequences.status"] + [
+    f"biopsies.nextGenerationSequences.ionReporterResults.{f}" for f in PROJECTED_SEQUENCE_FIELDS
+]
