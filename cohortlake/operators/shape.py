@@ -63,12 +63,14 @@ def latest_per_key(
 ) -> DataFrame:
     """Per key, the row with the greatest order value, plus the number of rows with that key.
 
-    Rows equal in (key, order) must be copies of each other. The plan never moves a hot key's rows to
-    one task: the (key, max order, count) table comes from a partially aggregated group-by, the rows
-    are matched on (key, order) - a pair that spreads a hot key over its distinct order values - and
-    only the surviving latest copies are de-duplicated.
+    Rows equal in (key, order) must be copies of each other, so which copy wins does not matter.
+    One scan and one shuffle: the aggregation is partial, so every map task first reduces its rows
+    to one per key and a hot key crosses the network once per task, never as all of its rows; no
+    row is joined back, so the full input is never shuffled whatever the number of keys.
     """
     columns = [c for c in columns if c not in (key, order)]
-    latest = df.groupBy(key).agg(F.max(order).alias(order), F.count(F.lit(1)).alias(count_as))
-    picked = df.select(key, order, *columns).join(latest, [key, order], "inner")
-    return picked.dropDuplicates([key, order])
+    picked = df.groupBy(key).agg(
+        F.max_by(F.struct(order, *columns), order).alias("_latest"),
+        F.count(F.lit(1)).alias(count_as),
+    )
+    return picked.select(key, "_latest.*", count_as)

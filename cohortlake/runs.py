@@ -457,3 +457,50 @@ def summarize_run(spark: SparkSession, folder: str) -> DataFrame:
     )
     parts.append(metric("patients_quarantined", pairs.filter(~F.col("kept")).select(PSN).distinct()))
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---- harmonization of single node tables -------------------------------------------------------
+
+
+def _loader(node_query, transform_name: str):
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        from cohortlake.plans import harmonize
+
+        return getattr(harmonize, transform_name)(node_query(spark, folder), S)
+
+    run.__name__ = transform_name
+    run.__doc__ = f"Loader rows of {transform_name.removeprefix('transform_')} from the extraction of the folder."
+    return run
+
+
+transform_arm = _loader(extract_arm, "transform_arm")
+transform_case = _loader(extract_case, "transform_case")
+transform_specimen = _loader(extract_specimen, "transform_specimen")
+transform_nucleic_acid = _loader(extract_nucleic_acid, "transform_nucleic_acid")
+transform_ihc_report = _loader(extract_ihc_report, "transform_ihc_report")
+transform_sequencing_assay = _loader(extract_sequencing_assay, "transform_sequencing_assay")
+transform_variant_report = _loader(extract_variant_report, "transform_variant_report")
+transform_snv = _loader(extract_snv, "transform_snv")
+transform_indel = _loader(extract_indel, "transform_indel")
+transform_copy_number = _loader(extract_copy_number, "transform_copy_number")
+transform_gene_fusion = _loader(extract_gene_fusion, "transform_gene_fusion")
+
+
+def report_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """assignment_report_file node rows: the per-arm report files written, with size and MD5."""
+    from cohortlake.plans import jobs
+    from cohortlake.session import work_dir
+
+    t = Landing(spark, folder)
+    pairs = _pairs(t)
+    kept_docs = _kept_docs(t, projection.SEQUENCE_PATHS, pairs)
+    out = work_dir(spark, "reports")
+    public = cohort.join_public_arm(t.arm_config)
+    jobs.write_report_files(jobs.assignment_reports(pairs, t.assignment_docs, kept_docs), public, out)
+    return jobs.report_file_manifest(spark, out, public)
+
+
+def transform_report_file(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.plans import harmonize
+
+    return harmonize.transform_report_file(report_file_manifest(spark, folder), S)
