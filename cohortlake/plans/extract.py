@@ -103,20 +103,21 @@ def _entry_value(entries: Column, key: str) -> Column:
     return F.try_element_at(F.filter(entries, lambda e: e["key"] == key), F.lit(-1))["value"]
 
 
-def _has_key(entries: Column, key: str) -> Column:
-    return F.coalesce(F.exists(entries, lambda e: e["key"] == key), F.lit(False))
+def has_key(entries: Column, key: str) -> Column:
+    """Whether an ordered key/value list has an entry with this key (False for a null list)."""
+    return F.coalesce(F.exists(entries, lambda e: F.coalesce(e["key"] == key, F.lit(False))), F.lit(False))
 
 
 def ihc_messages(kept_docs: DataFrame) -> DataFrame:
     """IHC assay messages with a 'result' key, flattened; has_date tells whether 'reportedDate' is present."""
     biopsies = kept_docs.select(*PAIR_CARRY, F.explode("biopsies").alias("b"))
     messages = biopsies.select(*PAIR_CARRY, F.explode("b.assayMessages").alias("m"))
-    return messages.filter(_has_key(F.col("m"), "result")).select(
+    return messages.filter(has_key(F.col("m"), "result")).select(
         *PAIR_CARRY,
         _entry_value(F.col("m"), "biopsySequenceNumber").alias("biopsySequenceNumber"),
         _entry_value(F.col("m"), "biomarker").alias("biomarker"),
         _entry_value(F.col("m"), "result").alias("result"),
-        _has_key(F.col("m"), "reportedDate").alias("has_date"),
+        has_key(F.col("m"), "reportedDate").alias("has_date"),
     )
 
 

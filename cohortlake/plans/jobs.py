@@ -288,7 +288,9 @@ def audit_records(pairs: DataFrame, kept_docs: DataFrame, kept_assignment_docs:
     biopsies = kept_docs.select(F.explode("biopsies").alias("b"))
     ihc = biopsies.select(F.explode("b.assayMessages").alias("m")).agg(
         F.count_if(
-            F.exists("m", lambda e: e["key"] == "result") & ~F.exists("m", lambda e: e["key"] == "reportedDate")
+            F.col("m").isNotNull()
+            & extract.has_key(F.col("m"), "result")
+            & ~extract.has_key(F.col("m"), "reportedDate")
         ).alias("ihc_without_date")
     )
     lab = biopsies.select(F.explode("b.mdAndersonMessages").alias("m")).agg(

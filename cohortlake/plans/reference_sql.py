@@ -334,6 +334,51 @@ FROM (
 ) GROUP BY location
 """
 
+_KEPT_ASSIGNMENTS = f"""
+SELECT * FROM (
+  SELECT source_arm, unnest(patientAssignments) AS a
+  FROM (SELECT k.source_arm, c.patientAssignments FROM ({_KEPT}) k
+        JOIN ({_latest('assignment_docs')}) c USING (patientSequenceNumber))
+) WHERE a.patientAssignmentStatus IS DISTINCT FROM 'NO_ARM_ASSIGNED'
+"""
+_FIRST_ARM = "a.treatmentArms[1].treatmentArmId"
+_ARMS = "coalesce(len(a.treatmentArms), 0)"
+
+AUDIT_RECORDS_SQL = f"""
+WITH counts AS (
+  SELECT 'arm_drug_count' AS rule, (
+    SELECT count(*) FROM ({EXPAND_ARM_DIMENSION_SQL}) d LEFT JOIN ({LATEST_ARM_VERSION_SQL}) v ON v.arm_id = d.arm_id
+    WHERE coalesce(v.drugs, -1) <> 1) AS issues
+  UNION ALL SELECT 'blind_id_missing', (SELECT count(*) FROM ({_COHORT_PAIRS}) WHERE matches = 0)
+  UNION ALL SELECT 'blind_id_ambiguous', (SELECT count(*) FROM ({_COHORT_PAIRS}) WHERE matches >= 2)
+  UNION ALL SELECT 'document_missing', (SELECT count(*) FROM ({_COHORT_PAIRS}) WHERE NOT has_document)
+  UNION ALL SELECT 'disease_count', (SELECT count(*) FROM ({_KEPT_DOCS}) WHERE coalesce(len(diseases), 0) <> 1)
+  UNION ALL SELECT 'ihc_without_date', (
+    SELECT count(*) FROM (SELECT unnest(b.assayMessages) AS m FROM ({_BIOPSIES}))
+    WHERE m IS NOT NULL AND list_contains(list_transform(m, lambda e: e.key), 'result')
+      AND NOT coalesce(list_contains(list_transform(m, lambda e: e.key), 'reportedDate'), false))
+  UNION ALL SELECT 'rejected_message', (
+    SELECT count(*) FROM (SELECT unnest(b.mdAndersonMessages) AS m FROM ({_BIOPSIES})) WHERE m.status = 'REJECTED')
+  UNION ALL SELECT 'unconfirmed_sequence', (
+    SELECT count(*) FROM ({_SEQUENCES}) WHERE s.status IS DISTINCT FROM 'CONFIRMED')
+  UNION ALL SELECT 'delins_reclassified', (SELECT count(*) FROM ({CLASSIFY_VARIANTS_SQL}) WHERE is_delins)
+  UNION ALL SELECT 'assignment_no_arm', (SELECT count(*) FROM ({_KEPT_ASSIGNMENTS}) WHERE {_ARMS} = 0)
+  UNION ALL SELECT 'assignment_several_arms', (SELECT count(*) FROM ({_KEPT_ASSIGNMENTS}) WHERE {_ARMS} > 1)
+  UNION ALL SELECT 'assigned_arm_without_id', (
+    SELECT count(*) FROM ({_KEPT_ASSIGNMENTS}) WHERE {_ARMS} > 0 AND ({_FIRST_ARM} IS NULL OR {_FIRST_ARM} = ''))
+  UNION ALL SELECT 'assignment_other_arm', (
+    SELECT count(*) FROM ({_KEPT_ASSIGNMENTS})
+    WHERE {_FIRST_ARM} IS NOT NULL AND {_FIRST_ARM} <> '' AND {_FIRST_ARM} <> source_arm)
+)
+SELECT s.rule, s.severity, CAST(c.issues AS BIGINT) AS issues
+FROM (VALUES ('arm_drug_count', 'fatal'), ('blind_id_missing', 'error'), ('blind_id_ambiguous', 'error'),
+             ('document_missing', 'fatal'), ('disease_count', 'error'), ('ihc_without_date', 'warning'),
+             ('rejected_message', 'info'), ('unconfirmed_sequence', 'info'), ('delins_reclassified', 'info'),
+             ('assignment_no_arm', 'warning'), ('assignment_several_arms', 'warning'),
+             ('assigned_arm_without_id', 'error'), ('assignment_other_arm', 'warning')) AS s(rule, severity)
+JOIN counts c USING (rule)
+"""
+
 ORACLES = {
     "latest_arm_version": LATEST_ARM_VERSION_SQL,
     "filter_enrolled": FILTER_ENROLLED_SQL,
@@ -362,4 +407,5 @@ ORACLES = {
     "derive_file_locations": DERIVE_FILE_LOCATIONS_SQL,
     "reconcile_checksums": RECONCILE_CHECKSUMS_SQL,
     "plan_incremental_publish": PLAN_INCREMENTAL_PUBLISH_SQL,
+    "audit_records": AUDIT_RECORDS_SQL,
 }
