@@ -94,3 +94,16 @@ def stream_documents(spark: SparkSession, landing: str, ddl: str, files_per_batc
     return (
         spark.readStream.schema(schemas.struct_type(ddl)).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     )
+
+
+def apply_document_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int,
+                         columns: list[str] | None = None) -> DataFrame:
+    """Merge one landed batch of fetches into the store outside a stream (same versioning rules).
+
+    The batch id names the version it writes, so re-applying a batch after a stop rewrites that
+    version from the same base and never duplicates or rolls back documents.
+    """
+    if columns is None:
+        columns = [c for c in batch.columns if c not in (PSN, "fetched_at")]
+    apply_batch(batch, batch_id, store, columns)
+    return read_store(spark, store)
