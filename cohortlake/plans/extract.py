@@ -26,6 +26,19 @@ PAIR_CARRY = [
     "blind_id", "ciphered",
 ]
 
+# Optional column that, when present on the kept documents, every node row carries along: the hash
+# bucket of the row's patient, used to store node tables so changed patients can be rewritten.
+NODE_BUCKET = "node_bucket"
+
+
+def carried(df: DataFrame) -> list[str]:
+    """Pair columns carried through unnesting (plus the node bucket when present)."""
+    return PAIR_CARRY + ([NODE_BUCKET] if NODE_BUCKET in df.columns else [])
+
+
+def _bucket(df: DataFrame) -> list[str]:
+    return [NODE_BUCKET] if NODE_BUCKET in df.columns else []
+
 
 def kept_documents(pairs: DataFrame, docs: DataFrame, columns: list[str]) -> DataFrame:
     """Kept pairs joined to their patient's current document (the listed document columns)."""
@@ -37,9 +50,10 @@ def kept_documents(pairs: DataFrame, docs: DataFrame, columns: list[str]) -> Dat
 
 def _sequences(kept_docs: DataFrame) -> DataFrame:
     """Every sequence of every biopsy, with positions (status not yet filtered)."""
-    biopsies = kept_docs.select(*PAIR_CARRY, F.posexplode("biopsies").alias("biopsy_pos", "b"))
+    cols = carried(kept_docs)
+    biopsies = kept_docs.select(*cols, F.posexplode("biopsies").alias("biopsy_pos", "b"))
     return biopsies.select(
-        *PAIR_CARRY,
+        *cols,
         F.col("biopsy_pos").cast("int").alias("biopsy_pos"),
         F.col("b.biopsySequenceNumber").alias("biopsySequenceNumber"),
         F.posexplode("b.nextGenerationSequences").alias("sequence_pos", "s"),
@@ -51,7 +65,10 @@ def confirmed_sequences(kept_docs: DataFrame) -> DataFrame:
     return (
         _sequences(kept_docs)
         .filter(F.col("s.status") == "CONFIRMED")
-        .select(*PAIR_CARRY, "biopsy_pos", "sequence_pos", "biopsySequenceNumber", F.col("s.ionReporterResults").alias("ion"))
+        .select(
+            *carried(kept_docs), "biopsy_pos", "sequence_pos", "biopsySequenceNumber",
+            F.col("s.ionReporterResults").alias("ion"),
+        )
     )
 
 
@@ -64,9 +81,10 @@ def unnest_confirmed_sequences(kept_docs: DataFrame) -> DataFrame:
 
 def lab_messages(kept_docs: DataFrame) -> DataFrame:
     """Kept lab messages routed to 'specimen' or 'nucleic_acid'; rejected ones and other kinds dropped."""
-    biopsies = kept_docs.select(*PAIR_CARRY, F.posexplode("biopsies").alias("biopsy_pos", "b"))
+    cols = carried(kept_docs)
+    biopsies = kept_docs.select(*cols, F.posexplode("biopsies").alias("biopsy_pos", "b"))
     messages = biopsies.select(
-        *PAIR_CARRY,
+        *cols,
         F.col("biopsy_pos").cast("int").alias("biopsy_pos"),
         F.posexplode("b.mdAndersonMessages").alias("message_pos", "m"),
     )
@@ -78,7 +96,7 @@ def lab_messages(kept_docs: DataFrame) -> DataFrame:
         messages.withColumn("route", route)
         .filter(F.col("route").isNotNull() & ~F.col("m.status").eqNullSafe("REJECTED"))
         .select(
-            *PAIR_CARRY,
+            *cols,
             "biopsy_pos",
             F.col("message_pos").cast("int").alias("message_pos"),
             "route",
@@ -110,10 +128,11 @@ def has_key(entries: Column, key: str) -> Column:
 
 def ihc_messages(kept_docs: DataFrame) -> DataFrame:
     """IHC assay messages with a 'result' key, flattened; has_date tells whether 'reportedDate' is present."""
-    biopsies = kept_docs.select(*PAIR_CARRY, F.explode("biopsies").alias("b"))
-    messages = biopsies.select(*PAIR_CARRY, F.explode("b.assayMessages").alias("m"))
+    cols = carried(kept_docs)
+    biopsies = kept_docs.select(*cols, F.explode("biopsies").alias("b"))
+    messages = biopsies.select(*cols, F.explode("b.assayMessages").alias("m"))
     return messages.filter(has_key(F.col("m"), "result")).select(
-        *PAIR_CARRY,
+        *cols,
         _entry_value(F.col("m"), "biopsySequenceNumber").alias("biopsySequenceNumber"),
         _entry_value(F.col("m"), "biomarker").alias("biomarker"),
         _entry_value(F.col("m"), "result").alias("result"),
@@ -146,6 +165,7 @@ def extract_case(kept_docs: DataFrame) -> DataFrame:
         F.when(one, disease["ctepSubCategory"]).alias("ctepSubCategory"),
         F.when(one, disease["_id"]).alias("disease_id"),
         join_first_names(F.col("priorDrugs")).alias("priorDrugs"),
+        *_bucket(kept_docs),
     )
 
 
@@ -164,6 +184,7 @@ def extract_specimen(kept_docs: DataFrame, id_mapping: DataFrame, cipher_key: in
         F.lit("specimen").alias("type"),
         F.col("_owner_key").alias("case.patientSequenceNumber"),
         "biopsySequenceNumber",
+        *_bucket(kept_docs),
     )
 
 
@@ -174,6 +195,7 @@ def extract_nucleic_acid(kept_docs: DataFrame) -> DataFrame:
         "molecularSequenceNumber",
         "dnaConcentration",
         "dnaVolume",
+        *_bucket(kept_docs),
     )
 
 
@@ -183,6 +205,7 @@ def extract_ihc_report(kept_docs: DataFrame) -> DataFrame:
         F.col("biopsySequenceNumber").alias("specimen.biopsySequenceNumber"),
         "biomarker",
         "result",
+        *_bucket(kept_docs),
     )
 
 
@@ -198,6 +221,7 @@ def extract_variant_report(kept_docs: DataFrame) -> DataFrame:
         report["mapd"].alias("mapd"),
         report["cellularity"].alias("cellularity"),
         report["tvc_version"].alias("tvc_version"),
+        *_bucket(kept_docs),
     )
 
 
@@ -210,6 +234,7 @@ def extract_sequencing_assay(kept_docs: DataFrame) -> DataFrame:
             "nucleic_acid.molecularSequenceNumber"
         ),
         render_pairs(panel["genes"]).alias("qc_result"),
+        *_bucket(kept_docs),
     )
 
 
@@ -227,11 +252,12 @@ def small_variants(kept_docs: DataFrame) -> DataFrame:
         tagged(report["singleNucleotideVariants"], "snv"),
         tagged(report["indels"], "indel"),
     )
+    cols = carried(kept_docs)
     exploded = confirmed_sequences(kept_docs).select(
-        *PAIR_CARRY, "biopsy_pos", "sequence_pos", F.col("ion.jobName").alias("jobName"), F.explode(entries).alias("e")
+        *cols, "biopsy_pos", "sequence_pos", F.col("ion.jobName").alias("jobName"), F.explode(entries).alias("e")
     )
     return exploded.select(
-        *PAIR_CARRY, "biopsy_pos", "sequence_pos", "jobName", "e.list", "e.variant_pos", "e.v",
+        *cols, "biopsy_pos", "sequence_pos", "jobName", "e.list", "e.variant_pos", "e.v",
         is_delins(F.col("e.v.hgvs")).alias("is_delins"),
     )
 
@@ -262,6 +288,7 @@ def _small_variant_node(variants: DataFrame, table: str) -> DataFrame:
         v["oncominevariantclass"].alias("oncominevariantclass"),
         v["function"].alias("function"),
         v["protein"].alias("protein"),
+        *_bucket(variants),
     )
 
 
@@ -284,7 +311,8 @@ def union_delins(kept_docs: DataFrame) -> DataFrame:
 
 def extract_copy_number(kept_docs: DataFrame) -> DataFrame:
     seqs = confirmed_sequences(kept_docs).select(
-        F.col("ion.jobName").alias("jobName"), F.explode("ion.variantReport.copyNumberVariants").alias("v")
+        F.col("ion.jobName").alias("jobName"), *_bucket(kept_docs),
+        F.explode("ion.variantReport.copyNumberVariants").alias("v"),
     )
     t = "copy_number_variant"
     return seqs.select(
@@ -295,12 +323,14 @@ def extract_copy_number(kept_docs: DataFrame) -> DataFrame:
         F.col("v.confidenceInterval5percent").alias(f"{t}_of$confidenceInterval5percent"),
         F.col("v.confidenceInterval95percent").alias(f"{t}_of$confidenceInterval95percent"),
         "v.oncominevariantclass", "v.cancerGeneType",
+        *_bucket(kept_docs),
     )
 
 
 def extract_gene_fusion(kept_docs: DataFrame) -> DataFrame:
     seqs = confirmed_sequences(kept_docs).select(
-        F.col("ion.jobName").alias("jobName"), F.explode("ion.variantReport.unifiedGeneFusions").alias("v")
+        F.col("ion.jobName").alias("jobName"), *_bucket(kept_docs),
+        F.explode("ion.variantReport.unifiedGeneFusions").alias("v"),
     )
     t = "gene_fusion_variant"
     return seqs.select(
@@ -311,6 +341,7 @@ def extract_gene_fusion(kept_docs: DataFrame) -> DataFrame:
         "v.driverGene",
         F.col("v.driverReadCount").alias(f"{t}_of$driverReadCount"),
         "v.oncominevariantclass",
+        *_bucket(kept_docs),
     )
 
 

@@ -134,3 +134,20 @@ def test_projected_scan_equals_full_read(spark, folder):
     assert "variantReport" not in str(runs.projection.prune_schema(
         schemas.struct_type(schemas.PATIENT_DOCS), runs.projection.FILE_LISTING_PATHS
     ))
+
+
+def test_refresh_replaces_only_changed_patients(spark, folder):
+    from cohortlake.plans import refresh
+
+    t = Landing(spark, folder)
+    base, target, whole = (work_dir(spark, f"test-store-{n}") for n in ("base", "target", "whole"))
+    refresh.write_node_store(spark, runs._inputs(t, DEFAULT.cutoff), base, DEFAULT, buckets=16)
+    refresh.write_node_store(spark, runs._inputs(t), whole, DEFAULT, buckets=16)
+    changed = refresh.refresh_node_store(spark, runs._inputs(t), base, target, DEFAULT.cutoff, DEFAULT, buckets=16)
+    assert changed.count() > 0
+    # Running the same refresh again (as after a stop) ends in the same tables.
+    refresh.refresh_node_store(spark, runs._inputs(t), base, target, DEFAULT.cutoff, DEFAULT, buckets=16)
+    got, want = refresh.read_node_store(spark, target), refresh.read_node_store(spark, whole)
+    for table in refresh.PER_PATIENT_TABLES:
+        cols = [F.col(schemas.quote(c)) for c in want[table].columns]
+        assert rows_of_spark(got[table].select(*cols)) == rows_of_spark(want[table]), table
