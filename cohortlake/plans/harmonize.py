@@ -36,6 +36,28 @@ EXPERIMENTAL_METHOD = "Targeted NGS"
 REFERENCE_GENOME = "GRCh37"
 
 
+# Raw case column -> loader case column, for the columns the case loader table keeps under a new name.
+CASE_RENAMES = [
+    ("patientSequenceNumber", "source_id"),
+    ("races", "race"),
+    ("currentPatientStatus", "patient_status"),
+    ("currentStepNumber", "current_step"),
+    ("diseases", "disease"),
+    ("ctepCategory", "ctep_category"),
+    ("ctepSubCategory", "ctep_subcategory"),
+    ("disease_id", "meddra_code"),
+    ("priorDrugs", "prior_drugs"),
+]
+
+# Column layout of the case loader table.
+CASE_LOADER_LAYOUT = [
+    ("type", "string"), ("show_node", "string"), ("arm.arm_id", "string"), ("case_id", "string"),
+    ("source_id", "string"), ("gender", "string"), ("race", "string"), ("ethnicity", "string"),
+    ("patient_status", "string"), ("current_step", "string"), ("disease", "string"), ("ctep_category", "string"),
+    ("ctep_subcategory", "string"), ("meddra_code", "string"), ("prior_drugs", "string"),
+]
+
+
 def c(name: str) -> Column:
     return F.col(quote(name))
 

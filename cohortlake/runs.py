@@ -504,3 +504,195 @@ def transform_report_file(spark: SparkSession, folder: str) -> DataFrame:
     from cohortlake.plans import harmonize
 
     return harmonize.transform_report_file(report_file_manifest(spark, folder), S)
+
+
+# ---- table shaping and column jobs over extracted node tables ----------------------------------
+
+
+def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Case node rows with the loader names applied in sequence; names the table lacks are skipped."""
+    from cohortlake.operators.shape import rename_columns as rename
+    from cohortlake.plans import harmonize
+
+    return rename(extract_case(spark, folder), harmonize.CASE_RENAMES + [("not_a_case_column", "ignored")])
+
+
+def add_default_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Arm node rows with the loader's constant columns, and the trial id only where the column is absent."""
+    from cohortlake.operators.shape import add_default_columns as add
+
+    arm = add(extract_arm(spark, folder), {"show_node": "TRUE", "type": "arm"})
+    return add(arm, {"clinical_trial.clinical_trial_id": S.default_trial_id}, only_if_absent=True)
+
+
+def conform_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Renamed case node rows projected onto the case loader layout; loader-only columns are null."""
+    from cohortlake.operators.shape import conform_columns as conform
+    from cohortlake.plans import harmonize
+
+    return conform(rename_columns(spark, folder), harmonize.CASE_LOADER_LAYOUT)
+
+
+def distinct_keep_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct arm node rows, each with the configuration position of its last copy."""
+    from cohortlake.operators.shape import distinct_keep_last as keep_last
+
+    t = Landing(spark, folder)
+    arms = cohort.expand_arm_dimension(t.arm_config).filter(F.col("arm_id").isNotNull())
+    versions = cohort.latest_arm_version(t.arm_docs)
+    rows = arms.join(versions, "arm_id", "inner").filter(F.col("drugs") == 1).select(
+        F.col("publicArmId").alias("arm_id"),
+        F.col("gene").alias("arm_target"),
+        F.col("drug").alias("arm_drug"),
+        F.col("pubmedId").alias("pubmed_id"),
+        F.col("clinicalTrialID").alias("clinical_trial.clinical_trial_id"),
+        F.struct("entry_index", "arm_pos").alias("last_copy"),
+    )
+    return keep_last(rows, "last_copy").select(
+        "*", F.col("last_copy.entry_index").alias("entry_index"), F.col("last_copy.arm_pos").alias("arm_pos")
+    ).drop("last_copy")
+
+
+def fill_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """SNV node rows with missing reference, alternative, transcript, protein and function set to '-'."""
+    from cohortlake.functions.text import fill_missing as fill
+    from cohortlake.plans import harmonize
+
+    snv = harmonize.blank_to_null(extract_snv(spark, folder))
+    filled = ["reference", "alternative", "transcript", "protein", "function"]
+    return snv.select(
+        F.col("`variant_report.jobName`").alias("jobName"), "identifier", *[fill(F.col(name)).alias(name) for name in filled]
+    )
+
+
+def normalize_numeric_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Nucleic-acid node measures as written (raw) and in canonical decimal text."""
+    from cohortlake.functions.text import normalize_numeric_text as normalize
+
+    na = extract_nucleic_acid(spark, folder)
+    return na.select(
+        F.col("`specimen.biopsySequenceNumber`").alias("biopsySequenceNumber"),
+        "molecularSequenceNumber",
+        F.col("dnaConcentration").alias("raw_concentration"),
+        normalize(F.nullif(F.col("dnaConcentration"), F.lit(""))).alias("concentration"),
+        F.col("dnaVolume").alias("raw_volume"),
+        normalize(F.nullif(F.col("dnaVolume"), F.lit(""))).alias("volume"),
+    )
+
+
+def round_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy numbers and their confidence bounds of copy-number node rows, raw and rounded to two decimals."""
+    from cohortlake.functions.text import round_half_even_2
+
+    t = "copy_number_variant"
+    measures = {
+        "copy_number": f"{t}_of$copyNumber",
+        "copy_number_ci_5": f"{t}_of$confidenceInterval5percent",
+        "copy_number_ci_95": f"{t}_of$confidenceInterval95percent",
+    }
+    cnv = extract_copy_number(spark, folder)
+    cols = [F.col("`variant_report.jobName`").alias("jobName"), "identifier"]
+    for short, name in measures.items():
+        cols.append(F.col(f"`{name}`").alias(f"raw_{short}"))
+        cols.append(round_half_even_2(F.col(f"`{name}`")).alias(short))
+    return cnv.select(*cols)
+
+
+def recode_values(spark: SparkSession, folder: str) -> DataFrame:
+    """IHC node results with the loader's dictionary recode (NEGATIVE -> LOST, POSITIVE -> EXPRESSED)."""
+    from cohortlake.functions.text import IHC_RESULT_RECODE, recode
+
+    ihc = extract_ihc_report(spark, folder)
+    return ihc.select(
+        F.col("`specimen.biopsySequenceNumber`").alias("biopsySequenceNumber"),
+        "biomarker",
+        "result",
+        recode(F.nullif(F.col("result"), F.lit("")), IHC_RESULT_RECODE).alias("ihc_test_result"),
+    )
+
+
+def mint_hash_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashed variant ids of every variant loader table, with the table and the source identifier."""
+    from functools import reduce
+
+    parts = [
+        (name, query(spark, folder))
+        for name, query in [
+            ("snv_variant", transform_snv),
+            ("indel_variant", transform_indel),
+            ("copy_number_variant", transform_copy_number),
+            ("gene_fusion_variant", transform_gene_fusion),
+        ]
+    ]
+    return reduce(
+        DataFrame.unionByName,
+        [
+            df.select(
+                F.lit(name).alias("table"),
+                F.col("`variant_report.variant_report_id`").alias("variant_report_id"),
+                "external_variant_id",
+                "variant_id",
+            )
+            for name, df in parts
+        ],
+    )
+
+
+# ---- delimited sinks and sources ---------------------------------------------------------------
+
+
+def sink_node_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every raw node table as CSV in its declared column order; report each table's header and rows.
+
+    The header is read back from the written files, so a table with no rows shows its header too.
+    """
+    from cohortlake import schemas
+    from cohortlake.plans import jobs
+    from cohortlake.session import work_dir
+    from cohortlake.sinks import delimited
+
+    t = Landing(spark, folder)
+    pairs = _pairs(t)
+    kept_docs = _kept_docs(
+        t,
+        projection.CASE_PATHS + projection.LAB_MESSAGE_PATHS + projection.ASSAY_PATHS + projection.SMALL_VARIANT_PATHS
+        + projection.REPORT_PATHS + projection.COPY_NUMBER_PATHS + projection.FUSION_PATHS,
+        pairs,
+    )
+    out = work_dir(spark, "node-csv")
+    rows = []
+    for table, frame in jobs.node_frames(kept_docs, _inputs(t), S).items():
+        path = f"{out}/{table}.csv"
+        delimited.write_table(frame, path, ",", schemas.node_columns(table))
+        header = spark.read.options(header="true", sep=",").csv(path).columns
+        count = delimited.read_table(spark, path, schemas.node_schema(table)).count()
+        rows.append((table, ",".join(header), count))
+    return spark.createDataFrame(rows, "table string, header string, rows bigint")
+
+
+def scan_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """Case node rows written as CSV and scanned back with declared types and pandas' null tokens."""
+    from cohortlake import schemas
+    from cohortlake.session import work_dir
+    from cohortlake.sinks import delimited
+
+    path = f"{work_dir(spark, 'case-csv')}/case.csv"
+    delimited.write_table(extract_case(spark, folder), path, ",", schemas.node_columns("case"))
+    return delimited.scan_delimited(spark, path, schemas.node_schema("case"), ",", delimited.PANDAS_NULL_TOKENS)
+
+
+def sink_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """The sequencing-file manifest written as one Manifest<run stamp>.tsv and read back (manifest_file names it)."""
+    import datetime as dt
+
+    from cohortlake.session import work_dir
+    from cohortlake.sinks import delimited
+
+    manifest = sequencing_file_manifest(spark, folder)
+    out = work_dir(spark, "manifest")
+    stamp = dt.datetime.now(dt.timezone.utc)
+    path = delimited.write_single_tsv(manifest, out, delimited.manifest_file_name(stamp))
+    back = delimited.read_table(spark, path, manifest.schema, "\t")
+    return back.select(F.substring_index(F.input_file_name(), "/", -1).alias("manifest_file"), *[
+        F.col(f"`{name}`") for name in manifest.columns
+    ])

@@ -80,6 +80,13 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def glob_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files matching a glob pattern (a listing, not a read)."""
+    hpath, fs = _fs(spark, pattern)
+    found = fs.globStatus(hpath) or []
+    return sorted(str(st.getPath().toString()) for st in found if st.isFile())
+
+
 def move(spark: SparkSession, src: str, dst: str) -> None:
     """Rename a file this run wrote to its final name (any Hadoop-compatible file system)."""
     source, fs = _fs(spark, src)
