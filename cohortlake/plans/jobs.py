@@ -8,9 +8,9 @@ numbers are those of the outputs, not of a recomputation).
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake import schemas
@@ -131,11 +131,15 @@ def extract_all_nodes(spark: SparkSession, inputs: Inputs, out: str, s: Settings
     kept_docs = cohort.kept_pairs(pairs).select(*extract.PAIR_CARRY).join(current, PSN, "inner")
 
     nodes = f"{out}/nodes"
-    for table, frame in node_frames(kept_docs, inputs, s).items():
-        delimited.write_table(frame, f"{nodes}/{table}.csv", ",", schemas.node_columns(table))
-
     public = cohort.join_public_arm(inputs.arm_config)
-    write_report_files(assignment_reports(pairs, inputs.assignment_docs, kept_docs), public, f"{out}/assignment_reports")
+    writes = {
+        table: partial(delimited.write_table, frame, f"{nodes}/{table}.csv", ",", schemas.node_columns(table))
+        for table, frame in node_frames(kept_docs, inputs, s).items()
+    }
+    writes["assignment_reports"] = partial(
+        write_report_files, assignment_reports(pairs, inputs.assignment_docs, kept_docs), public, f"{out}/assignment_reports"
+    )
+    delimited.write_tables(writes, s.concurrent_writes)
     manifest = report_file_manifest(spark, f"{out}/assignment_reports", public)
     delimited.write_table(manifest, f"{nodes}/assignment_report_file.csv", ",", schemas.node_columns("assignment_report_file"))
 
@@ -161,14 +165,14 @@ def transform_all_nodes(spark: SparkSession, nodes: str, out: str, s: Settings =
     """
     raw = read_nodes(spark, nodes)
     out = out.rstrip("/")
-    counts = []
+    writes, written = {}, []
     for loader, (source, transform) in harmonize.LOADER_TABLES.items():
         frame = transform(raw[source], s)
         path = f"{out}/{source}.tsv"
-        delimited.write_table(frame, path, "\t")
-        schema = frame.schema
-        counts.append(_count_rows(spark, loader, path, "\t", schema))
-    return reduce(DataFrame.unionByName, counts)
+        writes[loader] = partial(delimited.write_table, frame, path, "\t")
+        written.append((loader, path, frame.schema))
+    delimited.write_tables(writes, s.concurrent_writes)
+    return reduce(DataFrame.unionByName, [_count_rows(spark, t, path, "\t", schema) for t, path, schema in written])
 
 
 def compare_tables(old: DataFrame | None, new: DataFrame | None, table: str) -> DataFrame:
@@ -272,6 +276,41 @@ def _stack(counts: DataFrame) -> DataFrame:
     return counts.select(F.explode(entries).alias("e")).select("e.*")
 
 
+def _matching(arr: Column, keep) -> Column:
+    """Number of elements of an array that satisfy ``keep`` (0 for a null array)."""
+    return count_of(F.filter(arr, lambda e: F.coalesce(keep(e), F.lit(False))))
+
+
+def _over_biopsies(per_biopsy) -> Column:
+    """Sum over a document's biopsies of a per-biopsy count (0 without biopsies)."""
+    return F.coalesce(F.aggregate(F.col("biopsies"), F.lit(0).cast("bigint"), lambda acc, b: acc + per_biopsy(b)), F.lit(0))
+
+
+def _document_findings() -> dict[str, Column]:
+    """Per-document finding counts, computed inside each row with array functions (no explode, one pass)."""
+
+    def delins_of(s: Column) -> Column:
+        report = s["ionReporterResults"]["variantReport"]
+        found = _matching(report["singleNucleotideVariants"], lambda v: extract.is_delins(v["hgvs"])) + _matching(
+            report["indels"], lambda v: extract.is_delins(v["hgvs"])
+        )
+        return F.when(s["status"] == "CONFIRMED", found).otherwise(0)
+
+    return {
+        "ihc_without_date": _over_biopsies(lambda b: _matching(
+            b["assayMessages"],
+            lambda m: m.isNotNull() & extract.has_key(m, "result") & ~extract.has_key(m, "reportedDate"),
+        )),
+        "rejected_message": _over_biopsies(lambda b: _matching(b["mdAndersonMessages"], lambda m: m["status"] == "REJECTED")),
+        "unconfirmed_sequence": _over_biopsies(
+            lambda b: _matching(b["nextGenerationSequences"], lambda q: ~q["status"].eqNullSafe("CONFIRMED"))
+        ),
+        "delins_reclassified": _over_biopsies(lambda b: F.coalesce(F.aggregate(
+            b["nextGenerationSequences"], F.lit(0).cast("bigint"), lambda acc, q: acc + delins_of(q)
+        ), F.lit(0))),
+    }
+
+
 def audit_records(pairs: DataFrame, kept_docs: DataFrame, kept_assignment_docs: DataFrame, inputs: Inputs) -> DataFrame:
     """Data-quality findings of an extraction counted per rule, with severity; zero counts included."""
     dimension = cohort.expand_arm_dimension(inputs.arm_config)
@@ -284,22 +323,10 @@ def audit_records(pairs: DataFrame, kept_docs: DataFrame, kept_assignment_docs:
         F.count_if(F.col("matches") >= 2).alias("blind_id_ambiguous"),
         F.count_if(~F.col("has_document")).alias("document_missing"),
     )
-    docs = kept_docs.agg(F.count_if(count_of(F.col("diseases")) != 1).alias("disease_count"))
-    biopsies = kept_docs.select(F.explode("biopsies").alias("b"))
-    ihc = biopsies.select(F.explode("b.assayMessages").alias("m")).agg(
-        F.count_if(
-            F.col("m").isNotNull()
-            & extract.has_key(F.col("m"), "result")
-            & ~extract.has_key(F.col("m"), "reportedDate")
-        ).alias("ihc_without_date")
-    )
-    lab = biopsies.select(F.explode("b.mdAndersonMessages").alias("m")).agg(
-        F.count_if(F.col("m.status") == "REJECTED").alias("rejected_message")
-    )
-    seqs = biopsies.select(F.explode("b.nextGenerationSequences").alias("s")).agg(
-        F.count_if(~F.col("s.status").eqNullSafe("CONFIRMED")).alias("unconfirmed_sequence")
-    )
-    delins = extract.small_variants(kept_docs).agg(F.count_if(F.col("is_delins")).alias("delins_reclassified"))
+    docs = kept_docs.select(
+        F.when(count_of(F.col("diseases")) != 1, 1).otherwise(0).alias("disease_count"),
+        *[total.alias(rule) for rule, total in _document_findings().items()],
+    ).agg(*[F.sum(rule).cast("bigint").alias(rule) for rule in ["disease_count", *_document_findings()]])
     assignments = kept_assignment_docs.select("source_arm", F.explode("patientAssignments").alias("a")).filter(
         ~F.col("a.patientAssignmentStatus").eqNullSafe("NO_ARM_ASSIGNED")
     )
@@ -313,7 +340,7 @@ def audit_records(pairs: DataFrame, kept_docs: DataFrame, kept_assignment_docs:
     )
     stacked = reduce(
         DataFrame.unionByName,
-        [_stack(f) for f in (arms, cohort_counts, docs, ihc, lab, seqs, delins, assignment_counts)],
+        [_stack(f) for f in (arms, cohort_counts, docs, assignment_counts)],
     )
     severities = pairs.sparkSession.createDataFrame(AUDIT_RULES, "rule string, severity string")
     return severities.join(stacked, "rule", "left").select(

@@ -18,6 +18,8 @@ class Settings:
     guid_prefix: prefix of file GUIDs.
     uuid_domain: domain whose name-based UUID roots the file UUID namespace.
     cutoff: boundary between stored and newly landed documents for incremental runs.
+    concurrent_writes: number of output tables a job writes at the same time. Each table is its own
+        Spark job; running a few at once keeps executors busy while one job waits on its last tasks.
     """
 
     id_prefix: str = "KTX"
@@ -26,6 +28,7 @@ class Settings:
     guid_prefix: str = "dg.TEST/"
     uuid_domain: str = "ktx.example.org"
     cutoff: _dt.datetime = field(default_factory=lambda: _dt.datetime(2026, 1, 1, tzinfo=UTC))
+    concurrent_writes: int = 4
 
 
 DEFAULT = Settings()
