@@ -97,3 +97,15 @@ def test_single_tsv_is_one_named_file_with_all_rows(spark):
         lines = handle.read().splitlines()
     assert lines[0] == "g\tid"
     assert Counter(lines[1:]) == Counter(f"{i % 3}\t{i}" for i in range(500))
+
+
+def test_file_per_group_keeps_odd_group_names(spark):
+    groups = ["EAY131-A", "arm 2", "50%", "a=b", "Ümlaut"]
+    rows = [(g, f"{g}-{i}", str(i)) for g in groups for i in range(3)] + [("arm 2", "arm 2-0", "0")]
+    df = spark.createDataFrame(rows, "grp string, a string, b string").repartition(5)
+    folder = work_dir(spark, "per-group")
+    delimited.write_file_per_group(df, folder, "grp", "_r.csv", ["a", "b"])
+    names = sorted(n for n in os.listdir(local_fs_path(folder)) if n.endswith("_r.csv"))
+    assert names == sorted(f"{g}_r.csv" for g in groups)
+    with open(os.path.join(local_fs_path(folder), "arm 2_r.csv"), encoding="utf-8") as handle:
+        assert handle.read().splitlines() == ["a,b", "arm 2-0,0", "arm 2-0,0", "arm 2-1,1", "arm 2-2,2"]
