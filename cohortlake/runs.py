@@ -660,6 +660,9 @@ def sink_node_csv(spark: SparkSession, folder: str) -> DataFrame:
         pairs,
     )
     out = work_dir(spark, "node-csv")
+    # Every node table reads the kept documents: write them once instead of re-joining per table.
+    kept_docs.write.mode("errorifexists").parquet(f"{out}/_kept_documents")
+    kept_docs = spark.read.parquet(f"{out}/_kept_documents")
     rows = []
     for table, frame in jobs.node_frames(kept_docs, _inputs(t), S).items():
         path = f"{out}/{table}.csv"
