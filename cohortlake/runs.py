@@ -26,6 +26,26 @@ def _pairs(t: Landing) -> DataFrame:
     )
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate that several branches of one query read, and read it back.
+
+    Without this, every branch re-plans the intermediate from the landed tables (the branches prune
+    different columns, so Spark cannot reuse one exchange for all of them). The copy is parquet in a
+    fresh folder below the shared checkpoint folder: branches read only the columns they need, and
+    the lineage is cut, so a lost executor does not recompute the cohort.
+    """
+    from cohortlake.session import work_dir
+
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _shared_pairs(t: Landing) -> DataFrame:
+    """Cohort pairs for a query that reads them in several branches: decided once, then read back."""
+    return _written(_pairs(t), "cohort")
+
+
 def _docs(t: Landing, paths: list[str]) -> DataFrame:
     return projection.read_projected(t.spark, t.folder, "patient_docs", DOC_KEYS + paths)
 
@@ -392,7 +412,7 @@ def audit_records(spark: SparkSession, folder: str) -> DataFrame:
     from cohortlake.plans import jobs
 
     t = Landing(spark, folder)
-    pairs = _pairs(t)
+    pairs = _shared_pairs(t)
     paths = projection.LAB_MESSAGE_PATHS + projection.ASSAY_PATHS + projection.SMALL_VARIANT_PATHS + ["diseases"]
     kept_docs = _kept_docs(t, paths, pairs)
     kept_assignments = extract.kept_documents(pairs, t.assignment_docs, ["patientAssignments"])
@@ -430,7 +450,7 @@ def summarize_run(spark: SparkSession, folder: str) -> DataFrame:
     from cohortlake.plans import files, jobs
 
     t = Landing(spark, folder)
-    pairs = _pairs(t)
+    pairs = _shared_pairs(t)
     kept_docs = _kept_docs(
         t,
         projection.CASE_PATHS + projection.LAB_MESSAGE_PATHS + projection.ASSAY_PATHS + projection.SMALL_VARIANT_PATHS
