@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortlake.llm.components import stored
 from cohortlake.llm.lines import without_boilerplate_lines
 from cohortlake.llm.near_duplicates import near_duplicates
+from cohortlake.llm.personal_data import find_personal_data
 from cohortlake.llm.pieces import decode_pieces, encode_pieces, read_model
 from cohortlake.llm.quality import quality_verdicts
 from cohortlake.llm.sharding import assign_shards
@@ -70,3 +71,8 @@ def remove_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Word-frequency and suffix-tree scores of every document."""
     return score_texts(spark, _table(spark, folder, "documents"))
+
+
+def mark_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail addresses, IP addresses, card and phone numbers in every document."""
+    return find_personal_data(spark, _table(spark, folder, "documents"))
