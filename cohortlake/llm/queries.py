@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.llm.components import stored
+from cohortlake.llm.latent import find_benchmark_passages
 from cohortlake.llm.lines import without_boilerplate_lines
 from cohortlake.llm.near_duplicates import near_duplicates
 from cohortlake.llm.personal_data import find_personal_data
@@ -76,3 +77,8 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mark_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail addresses, IP addresses, card and phone numbers in every document."""
     return find_personal_data(spark, _table(spark, folder, "documents"))
+
+
+def find_leaked_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, as copies or paraphrases."""
+    return find_benchmark_passages(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
