@@ -86,6 +86,32 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sizes.filter(100 * F.col("n") >= percent * (F.col("total") - F.col("n"))).select("a", "b")
 
 
+def _pairs_between_components(spark: SparkSession, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of different components that can reach the threshold, from (id, component, shingles).
+
+    Sets that reach it share a shingle among the first of either, in any common order, where "the first" are
+    all but a threshold's share and one. Shingles that no other component has come first in the order
+    and match nothing, then rare ones. From the first shared shingle on, both sets must also have enough
+    left to match. Texts changed too much to have a link thus propose no pair.
+    """
+    shingles = stored(spark, sets.select("id", "component", F.explode("shingles").alias("shingle")), "shingles")
+    shared = shingles.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
+    ).filter("low < high").select("shingle", "n")
+    known = shingles.join(shared, "shingle").groupBy("id", "component").agg(
+        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("known")
+    ).join(sets.select("id", F.size("shingles").alias("size")), "id")
+    first = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - (F.col("size") - F.size("known"))
+    proposed = stored(spark, known.filter(first > 0).select(
+        "id", "component", "size", F.size("known").alias("n"),
+        F.posexplode(F.slice("known", F.lit(1), first.cast("int"))["shingle"]).alias("at", "shingle"),
+    ).select("id", "component", "size", "shingle", (F.col("n") - F.col("at")).alias("left")), "shingles")
+    other = proposed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "left")])
+    enough = F.least("left", "other_left") * (100 + percent) >= percent * (F.col("size") + F.col("other_size"))
+    joined = proposed.join(other, (proposed["shingle"] == other["shingle"]) & (F.col("component") < F.col("other_component")) & enough)
+    return joined.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
+
+
 def near_duplicates(
     spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     shingle_words: int = 5, percent: int = 80,
@@ -98,8 +124,8 @@ def near_duplicates(
     no such document has an id. Repeated rows give repeated result rows.
 
     The work in a bucket of similar documents is linear first: all are compared with the one of the
-    smallest id. Only documents which that leaves outside the bucket's largest component are then compared
-    with the others, so no link between different components is lost and no bucket is paired with itself.
+    smallest id. Where that leaves several components in a bucket, the pairs between them that can still be
+    links are found by shared shingles, so no link is lost and no bucket is paired with itself.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     bands = band_count(percent / 100)
@@ -127,16 +153,11 @@ def near_duplicates(
     placed = members.join(found.withColumnRenamed("node", "id"), "id", "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("component")
     )
-    largest = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")
-    ).filter("parts > 1")
-    split = stored(spark, placed.join(largest.select("bucket", "main"), "bucket"), "buckets")
-    outside = split.filter("component != main").select(
-        "bucket", F.col("id").alias("x"), F.col("component").alias("x_component")
-    )
-    across = outside.join(split, "bucket").filter("component != x_component").select(
-        F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")
-    ).distinct().join(to_lowest, ["a", "b"], "left_anti")
+    divided = placed.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")
+    ).filter("low < high").select("bucket")
+    open_ids = placed.join(divided, "bucket", "left_semi").select("id", "component").distinct()
+    across = _pairs_between_components(spark, sets.join(open_ids, "id"), percent)
     more = stored(spark, _confirmed(across, sets, percent), "links")
     if not more.isEmpty():
         found = components(spark, links.union(more))
