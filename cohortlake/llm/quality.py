@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlake.llm.components import stored
 from cohortlake.llm.text import let, letters_of, words
 
-#: Frequent words of each language, lower case.
+#: Frequent words of each language; they also count with a capital first letter.
 COMMON_WORDS = {
     "en": ["the", "of", "and", "to", "in", "a", "is", "that", "it", "for", "on", "was"],
     "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est"],
@@ -65,7 +65,7 @@ def text_profiles(docs: DataFrame, id_column: str, text_column: str, language_co
     listed = _vocabulary()
 
     def of_words(w: Column) -> Column:
-        common = F.filter(F.transform(w, F.lower), lambda x: x.isin(listed))
+        common = F.transform(F.filter(w, lambda x: x.isin(listed + [x.capitalize() for x in listed])), F.lower)
         return F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
