@@ -72,14 +72,25 @@ def normalize_numeric_text(c: Column | str) -> Column:
     """Numeric text in canonical decimal form: '12.0' -> '12', '2.50' -> '2.5', '3.0006E7' -> '30006000'.
 
     Only text that is a number with a decimal point or an exponent is rewritten; integers and other
-    text are kept as they are, and null stays null.
+    text are kept as they are, and null stays null. The digits are moved as text, so none is lost
+    however many there are. Exponents of four or more digits are beyond any measure and stay as written.
     """
     c = _col(c)
+    number = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]{1,3}))?$"
     trimmed = F.trim(c)
-    fractional = trimmed.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$") & trimmed.rlike(r"[.eE]")
-    as_decimal = trimmed.try_cast("decimal(38,18)")
-    plain = F.regexp_replace(as_decimal.cast("string"), r"\.?0+$", "")
-    return F.when(fractional & as_decimal.isNotNull(), plain).otherwise(c)
+    sign, whole, fraction, power = (F.regexp_extract(trimmed, number, i) for i in range(1, 5))
+    rewritten = trimmed.rlike(number) & trimmed.rlike(r"[.eE]") & trimmed.rlike(r"^[+-]?\.?[0-9]")
+    digits = F.concat(whole, fraction)
+    point = F.length(whole) + F.coalesce(power.try_cast("int"), F.lit(0))
+    padded = F.concat(
+        F.repeat(F.lit("0"), F.greatest(-point, F.lit(0))), digits,
+        F.repeat(F.lit("0"), F.greatest(point - F.length(digits), F.lit(0))),
+    )
+    left = F.greatest(point, F.lit(0))
+    before = F.regexp_replace(F.substring(padded, F.lit(1), left), r"^0+(?=[0-9])", "")
+    after = F.regexp_replace(F.substring(padded, left + 1, F.length(padded)), "0+$", "")
+    plain = F.concat(F.when(before == "", "0").otherwise(before), F.when(after != "", F.concat(F.lit("."), after)).otherwise(""))
+    return F.when(rewritten, F.concat(F.when((sign == "-") & (plain != "0"), "-").otherwise(""), plain)).otherwise(c)
 
 
 def round_half_even_2(c: Column | str) -> Column:

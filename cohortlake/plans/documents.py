@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.operators.shape import count_of, latest_per_key
@@ -23,9 +23,20 @@ def current_documents(docs: DataFrame, columns: list[str] | None = None) -> Data
     return latest_per_key(docs, PSN, "fetched_at", columns)
 
 
+def split_usable(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents that name a patient and a time of fetching, and those that do not."""
+    usable = F.col(PSN).isNotNull() & F.col("fetched_at").isNotNull()
+    return docs.filter(usable), docs.filter(~usable)
+
+
 def latest_patient_documents(patient_docs: DataFrame) -> DataFrame:
     """Per patient: fetched_at of the current document, deliveries, and number of biopsies in it."""
-    return current_documents(patient_docs, ["biopsies"]).select(
+    return describe_current(current_documents(patient_docs, ["biopsies"]))
+
+
+def describe_current(current: DataFrame) -> DataFrame:
+    """fetched_at, deliveries and number of biopsies of each document in a current-document table."""
+    return current.select(
         PSN, "fetched_at", "deliveries", count_of(F.col("biopsies")).cast("bigint").alias("biopsies")
     )
 
@@ -69,6 +80,34 @@ def split_at(docs: DataFrame, cutoff: _dt.datetime) -> tuple[DataFrame, DataFram
     return docs.filter(F.col("fetched_at") < boundary), docs.filter(F.col("fetched_at") >= boundary)
 
 
+def merge_actions(stored: DataFrame, batch: DataFrame, merged: DataFrame) -> DataFrame:
+    """What a merge did to each patient's document: 'inserted', 'replaced' or 'kept'."""
+    old = stored.select(PSN, F.lit(True).alias("was_stored"))
+    new = batch.select(PSN, F.lit(True).alias("was_fetched")).distinct()
+    action = F.when(F.col("was_stored").isNull(), "inserted").when(F.col("was_fetched"), "replaced").otherwise("kept")
+    return merged.select(PSN, "fetched_at").join(old, PSN, "left").join(new, PSN, "left").select(
+        PSN, "fetched_at", action.alias("action")
+    )
+
+
+def status_history(docs: DataFrame) -> DataFrame:
+    """Per patient, the runs of consecutive fetches with the same status and step, in order.
+
+    Rows equal in patient and fetched_at are copies and count once, before the windows see them.
+    """
+    state = [F.col("currentPatientStatus").alias("status"), F.col("currentStepNumber").alias("step")]
+    fetches = docs.groupBy(PSN, "fetched_at").agg(F.first(F.struct(*state)).alias("state"))
+    in_time = Window.partitionBy(PSN).orderBy("fetched_at")
+    changed = ~F.lag("state").over(in_time).eqNullSafe(F.col("state"))
+    periods = fetches.withColumn("changed", changed.cast("bigint")).withColumn("period", F.sum("changed").over(in_time))
+    return periods.groupBy(PSN, "period").agg(
+        F.first("state").alias("state"), F.min("fetched_at").alias("valid_from"), F.count("*").alias("fetches")
+    ).select(
+        PSN, "period", "state.status", "state.step", "valid_from",
+        F.lead("valid_from").over(Window.partitionBy(PSN).orderBy("period")).alias("valid_to"), "fetches",
+    )
+
+
 def upsert_patient_documents(patient_docs: DataFrame, cutoff: _dt.datetime, columns: list[str] | None = None) -> DataFrame:
     """The merge of the fetches at or after the cutoff into the current documents from before it."""
     before, batch = split_at(patient_docs, cutoff)

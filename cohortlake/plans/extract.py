@@ -41,11 +41,13 @@ def _bucket(df: DataFrame) -> list[str]:
 
 
 def kept_documents(pairs: DataFrame, docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Kept pairs joined to their patient's current document (the listed document columns)."""
-    kept = kept_pairs(pairs).select(*PAIR_CARRY)
-    wanted = docs.join(kept.select(PSN).distinct(), PSN, "left_semi")
-    current = current_documents(wanted, columns).drop("deliveries", "fetched_at")
-    return kept.join(current, PSN, "inner")
+    """Kept pairs joined to their patient's current document (the listed document columns).
+
+    The current documents are picked before the join: each task first reduces its fetches to one per
+    patient, so a patient fetched very often never crosses the network as a whole.
+    """
+    current = current_documents(docs, columns).drop("deliveries", "fetched_at")
+    return kept_pairs(pairs).select(*PAIR_CARRY).join(current, PSN, "inner")
 
 
 def _sequences(kept_docs: DataFrame) -> DataFrame:

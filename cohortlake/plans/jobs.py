@@ -13,7 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake import schemas
+from cohortlake import schemas, session
 from cohortlake.operators.shape import count_of
 from cohortlake.plans import cohort, extract, files, harmonize
 from cohortlake.plans.documents import current_documents
@@ -105,14 +105,24 @@ def extract_all_nodes(spark: SparkSession, inputs: Inputs, out: str, s: Settings
 
     Order of work: the cohort and its quarantine (patients without exactly one blind id or without a
     document, arms without exactly one drug) are decided and written before anything else; then the
-    current documents of kept patients are written once, and every node table reads that table.
+    current documents of kept patients are written once, and every node table reads that table. Both hold
+    raw patient numbers, so they lie in a private work folder that goes when the job ends. Below ``out`` only
+    the quarantine, which is for internal use, names patients.
     """
     out = out.rstrip("/")
+    private = session.work_dir(spark, "private")
+    try:
+        return _extract_all_nodes(spark, inputs, out, private, s)
+    finally:
+        session.remove_own(spark, private)
+
+
+def _extract_all_nodes(spark: SparkSession, inputs: Inputs, out: str, private: str, s: Settings) -> DataFrame:
     pairs = cohort.cohort_pairs(
         inputs.arm_config, inputs.arm_docs, inputs.enrolment_records, inputs.patient_docs, inputs.id_mapping, s.cipher_key
     )
-    pairs.write.mode("errorifexists").parquet(f"{out}/_cohort")
-    pairs = spark.read.parquet(f"{out}/_cohort")
+    pairs.write.mode("errorifexists").parquet(f"{private}/cohort")
+    pairs = spark.read.parquet(f"{private}/cohort")
     dimension = cohort.expand_arm_dimension(inputs.arm_config)
     versions = cohort.latest_arm_version(inputs.arm_docs)
     quarantine = cohort.cohort_quarantine(pairs).select(
@@ -125,9 +135,9 @@ def extract_all_nodes(spark: SparkSession, inputs: Inputs, out: str, s: Settings
     quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
 
     kept_psns = cohort.kept_pairs(pairs).select(PSN).distinct()
-    wanted = inputs.patient_docs.join(kept_psns, PSN, "left_semi")
-    current_documents(wanted).write.mode("errorifexists").parquet(f"{out}/current_documents")
-    current = spark.read.parquet(f"{out}/current_documents").drop("deliveries", "fetched_at")
+    wanted = current_documents(inputs.patient_docs).join(kept_psns, PSN, "left_semi")
+    wanted.write.mode("errorifexists").parquet(f"{private}/current_documents")
+    current = spark.read.parquet(f"{private}/current_documents").drop("deliveries", "fetched_at")
     kept_docs = cohort.kept_pairs(pairs).select(*extract.PAIR_CARRY).join(current, PSN, "inner")
 
     nodes = f"{out}/nodes"

@@ -38,8 +38,7 @@ def _node_frames(inputs: jobs.Inputs, pairs: DataFrame, s: Settings, buckets: in
     )
     if only is not None:
         kept = kept.filter(F.col(NODE_BUCKET).isin(only))
-    wanted = inputs.patient_docs.join(kept.select(PSN).distinct(), PSN, "left_semi")
-    current = current_documents(wanted).drop("deliveries", "fetched_at")
+    current = current_documents(inputs.patient_docs).drop("deliveries", "fetched_at")
     kept_docs = kept.join(current, PSN, "inner")
     frames = jobs.node_frames(kept_docs, inputs, s)
     return {t: frames[t] for t in PER_PATIENT_TABLES}

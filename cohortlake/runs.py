@@ -6,6 +6,8 @@ These are the entry points a scheduler or notebook calls: they read the landed t
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from cohortlake.plans import cohort, documents, extract
 from cohortlake.sources import projection
 from cohortlake.sources.tables import Landing
 
+log = logging.getLogger(__name__)
 S = _settings.DEFAULT
 PSN = "patientSequenceNumber"
 DOC_KEYS = [PSN, "fetched_at"]
@@ -108,8 +111,13 @@ def cohort_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_id_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients without exactly one blind ID; the overall verdict is written beside them and logged."""
     t = Landing(spark, folder)
-    return cohort.validate_id_mapping(t.enrolment_records.select(PSN), t.id_mapping)
+    problems = _written(cohort.validate_id_mapping(t.enrolment_records.select(PSN), t.id_mapping), "mapping-problems")
+    passed = cohort.mapping_verdict(problems)
+    _written(spark.range(1).select(F.lit(passed).alias("passed")), "mapping-verdict")
+    log.info("the ID mapping %s", "passes" if passed else "has problems")
+    return problems
 
 
 def pseudonymize_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,9 +141,11 @@ def shorten_compound_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_patient_documents(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
-    docs = projection.read_projected(spark, folder, "patient_docs", DOC_KEYS + ["biopsies.biopsySequenceNumber"])
-    return documents.latest_patient_documents(docs)
+    """Write the current-document table and the quarantine of unusable records; describe the current documents."""
+    usable, unusable = documents.split_usable(Landing(spark, folder).patient_docs)
+    _written(unusable, "document-quarantine")
+    current = _written(documents.current_documents(usable), "current-documents")
+    return documents.describe_current(current)
 
 
 def latest_assignment_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,8 +153,15 @@ def latest_assignment_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_patient_documents(spark: SparkSession, folder: str) -> DataFrame:
-    docs = projection.read_projected(spark, folder, "patient_docs", DOC_KEYS)
-    return documents.upsert_patient_documents(docs, S.cutoff, []).select(PSN, "fetched_at", "action")
+    """Store the documents from before the cutoff, merge the later batch into them, and tell what it did."""
+    from cohortlake.session import work_dir
+    from cohortlake.streaming.current_documents import apply_document_batch
+
+    before, batch = documents.split_at(Landing(spark, folder).patient_docs, S.cutoff)
+    store = work_dir(spark, "document-store")
+    stored = apply_document_batch(spark, store, before, 0)
+    merged = apply_document_batch(spark, store, batch, 1)
+    return documents.merge_actions(stored, batch, merged)
 
 
 def refresh_changed_patients(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,7 +377,7 @@ def transform_all_nodes(spark: SparkSession, folder: str) -> DataFrame:
 def sink_csv_per_group(spark: SparkSession, folder: str) -> DataFrame:
     from cohortlake.plans import jobs
     from cohortlake.sinks import delimited
-    from cohortlake.session import work_dir
+    from cohortlake.session import glob_files, work_dir
     from cohortlake import schemas
     from pyspark.sql import types as T
 
@@ -372,10 +389,12 @@ def sink_csv_per_group(spark: SparkSession, folder: str) -> DataFrame:
         jobs.assignment_reports(pairs, t.assignment_docs, kept_docs), cohort.join_public_arm(t.arm_config), out
     )
     schema = T.StructType([T.StructField(c, T.StringType()) for c in schemas.ASSIGNMENT_REPORT_COLUMNS])
+    if not glob_files(spark, f"{out}/*{jobs.REPORT_SUFFIX}"):
+        return spark.createDataFrame([], schema).select(F.lit("").alias("file_name"), *schemas.ASSIGNMENT_REPORT_COLUMNS)
     back = delimited.read_table(spark, f"{out}/*{jobs.REPORT_SUFFIX}", schema)
-    return back.select(
-        F.substring_index(F.input_file_name(), "/", -1).alias("file_name"), *schemas.ASSIGNMENT_REPORT_COLUMNS
-    )
+    # Spark names the file as a URI; a plus sign in a URI is no blank.
+    written = F.replace(F.substring_index(F.input_file_name(), "/", -1), F.lit("+"), F.lit("%2B"))
+    return back.select(F.url_decode(written).alias("file_name"), *schemas.ASSIGNMENT_REPORT_COLUMNS)
 
 
 def compare_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -719,3 +738,31 @@ def sink_tsv(spark: SparkSession, folder: str) -> DataFrame:
     return back.select(F.substring_index(F.input_file_name(), "/", -1).alias("manifest_file"), *[
         F.col(f"`{name}`") for name in manifest.columns
     ])
+
+
+# ---- reports over the landed tables ------------------------------------------------------------
+
+
+def patient_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each patient's periods of equal trial status and step."""
+    paths = DOC_KEYS + ["currentPatientStatus", "currentStepNumber"]
+    return documents.status_history(projection.read_projected(spark, folder, "patient_docs", paths))
+
+
+def gene_alteration_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per public arm, the share of sequenced patients in whom a gene is altered, by kind of alteration."""
+    from cohortlake.plans import reports
+
+    t = Landing(spark, folder)
+    report = "biopsies.nextGenerationSequences.ionReporterResults.variantReport"
+    paths = ["biopsies.biopsySequenceNumber", "biopsies.nextGenerationSequences.status", report]
+    return reports.gene_alteration_rates(extract.confirmed_sequences(_kept_docs(t, paths)))
+
+
+def verify_chunked_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each file that landed in chunks is complete and has its recorded checksum."""
+    from cohortlake.plans import chunks
+
+    return chunks.verify_chunked_files(
+        spark.read.parquet(f"{folder}/large_files.parquet"), spark.read.parquet(f"{folder}/file_chunks.parquet")
+    )

@@ -53,27 +53,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+_own_folders: set[str] = set()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of one job."""
     base = ensure_checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/cohortlake-{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{base.rstrip('/')}/cohortlake-{name}-{uuid.uuid4().hex[:12]}"
+    _own_folders.add(path)
+    return path
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``work_dir`` named in this run; any other path is refused."""
+    if path not in _own_folders:
+        raise ValueError(f"{path} is no work folder of this run")
+    hpath, fs = _fs(spark, path)
+    fs.delete(hpath, True)
+    _own_folders.discard(path)
 
 
 def local_fs_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
-    hpath, fs = _fs(spark, path)
-    return fs.exists(hpath)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -53,15 +53,22 @@ def test_delins_requires_end_of_text(spark):
 
 
 def test_id_tokens(spark):
-    ids = ["EAY131-Q", "EAY131-Z1D", "A-B-C", "ABC", None]
+    ids = ["TRL900-Q", "TRL900-Z1D", "A-B-C", "ABC", None]
     assert apply(spark, ids, keys.last_id_token) == ["Q", "Z1D", "C", "ABC", None]
     assert apply(spark, ids, lambda c: keys.id_token(c, 1)) == ["Q", "Z1D", "B", None, None]
 
 
 def test_normalize_numeric_text(spark):
-    values = ["12.0", "2.50", "100", None, "3.0006E7", "10009951.0", "1.000619E7", "abc", "0.0", "15.00", "-2.50"]
-    expected = ["12", "2.5", "100", None, "30006000", "10009951", "10006190", "abc", "0", "15", "-2.5"]
-    assert apply(spark, values, text.normalize_numeric_text) == expected
+    values = ["12.0", "2.50", "100", None, "3.0006E7", "10009951.0", "1.000619E7", "abc", "0.0", "15.00", "-2.50",
+              "1E-20", "0.1234567890123456789", "0.0000001", "-0.0", "+1.50", ".5", "5.", "007.10", "1e2", " 2.0 ", ".", "E5", "1E9999"]
+    expected = ["12", "2.5", "100", None, "30006000", "10009951", "10006190", "abc", "0", "15", "-2.5",
+                "0.00000000000000000001", "0.1234567890123456789", "0.0000001", "0", "1.5", "0.5", "5", "7.1", "100", "2", ".", "E5", "1E9999"]
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            assert apply(spark, values, text.normalize_numeric_text) == expected
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
 
 
 def test_round_matches_numpy(spark):

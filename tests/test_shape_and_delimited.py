@@ -100,7 +100,7 @@ def test_single_tsv_is_one_named_file_with_all_rows(spark):
 
 
 def test_file_per_group_keeps_odd_group_names(spark):
-    groups = ["EAY131-A", "arm 2", "50%", "a=b", "Ümlaut"]
+    groups = ["TRL900-A", "arm 2", "50%", "a=b", "Ümlaut"]
     rows = [(g, f"{g}-{i}", str(i)) for g in groups for i in range(3)] + [("arm 2", "arm 2-0", "0")]
     df = spark.createDataFrame(rows, "grp string, a string, b string").repartition(5)
     folder = work_dir(spark, "per-group")
