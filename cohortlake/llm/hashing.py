@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 SPACES = b" \t\n\x0b\x0c\r"
 
 _IS_WORD = np.ones(256, dtype=bool)

@@ -24,7 +24,9 @@ NORMAL, BYTE = 1, 6
 UNIGRAM = 1
 UNKNOWN = -1
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
+#: Bytes of text, or piece ids, that are worked on at a time.
+SLICE = 1 << 19
 
 
 def default_model() -> str:
@@ -164,7 +166,7 @@ class PieceCoder:
         ids, sizes, begin = [self.ids], [self.sizes], 0
         while begin < len(words):
             longest, end = len(words[begin]), begin
-            while end < len(words) and 2 * len(words[end]) >= longest and (end - begin) * longest < 2_000_000:
+            while end < len(words) and 2 * len(words[end]) >= longest and (end - begin) * longest < 1_000_000:
                 end += 1
             found, counts = self._best(words[begin:end])
             ids.append(found)
@@ -207,7 +209,7 @@ def _coder(model: bytes) -> PieceCoder:
     return _coders[model]
 
 
-def _slices(column: pa.Array, sizes: np.ndarray, limit: int = 4 << 20) -> Iterator[slice]:
+def _slices(column: pa.Array, sizes: np.ndarray, limit: int = SLICE) -> Iterator[slice]:
     """Runs of rows whose sizes add up to about ``limit``, at least one row each."""
     ends, row = np.cumsum(sizes), 0
     while row < len(column):

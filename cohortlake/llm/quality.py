@@ -19,11 +19,11 @@ COMMON_WORDS = {
     "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf"],
     "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un"],
 }
-#: Character classes of the histogram, as the inside of a regular expression's brackets; the rest is lower case.
+#: Character classes of the histogram, as the inside of a regular expression's brackets, beside white space; the
+#: rest is lower case.
 CHARACTER_CLASSES = {
     "upper": "A-Z",
     "digit": "0-9",
-    "space": r" \t-\r",
     "sentence": ".,;:?'\"()\\-",
     "symbol": "!#$%&*+/<=>@\\[\\\\\\]^_`{|}~",
     "beyond_ascii": "^\\x00-\\x7F",
@@ -84,7 +84,10 @@ def text_profiles(docs: DataFrame, id_column: str, text_column: str, language_co
         F.array(*[letters_of(text, inside) if inside[0] != "^" else
                   F.length(F.regexp_replace(text, f"[{inside[1:]}]+", "")).cast("long")
                   for inside in CHARACTER_CLASSES.values()]).alias("classes"),
-    ).select("id", "language", "chars", "w.*", "n_symbols", "n_dup_lines", "classes")
+    ).select(
+        "id", "language", "chars", "w.*", "n_symbols", "n_dup_lines",
+        F.array_append("classes", F.col("chars") - F.col("w.word_chars")).alias("classes"),
+    )
 
 
 def _shares(counts: Column, total: Column) -> Column:
@@ -133,7 +136,7 @@ def quality_verdicts(
         _shares(F.col("common"), F.col("n_words")).alias("common"),
     ), "profiles")
     passed = profiles.filter("not base_failed")
-    typical = [_typical("characters", len(CHARACTER_CLASSES) + 1), _typical("common", len(_vocabulary()) + 1)]
+    typical = [_typical("characters", len(CHARACTER_CLASSES) + 2), _typical("common", len(_vocabulary()) + 1)]
     overall = passed.agg(F.count("*").alias("n"), *typical).first()
     references = passed.groupBy("language").agg(F.count("*").alias("n"), *typical).filter(
         F.col("n") * LANGUAGE_SHARE >= overall["n"]
