@@ -41,9 +41,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts, and keep the text that the pieces decode to."""
+    """Encode the texts, and keep the text that the pieces decode to.
+
+    The encoded table is written first, so that a task runs one Python process at a time.
+    """
     model = read_model(spark)
-    return decode_pieces(encode_pieces(docs, model), model)
+    return decode_pieces(stored(spark, encode_pieces(docs, model), "pieces"), model)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
