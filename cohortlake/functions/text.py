@@ -6,6 +6,8 @@ on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,17 +82,35 @@ def normalize_numeric_text(c: Column | str) -> Column:
     trimmed = F.trim(c)
     sign, whole, fraction, power = (F.regexp_extract(trimmed, number, i) for i in range(1, 5))
     rewritten = trimmed.rlike(number) & trimmed.rlike(r"[.eE]") & trimmed.rlike(r"^[+-]?\.?[0-9]")
-    digits = F.concat(whole, fraction)
-    point = F.length(whole) + F.coalesce(power.try_cast("int"), F.lit(0))
-    padded = F.concat(
-        F.repeat(F.lit("0"), F.greatest(-point, F.lit(0))), digits,
-        F.repeat(F.lit("0"), F.greatest(point - F.length(digits), F.lit(0))),
+    parts = F.struct(
+        sign.alias("sign"), F.concat(whole, fraction).alias("digits"),
+        (F.length(whole) + F.coalesce(power.try_cast("int"), F.lit(0))).alias("point"),
+    )
+    return F.when(rewritten, _bound(_bound(parts, _split_at_point), _written_out)).otherwise(c)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _split_at_point(parts: Column) -> Column:
+    """The digits before and after the decimal point, without zeros that say nothing."""
+    digits, point = parts["digits"], parts["point"]
+    left, zero = F.greatest(point, F.lit(0)), F.lit("0")
+    padded = F.concat(F.repeat(zero, F.greatest(-point, F.lit(0))), digits, F.repeat(zero, F.greatest(point - F.length(digits), F.lit(0))))
+    return F.struct(
+        parts["sign"].alias("sign"),
+        F.regexp_replace(F.substring(padded, F.lit(1), left), r"^0+(?=[0-9])", "").alias("before"),
+        F.regexp_replace(F.substring(padded, left + 1, F.length(padded)), "0+$", "").alias("after"),
     )
-    left = F.greatest(point, F.lit(0))
-    before = F.regexp_replace(F.substring(padded, F.lit(1), left), r"^0+(?=[0-9])", "")
-    after = F.regexp_replace(F.substring(padded, left + 1, F.length(padded)), "0+$", "")
-    plain = F.concat(F.when(before == "", "0").otherwise(before), F.when(after != "", F.concat(F.lit("."), after)).otherwise(""))
-    return F.when(rewritten, F.concat(F.when((sign == "-") & (plain != "0"), "-").otherwise(""), plain)).otherwise(c)
+
+
+def _written_out(number: Column) -> Column:
+    before = F.when(number["before"] == "", "0").otherwise(number["before"])
+    fraction = F.when(number["after"] != "", F.concat(F.lit("."), number["after"])).otherwise("")
+    zero = (before == "0") & (number["after"] == "")
+    return F.concat(F.when((number["sign"] == "-") & ~zero, "-").otherwise(""), before, fraction)
 
 
 def round_half_even_2(c: Column | str) -> Column:

@@ -26,18 +26,19 @@ PAIR_CARRY = [
     "blind_id", "ciphered",
 ]
 
-# Optional column that, when present on the kept documents, every node row carries along: the hash
-# bucket of the row's patient, used to store node tables so changed patients can be rewritten.
+# Optional columns that, when present on the kept documents, every node row carries along: a hash of the
+# row's patient and the bucket it falls into. Stored node tables have them, so changed patients can be replaced.
 NODE_BUCKET = "node_bucket"
+NODE_PATIENT = "node_patient"
 
 
 def carried(df: DataFrame) -> list[str]:
-    """Pair columns carried through unnesting (plus the node bucket when present)."""
-    return PAIR_CARRY + ([NODE_BUCKET] if NODE_BUCKET in df.columns else [])
+    """Pair columns carried through unnesting (plus the store columns when present)."""
+    return PAIR_CARRY + _store_columns(df)
 
 
-def _bucket(df: DataFrame) -> list[str]:
-    return [NODE_BUCKET] if NODE_BUCKET in df.columns else []
+def _store_columns(df: DataFrame) -> list[str]:
+    return [name for name in (NODE_BUCKET, NODE_PATIENT) if name in df.columns]
 
 
 def kept_documents(pairs: DataFrame, docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -167,7 +168,7 @@ def extract_case(kept_docs: DataFrame) -> DataFrame:
         F.when(one, disease["ctepSubCategory"]).alias("ctepSubCategory"),
         F.when(one, disease["_id"]).alias("disease_id"),
         join_first_names(F.col("priorDrugs")).alias("priorDrugs"),
-        *_bucket(kept_docs),
+        *_store_columns(kept_docs),
     )
 
 
@@ -186,7 +187,7 @@ def extract_specimen(kept_docs: DataFrame, id_mapping: DataFrame, cipher_key: in
         F.lit("specimen").alias("type"),
         F.col("_owner_key").alias("case.patientSequenceNumber"),
         "biopsySequenceNumber",
-        *_bucket(kept_docs),
+        *_store_columns(kept_docs),
     )
 
 
@@ -197,7 +198,7 @@ def extract_nucleic_acid(kept_docs: DataFrame) -> DataFrame:
         "molecularSequenceNumber",
         "dnaConcentration",
         "dnaVolume",
-        *_bucket(kept_docs),
+        *_store_columns(kept_docs),
     )
 
 
@@ -207,7 +208,7 @@ def extract_ihc_report(kept_docs: DataFrame) -> DataFrame:
         F.col("biopsySequenceNumber").alias("specimen.biopsySequenceNumber"),
         "biomarker",
         "result",
-        *_bucket(kept_docs),
+        *_store_columns(kept_docs),
     )
 
 
@@ -223,7 +224,7 @@ def extract_variant_report(kept_docs: DataFrame) -> DataFrame:
         report["mapd"].alias("mapd"),
         report["cellularity"].alias("cellularity"),
         report["tvc_version"].alias("tvc_version"),
-        *_bucket(kept_docs),
+        *_store_columns(kept_docs),
     )
 
 
@@ -236,7 +237,7 @@ def extract_sequencing_assay(kept_docs: DataFrame) -> DataFrame:
             "nucleic_acid.molecularSequenceNumber"
         ),
         render_pairs(panel["genes"]).alias("qc_result"),
-        *_bucket(kept_docs),
+        *_store_columns(kept_docs),
     )
 
 
@@ -290,7 +291,7 @@ def _small_variant_node(variants: DataFrame, table: str) -> DataFrame:
         v["oncominevariantclass"].alias("oncominevariantclass"),
         v["function"].alias("function"),
         v["protein"].alias("protein"),
-        *_bucket(variants),
+        *_store_columns(variants),
     )
 
 
@@ -313,7 +314,7 @@ def union_delins(kept_docs: DataFrame) -> DataFrame:
 
 def extract_copy_number(kept_docs: DataFrame) -> DataFrame:
     seqs = confirmed_sequences(kept_docs).select(
-        F.col("ion.jobName").alias("jobName"), *_bucket(kept_docs),
+        F.col("ion.jobName").alias("jobName"), *_store_columns(kept_docs),
         F.explode("ion.variantReport.copyNumberVariants").alias("v"),
     )
     t = "copy_number_variant"
@@ -325,13 +326,13 @@ def extract_copy_number(kept_docs: DataFrame) -> DataFrame:
         F.col("v.confidenceInterval5percent").alias(f"{t}_of$confidenceInterval5percent"),
         F.col("v.confidenceInterval95percent").alias(f"{t}_of$confidenceInterval95percent"),
         "v.oncominevariantclass", "v.cancerGeneType",
-        *_bucket(kept_docs),
+        *_store_columns(kept_docs),
     )
 
 
 def extract_gene_fusion(kept_docs: DataFrame) -> DataFrame:
     seqs = confirmed_sequences(kept_docs).select(
-        F.col("ion.jobName").alias("jobName"), *_bucket(kept_docs),
+        F.col("ion.jobName").alias("jobName"), *_store_columns(kept_docs),
         F.explode("ion.variantReport.unifiedGeneFusions").alias("v"),
     )
     t = "gene_fusion_variant"
@@ -343,7 +344,7 @@ def extract_gene_fusion(kept_docs: DataFrame) -> DataFrame:
         "v.driverGene",
         F.col("v.driverReadCount").alias(f"{t}_of$driverReadCount"),
         "v.oncominevariantclass",
-        *_bucket(kept_docs),
+        *_store_columns(kept_docs),
     )
 
 

@@ -148,6 +148,28 @@ def sequencing_file_manifest(reconciled: DataFrame, domain: str, guid_prefix: st
     )
 
 
+def all_named_keys(current_docs: DataFrame) -> DataFrame:
+    """Distinct release keys of the files that any sequence of any document names, whatever its status."""
+    biopsies = current_docs.select(F.explode("biopsies").alias("b"))
+    sequences = biopsies.select(F.explode("b.nextGenerationSequences").alias("s"))
+    named = named_files(sequences.select(F.col("s.ionReporterResults").alias("ion"), F.lit(None).cast("string").alias("bucketName")))
+    return with_locations(named).select("key").distinct()
+
+
+def withdraw_published_files(published: DataFrame, located: DataFrame, all_keys: DataFrame) -> DataFrame:
+    """Published files whose location no located file has, with the first reason that applies.
+
+    'wrong_store': the file belongs to another location; 'not_releasable': documents name it, but not for
+    release; 'unknown': no document names it. Once they are deleted, nothing is left to withdraw.
+    """
+    known = all_keys.select("key", F.lit(False).alias("releasable")).unionByName(
+        located.select("key", F.lit(True).alias("releasable"))
+    ).groupBy("key").agg(F.max("releasable").alias("releasable"))
+    reason = F.when(F.col("releasable"), "wrong_store").when(~F.col("releasable"), "not_releasable").otherwise("unknown")
+    unbacked = published.join(located.select("location").distinct(), "location", "left_anti")
+    return unbacked.join(known, "key", "left").select("location", "size", reason.alias("reason"))
+
+
 def plan_incremental_publish(manifest: DataFrame) -> DataFrame:
     """Verified files whose release location lacks an identical copy: what a restarted run still sends.
 

@@ -7,6 +7,7 @@ numbers are those of the outputs, not of a recomputation).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -19,6 +20,7 @@ from cohortlake.plans import cohort, extract, files, harmonize
 from cohortlake.plans.documents import current_documents
 from cohortlake.settings import DEFAULT, Settings
 from cohortlake.sinks import delimited
+from cohortlake.sources.projection import NODE_PATHS, SEQUENCE_PATHS, read_narrowed
 
 PSN = "patientSequenceNumber"
 REPORT_SUFFIX = "_assignment_reports.csv"
@@ -37,24 +39,34 @@ class Inputs:
     id_mapping: DataFrame
 
 
-def node_frames(kept_docs: DataFrame, inputs: Inputs, s: Settings) -> dict[str, DataFrame]:
-    """Every node table except the report-file manifest, from kept pairs joined to current documents."""
+def stored_documents(spark: SparkSession, pairs: DataFrame, path: str) -> Callable[[list[str]], DataFrame]:
+    """Kept pairs joined to a written table of current documents, as a function of the nested paths wanted.
+
+    Every node table reads its own paths, so one that needs lab messages does not read variant lists.
+    """
+    kept = cohort.kept_pairs(pairs).select(*extract.carried(pairs))
+    return lambda paths: kept.join(read_narrowed(spark, path, [PSN], paths), PSN, "inner")
+
+
+def node_frames(kept_docs: Callable[[list[str]], DataFrame], inputs: Inputs, s: Settings) -> dict[str, DataFrame]:
+    """Every node table except the report-file manifest, from ``stored_documents``."""
     dimension = cohort.expand_arm_dimension(inputs.arm_config)
     versions = cohort.latest_arm_version(inputs.arm_docs)
-    return {
-        "case": extract.extract_case(kept_docs),
-        "specimen": extract.extract_specimen(kept_docs, inputs.id_mapping, s.cipher_key),
-        "nucleic_acid": extract.extract_nucleic_acid(kept_docs),
-        "ihc_assay_report": extract.extract_ihc_report(kept_docs),
-        "sequencing_assay": extract.extract_sequencing_assay(kept_docs),
-        "variant_report": extract.extract_variant_report(kept_docs),
-        "snv_variant": extract.extract_snv(kept_docs),
-        "indel_variant": extract.extract_indel(kept_docs),
-        "delins_variant": extract.union_delins(kept_docs),
-        "copy_number_variant": extract.extract_copy_number(kept_docs),
-        "gene_fusion_variant": extract.extract_gene_fusion(kept_docs),
-        "arm": extract.extract_arm(dimension, versions),
+    extractors = {
+        "case": extract.extract_case,
+        "specimen": partial(extract.extract_specimen, id_mapping=inputs.id_mapping, cipher_key=s.cipher_key),
+        "nucleic_acid": extract.extract_nucleic_acid,
+        "ihc_assay_report": extract.extract_ihc_report,
+        "sequencing_assay": extract.extract_sequencing_assay,
+        "variant_report": extract.extract_variant_report,
+        "snv_variant": extract.extract_snv,
+        "indel_variant": extract.extract_indel,
+        "delins_variant": extract.union_delins,
+        "copy_number_variant": extract.extract_copy_number,
+        "gene_fusion_variant": extract.extract_gene_fusion,
     }
+    frames = {table: extractor(kept_docs(NODE_PATHS[table])) for table, extractor in extractors.items()}
+    return frames | {"arm": extract.extract_arm(dimension, versions)}
 
 
 def assignment_reports(pairs: DataFrame, assignment_docs: DataFrame, kept_docs: DataFrame) -> DataFrame:
@@ -137,8 +149,7 @@ def _extract_all_nodes(spark: SparkSession, inputs: Inputs, out: str, private: s
     kept_psns = cohort.kept_pairs(pairs).select(PSN).distinct()
     wanted = current_documents(inputs.patient_docs).join(kept_psns, PSN, "left_semi")
     wanted.write.mode("errorifexists").parquet(f"{private}/current_documents")
-    current = spark.read.parquet(f"{private}/current_documents").drop("deliveries", "fetched_at")
-    kept_docs = cohort.kept_pairs(pairs).select(*extract.PAIR_CARRY).join(current, PSN, "inner")
+    kept_docs = stored_documents(spark, pairs, f"{private}/current_documents")
 
     nodes = f"{out}/nodes"
     public = cohort.join_public_arm(inputs.arm_config)
@@ -147,7 +158,8 @@ def _extract_all_nodes(spark: SparkSession, inputs: Inputs, out: str, private: s
         for table, frame in node_frames(kept_docs, inputs, s).items()
     }
     writes["assignment_reports"] = partial(
-        write_report_files, assignment_reports(pairs, inputs.assignment_docs, kept_docs), public, f"{out}/assignment_reports"
+        write_report_files,
+        assignment_reports(pairs, inputs.assignment_docs, kept_docs(SEQUENCE_PATHS)), public, f"{out}/assignment_reports",
     )
     delimited.write_tables(writes, s.concurrent_writes)
     manifest = report_file_manifest(spark, f"{out}/assignment_reports", public)

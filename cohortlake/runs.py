@@ -59,6 +59,17 @@ def _kept_docs(t: Landing, paths: list[str], pairs: DataFrame | None = None) ->
     return extract.kept_documents(pairs, _docs(t, paths), columns)
 
 
+def _stored_docs(t: Landing, pairs: DataFrame):
+    """The current documents of kept patients, written once for a query that reads them for many tables."""
+    from cohortlake.plans import jobs
+    from cohortlake.session import work_dir
+
+    path = work_dir(t.spark, "current-documents")
+    kept = cohort.kept_pairs(pairs).select(PSN).distinct()
+    documents.current_documents(t.patient_docs).join(kept, PSN, "left_semi").write.parquet(path)
+    return jobs.stored_documents(t.spark, pairs, path)
+
+
 def _own_assignments(t: Landing) -> DataFrame:
     pairs = _pairs(t)
     return extract.own_arm_assignments(extract.kept_documents(pairs, t.assignment_docs, ["patientAssignments"]))
@@ -165,10 +176,14 @@ def upsert_patient_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_changed_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the node tables as of the cutoff, replace the rows of patients fetched since, and list those patients."""
+    from cohortlake.plans import refresh
+    from cohortlake.session import work_dir
+
     t = Landing(spark, folder)
-    pairs = _pairs(t)
-    docs = projection.read_projected(spark, folder, "patient_docs", DOC_KEYS)
-    return documents.refresh_changed_patients(cohort.kept_pairs(pairs), docs, S.cutoff)
+    store = work_dir(spark, "node-store")
+    refresh.write_node_store(spark, _inputs(t, S.cutoff), f"{store}/before", S)
+    return refresh.refresh_node_store(spark, _inputs(t), f"{store}/before", f"{store}/after", S.cutoff, S)
 
 
 def collapse_arrays(spark: SparkSession, folder: str) -> DataFrame:
@@ -470,30 +485,20 @@ def summarize_run(spark: SparkSession, folder: str) -> DataFrame:
 
     t = Landing(spark, folder)
     pairs = _shared_pairs(t)
-    kept_docs = _kept_docs(
-        t,
-        projection.CASE_PATHS + projection.LAB_MESSAGE_PATHS + projection.ASSAY_PATHS + projection.SMALL_VARIANT_PATHS
-        + projection.REPORT_PATHS + projection.COPY_NUMBER_PATHS + projection.FUSION_PATHS + projection.FILE_PATHS,
-        pairs,
-    )
+    kept_docs = _stored_docs(t, pairs)
     frames = jobs.node_frames(kept_docs, _inputs(t), S)
-    reports = jobs.assignment_reports(pairs, t.assignment_docs, kept_docs)
+    reports = jobs.assignment_reports(pairs, t.assignment_docs, kept_docs(projection.SEQUENCE_PATHS))
     frames["assignment_report_file"] = reports.select("arm_id").distinct()
 
     def metric(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
 
-    located = files.with_locations(files.named_files(extract.confirmed_sequences(kept_docs)))
-    reconciled = files.reconcile(located, files.file_digests(t.seq_files), t.published_files)
-    processed = files.verified(reconciled)
+    located = files.with_locations(files.named_files(extract.confirmed_sequences(kept_docs(projection.FILE_PATHS))))
+    processed = files.verified(files.reconcile(located, files.file_digests(t.seq_files), t.published_files))
+    transfers = located.agg(F.count("*").alias("named")).crossJoin(processed.agg(F.count("*").alias("done")))
     parts = [metric(name, frames[name]) for name in schemas.NODE_TABLES]
     parts.append(metric("cases_seen", cohort.kept_pairs(pairs).select(PSN).distinct()))
-    parts.append(metric("files_processed", processed))
-    parts.append(
-        located.agg(F.count(F.lit(1)).alias("named")).crossJoin(processed.agg(F.count(F.lit(1)).alias("done"))).select(
-            F.lit("files_skipped").alias("metric"), (F.col("named") - F.col("done")).alias("value")
-        )
-    )
+    parts.append(transfers.select(F.expr("stack(2, 'files_processed', done, 'files_skipped', named - done) AS (metric, value)")))
     parts.append(metric("patients_quarantined", pairs.filter(~F.col("kept")).select(PSN).distinct()))
     return reduce(DataFrame.unionByName, parts)
 
@@ -654,15 +659,12 @@ def mint_hash_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Hashed variant ids of every variant loader table, with the table and the source identifier."""
     from functools import reduce
 
-    parts = [
-        (name, query(spark, folder))
-        for name, query in [
-            ("snv_variant", transform_snv),
-            ("indel_variant", transform_indel),
-            ("copy_number_variant", transform_copy_number),
-            ("gene_fusion_variant", transform_gene_fusion),
-        ]
-    ]
+    from cohortlake.plans import harmonize, jobs
+
+    t = Landing(spark, folder)
+    nodes = jobs.node_frames(_stored_docs(t, _shared_pairs(t)), _inputs(t), S)
+    variant_tables = ["snv_variant", "indel_variant", "copy_number_variant", "gene_fusion_variant"]
+    parts = [(name, harmonize.LOADER_TABLES[name][1](nodes[name], S)) for name in variant_tables]
     return reduce(
         DataFrame.unionByName,
         [
@@ -677,6 +679,27 @@ def mint_hash_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def release_loader_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the loader rows whose parents are all released, set the others aside, and count both per table."""
+    from cohortlake.plans import harmonize, jobs, release
+    from cohortlake.session import work_dir
+
+    out = work_dir(spark, "release")
+    jobs.extract_all_nodes(spark, _inputs(Landing(spark, folder)), f"{out}/extract", S)
+    raw = jobs.read_nodes(spark, f"{out}/extract/nodes")
+    loader = {table: transform(raw[source], S) for table, (source, transform) in harmonize.LOADER_TABLES.items()}
+    return release.release_tables(spark, loader, f"{out}/loader")
+
+
+def withdraw_published_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Published files that no confirmed sequence of the current cohort names any more, with the reason."""
+    from cohortlake.plans import files
+
+    t = Landing(spark, folder)
+    current = documents.current_documents(_docs(t, projection.FILE_PATHS), ["biopsies"])
+    return files.withdraw_published_files(t.published_files, _located_files(t), files.all_named_keys(current))
+
+
 # ---- delimited sinks and sources ---------------------------------------------------------------
 
 
@@ -691,17 +714,8 @@ def sink_node_csv(spark: SparkSession, folder: str) -> DataFrame:
     from cohortlake.sinks import delimited
 
     t = Landing(spark, folder)
-    pairs = _pairs(t)
-    kept_docs = _kept_docs(
-        t,
-        projection.CASE_PATHS + projection.LAB_MESSAGE_PATHS + projection.ASSAY_PATHS + projection.SMALL_VARIANT_PATHS
-        + projection.REPORT_PATHS + projection.COPY_NUMBER_PATHS + projection.FUSION_PATHS,
-        pairs,
-    )
+    kept_docs = _stored_docs(t, _shared_pairs(t))
     out = work_dir(spark, "node-csv")
-    # Every node table reads the kept documents: write them once instead of re-joining per table.
-    kept_docs.write.mode("errorifexists").parquet(f"{out}/_kept_documents")
-    kept_docs = spark.read.parquet(f"{out}/_kept_documents")
     rows = []
     for table, frame in jobs.node_frames(kept_docs, _inputs(t), S).items():
         path = f"{out}/{table}.csv"

@@ -81,6 +81,29 @@ CASE_PATHS = [
 ]
 
 
+# Paths that each per-patient node table reads.
+NODE_PATHS = {
+    "case": CASE_PATHS,
+    "specimen": LAB_MESSAGE_PATHS,
+    "nucleic_acid": LAB_MESSAGE_PATHS,
+    "ihc_assay_report": ASSAY_PATHS,
+    "sequencing_assay": REPORT_PATHS,
+    "variant_report": REPORT_PATHS,
+    "snv_variant": SMALL_VARIANT_PATHS,
+    "indel_variant": SMALL_VARIANT_PATHS,
+    "delins_variant": SMALL_VARIANT_PATHS,
+    "copy_number_variant": COPY_NUMBER_PATHS,
+    "gene_fusion_variant": FUSION_PATHS,
+}
+
+
+def read_narrowed(spark: SparkSession, path: str, columns: list[str], paths: Iterable[str]) -> DataFrame:
+    """Read a written document table: whole columns (those it has), and of the nested ones only the listed paths."""
+    schema = spark.read.parquet(path).schema
+    present = [name for name in columns if name in schema.fieldNames()]
+    return spark.read.schema(prune_schema(schema, [*present, *paths])).parquet(path)
+
+
 PROJECTED_SEQUENCE_FIELDS = ["molecularSequenceNumber"] + [
     "dnaBamFilePath", "rnaBamFilePath", "vcfFilePath", "dnaBaiFilePath", "rnaBaiFilePath",
 ]
