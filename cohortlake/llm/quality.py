@@ -122,10 +122,11 @@ def quality_verdicts(
     """One row per document with its counts, ``base_failed``, both distances and ``kept``.
 
     The references are the typical histograms of each language over all documents that pass the simple
-    rules. A language needs a thousandth of these documents, so there are at most a thousand references;
-    texts of other languages or of none are compared with what is typical of all. Texts of fewer than 50 words fail,
-    as do those where runs of three words found before make up over half of the words. Null texts have no words.
-    Repeated rows are judged alike; an empty table gives no rows.
+    rules. A language needs a thousandth of these documents, so there are at most a thousand references.
+    A text without a language is compared with every reference and measured by the nearest. So is one of a language
+    without a reference, but its distances reject nothing; without any reference they are null. Texts of fewer than
+    50 words fail, as do those where runs of three words found before make up over half of the words. Null texts have
+    no words. Repeated rows are judged alike; an empty table gives no rows.
     """
     profiles = text_profiles(docs, id_column, text_column, language_column)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
@@ -137,24 +138,30 @@ def quality_verdicts(
     ), "profiles")
     passed = profiles.filter("not base_failed")
     typical = [_typical("characters", len(CHARACTER_CLASSES) + 2), _typical("common", len(_vocabulary()) + 1)]
-    overall = passed.agg(F.count("*").alias("n"), *typical).first()
-    references = passed.groupBy("language").agg(F.count("*").alias("n"), *typical).filter(
-        F.col("n") * LANGUAGE_SHARE >= overall["n"]
-    ).drop("n")
-
-    def distance(column: str) -> Column:
-        fallback = F.array(*[F.lit(x) for x in overall[f"{column}_reference"]])
-        return jensen_shannon(F.col(column), F.coalesce(F.col(f"{column}_reference"), fallback))
-
-    measured = profiles.join(F.broadcast(references), "language", "left").withColumns(
-        {"character_distance": distance("characters"), "word_distance": distance("common")}
+    least = passed.count() / LANGUAGE_SHARE
+    references = passed.dropna(subset="language").groupBy("language").agg(F.count("*").alias("n"), *typical).filter(
+        F.col("n") >= least
+    ).agg(F.collect_list(F.struct("language", "characters_reference", "common_reference")).alias("references"))
+
+    def distances(reference: Column) -> Column:
+        characters = jensen_shannon(F.col("characters"), reference["characters_reference"])
+        common = jensen_shannon(F.col("common"), reference["common_reference"])
+        return let(F.struct(characters.alias("characters"), common.alias("words")), lambda d: F.struct(
+            (d["characters"] + d["words"]).alias("both"), d["characters"], d["words"]
+        ))
+
+    own = F.filter("references", lambda r: r["language"] == F.col("language"))
+    measured = profiles.crossJoin(F.broadcast(references)).withColumn("own", own).withColumn(
+        "nearest", F.array_min(F.transform(F.when(F.size("own") > 0, F.col("own")).otherwise(F.col("references")), distances))
     )
-    diverges = (F.col("n_words") >= MIN_WORDS_FOR_DIVERGENCE) & (
-        F.col("character_distance") + F.col("word_distance") > MAX_DISTANCE + 1 / F.sqrt("n_words")
+    judged = F.col("language").isNull() | (F.size("own") > 0)
+    diverges = judged & (F.col("n_words") >= MIN_WORDS_FOR_DIVERGENCE) & (
+        F.coalesce(F.col("nearest.both"), F.lit(0.0)) > MAX_DISTANCE + 1 / F.sqrt("n_words")
     )
     return measured.select(
         F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", (~F.col("base_failed") & ~diverges).alias("kept"), "character_distance", "word_distance",
+        "base_failed", (~F.col("base_failed") & ~diverges).alias("kept"),
+        F.col("nearest.characters").alias("character_distance"), F.col("nearest.words").alias("word_distance"),
     )
 
 

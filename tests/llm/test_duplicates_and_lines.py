@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -129,6 +130,25 @@ def test_quality_counts_match_plain_python(spark, texts):
     assert quality_verdicts(spark, made_up_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_texts_without_a_reference_of_their_language_are_not_held_against_the_main_one(spark):
+    prose = {
+        "en": "the cat and the dog went to the shop of a friend in town",
+        "fr": "le chat et la souris de la maison que les enfants du village ont vue est un jouet",
+        "it": "il gatto che dorme sulla sedia non vuole uscire perché fuori piove ancora molto forte",
+    }
+
+    def text(language, i):
+        return " ".join(random.Random(i).choices(prose[language].split(), k=150))
+
+    junk = " ".join(f"#|$%{j} {j}@@ ~~{j}||" for j in range(60))
+    rows = [(i, text("en", i), "en") for i in range(2000)] + [(3000 + i, text("fr", i), "fr") for i in range(20)]
+    rows += [(4000, text("fr", 1), None), (4001, text("it", 1), "it"), (4002, junk, None), (4003, junk, "en")]
+    got = {r.doc_id: r for r in quality_verdicts(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not any(got[i].base_failed for i in (4000, 4001, 4002, 4003))
+    assert [got[i].kept for i in (4000, 4001, 4002, 4003)] == [True, True, False, False]
+    assert len(got) == len(rows)
+
+
 def test_jensen_shannon_distance_at_its_bounds(spark):
     rows = spark.sql("select array(0.5D, 0.5D, 0D) as p, array(0D, 0D, 1D) as q")
     apart, same = rows.select(jensen_shannon(F.col("p"), F.col("q")), jensen_shannon(F.col("p"), F.col("p"))).first()
