@@ -1,8 +1,9 @@
-"""Benchmark passages in documents: latent semantic retrieval, then an ordered comparison of the words.
+"""Benchmark passages in documents: retrieval by rare words, then an ordered comparison of the words.
 
-A randomised singular value decomposition of the benchmark's TF-IDF passages gives every word a place in a
-small latent space. Documents are searched window by window for passages that lie close to them there.
-Candidates are confirmed by the longest common subsequence of words, and paraphrases by their answer.
+A copy has most of an item's words and a paraphrase most of its answer's, so each must have some of the rarest of
+them close together. Every such place is compared by the longest common subsequence of words, whatever the
+size of corpus and benchmark. A randomised singular value decomposition of the benchmark's TF-IDF passages
+gives every word a place in a small latent space, which says how close a found passage lies to its item.
 """
 
 from __future__ import annotations
@@ -25,14 +26,17 @@ DIMENSIONS = 256
 OVERSAMPLED = 32
 #: Items compared at a time; a larger benchmark takes several passes over the documents.
 BLOCK_ITEMS = 4096
-MIN_COSINE = 0.5
-#: Least share of a window's squared weight that lies in words of the benchmark.
-MIN_KNOWN = 0.12
-#: Shorter items are compared with whole documents only by chance, so they are left out.
+#: Shorter items are found only whole, word by word.
 MIN_ITEM_WORDS = 8
 #: Share of an item's words found in order that proves a copy, and that suffices if the answer is there too.
 COPIED, PARAPHRASED = 0.8, 0.5
 ANSWER_WORDS = 6
+#: Words that a document may have between those of an item.
+INSERTED = 16
+#: Rare words that must lie close together before a place is compared.
+TOGETHER = 3
+#: Rare words looked at together in a task, which bounds its memory.
+HITS = 1 << 20
 
 
 def passages(words: np.ndarray) -> list[np.ndarray]:
@@ -41,17 +45,64 @@ def passages(words: np.ndarray) -> list[np.ndarray]:
     return [words[s : s + WINDOW] for s in dict.fromkeys(starts)]
 
 
+@dataclass
+class Keys:
+    """Rare words by which items are found: group g belongs to item ``owners[g]`` and needs ``needed[g]`` of its words.
+
+    Key i is the word ``words[i]`` of the vocabulary in group ``groups[i]``; groups ascend.
+    """
+
+    words: np.ndarray
+    groups: np.ndarray
+    owners: np.ndarray
+    needed: np.ndarray
+    spans: np.ndarray
+
+
 @dataclass
 class Index:
-    """A block of items in latent space: word i of ``vocabulary`` lies at ``places[i]``."""
+    """A block of items, the keys to find them, and their place in latent space.
 
-    items: list[tuple[int, np.ndarray]]
+    Word i of ``vocabulary`` lies at ``places[i]``; item k is called ``names[k]``.
+    """
+
+    items: list[np.ndarray]
+    names: list[list[int | None]]
     vocabulary: np.ndarray
     weights: np.ndarray
-    unknown_weight: float
     places: np.ndarray
     passages: np.ndarray
     owners: np.ndarray
+    keys: Keys
+
+
+def least_common(words: int, share: float) -> int:
+    """Smallest number of words that is at least a share of all."""
+    return next(n for n in range(int(share * words), words + 1) if n >= share * words)
+
+
+def rare_keys(items: list[np.ndarray], vocabulary: np.ndarray, seen: np.ndarray) -> Keys:
+    """Keys that no copy or paraphrase can do without.
+
+    A match that has m of n words has at least k of any n - m + k of them; the rarest make the fewest proposals.
+    """
+    words, groups, owners, needed, spans = [], [], [], [], []
+    for item, hashes in enumerate(items):
+        at = np.searchsorted(vocabulary, hashes)
+        if len(at) < MIN_ITEM_WORDS:
+            parts = [(at, len(at), 1)]
+        else:
+            answer = at[-ANSWER_WORDS:]
+            parts = [(x, least_common(len(x), COPIED), TOGETHER) for x in (at, answer)]
+        for part, common, together in parts:
+            rarest = part[np.argsort(seen[part], kind="stable")][: len(part) - common + together]
+            keys = np.unique(rarest)
+            words.append(keys)
+            groups.append(np.full(len(keys), len(owners)))
+            owners.append(item)
+            needed.append(together)
+            spans.append(len(at) + INSERTED)
+    return Keys(np.concatenate(words), np.concatenate(groups), *map(np.array, (owners, needed, spans)))
 
 
 def _frequencies(vocabulary) -> object:
@@ -110,9 +161,11 @@ def latent_basis(spark: SparkSession, matrix: DataFrame, n_words: int, rounds: i
     return basis[:, strengths > 1e-9 * strengths[0]][:, :DIMENSIONS]
 
 
-def build_index(spark: SparkSession, texts: DataFrame, items: list[tuple[int, np.ndarray]]) -> Index:
-    """Place a block of items in latent space; word weights come from all documents."""
-    vocabulary = np.unique(np.concatenate([w for _, w in items]))
+def build_index(
+    spark: SparkSession, texts: DataFrame, items: list[np.ndarray], names: list[list[int | None]]
+) -> Index:
+    """Find the keys of a block of items and place it in latent space; word weights come from all documents."""
+    vocabulary = np.unique(np.concatenate(items))
     counted = texts.mapInArrow(_frequencies(spark.sparkContext.broadcast(vocabulary)), "word long, n long").groupBy(
         "word"
     ).agg(F.sum("n").alias("n")).toArrow()
@@ -121,7 +174,7 @@ def build_index(spark: SparkSession, texts: DataFrame, items: list[tuple[int, np
     weights = np.log((seen[-1] + 1) / (seen[:-1] + 0.5))
     weights = np.maximum(weights, 0.05)
     rows, owners = [], []
-    for item, words in items:
+    for item, words in enumerate(items):
         for passage in passages(words):
             at, n = np.unique(np.searchsorted(vocabulary, passage), return_counts=True)
             tfidf = n * weights[at]
@@ -132,8 +185,8 @@ def build_index(spark: SparkSession, texts: DataFrame, items: list[tuple[int, np
     placed = np.array([np.array(t) @ basis[at] for at, t in rows])
     placed /= np.maximum(np.linalg.norm(placed, axis=1), 1e-9)[:, None]
     return Index(
-        items, vocabulary, weights.astype(np.float32), float(np.log(2 * seen[-1] + 2)), basis.astype(np.float32),
-        placed.astype(np.float32), np.array(owners),
+        items, names, vocabulary, weights.astype(np.float32), basis.astype(np.float32), placed.astype(np.float32),
+        np.array(owners), rare_keys(items, vocabulary, seen),
     )
 
 
@@ -151,8 +204,12 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def confirmed_overlap(item: np.ndarray, words: np.ndarray, at: int) -> float:
-    """Share of the item's words that a document has in order near a window, or 0 if that proves nothing."""
-    near = words[max(0, at - len(item)) : at + WINDOW + len(item)]
+    """Share of the item's words that a document has in order around a word, or 0 if that proves nothing."""
+    reach = len(item) + INSERTED
+    near = words[max(0, at - reach) : at + reach]
+    if len(item) < MIN_ITEM_WORDS:
+        whole = np.lib.stride_tricks.sliding_window_view(near, len(item)) if len(near) >= len(item) else near[:0, None]
+        return float((whole == item).all(axis=1).any())
     share = common_subsequence(item, near) / len(item)
     if share >= COPIED:
         return share
@@ -164,17 +221,20 @@ def confirmed_overlap(item: np.ndarray, words: np.ndarray, at: int) -> float:
 def _search(index) -> object:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x: Index = index.value
-        items = dict(x.items)
         for batch in batches:
             ids = batch.column(0)
             for w in hashed_words(batch.column(1)):
-                found: dict[tuple[int, int], tuple[float, float, int]] = {}
-                for text, at, item, cosine in _close(x, w.hashes, w.bounds):
-                    words = w.hashes[w.bounds[text] : w.bounds[text + 1]]
-                    share = confirmed_overlap(items[item], words, at)
-                    if share > found.get((text, item), (0.0,))[0]:
-                        found[text, item] = (share, cosine, at)
-                rows = [(ids[w.first + t].as_py(), i, *v) for (t, i), v in found.items()]
+                found: dict[tuple[int, int], tuple[float, int]] = {}
+                for text, at, item in _proposed(x, w.hashes, w.bounds):
+                    best = found.get((text, item), (0.0,))[0]
+                    if best < 1:
+                        share = confirmed_overlap(x.items[item], w.hashes[w.bounds[text] : w.bounds[text + 1]], at)
+                        if share > best:
+                            found[text, item] = (share, at)
+                rows = [
+                    (ids[w.first + t].as_py(), name, share, _cosine(x, i, w.hashes[w.bounds[t] : w.bounds[t + 1]], at), at)
+                    for (t, i), (share, at) in found.items() for name in x.names[i]
+                ]
                 columns = list(zip(*rows)) or [()] * 5
                 kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays(
@@ -184,34 +244,39 @@ def _search(index) -> object:
     return run
 
 
-def _close(x: Index, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-    """(text, first word, item, cosine) of windows that lie near a passage."""
-    if not len(hashes):
-        return
+def _proposed(x: Index, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(text, word, item) wherever a text has enough of an item's rare words close together."""
+    keys = x.keys
     at = np.minimum(np.searchsorted(x.vocabulary, hashes), len(x.vocabulary) - 1)
-    hit = x.vocabulary[at] == hashes
-    cells = -(-np.diff(bounds) // STRIDE)
-    text = np.repeat(np.arange(len(cells)), cells)
-    first = np.arange(cells.sum()) - np.repeat(np.cumsum(cells) - cells, cells)
-    starts = bounds[text] + first * STRIDE
-    weight = np.where(hit, x.weights[at], x.unknown_weight)
-    square = np.add.reduceat(weight * weight, starts)
-    known = np.add.reduceat(np.where(hit, weight * weight, 0), starts)
-    follows = np.append(text[1:] == text[:-1], False)
-    square, known = (v + np.where(follows, np.append(v[1:], 0), 0) for v in (square, known))
-    useful = np.flatnonzero(known >= MIN_KNOWN * square)
-    for part in np.array_split(useful, len(useful) // 4096 + 1):
-        if not len(part):
-            continue
-        sizes = np.minimum(starts[part] + WINDOW, bounds[text[part] + 1]) - starts[part]
-        inside = np.repeat(starts[part] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        window = np.repeat(np.arange(len(part)), sizes)[hit[inside]]
-        words = at[inside[hit[inside]]]
-        begins = np.searchsorted(window, np.arange(len(part)))
-        summed = np.add.reduceat(x.places[words] * x.weights[words, None], begins)
-        cosine = summed @ x.passages.T / np.maximum(np.linalg.norm(summed, axis=1), 1e-9)[:, None]
-        for i, p in zip(*np.nonzero(cosine >= MIN_COSINE)):
-            yield int(text[part[i]]), int(first[part[i]] * STRIDE), int(x.owners[p]), float(cosine[i, p])
+    wanted = np.zeros(len(x.vocabulary), dtype=bool)
+    wanted[keys.words] = True
+    places = np.flatnonzero((x.vocabulary[at] == hashes) & wanted[at])
+    places = places[np.argsort(at[places], kind="stable")]
+    first = np.searchsorted(at[places], np.arange(len(x.vocabulary) + 1))
+    sizes = np.diff(first)[keys.words]
+    per_group = np.bincount(keys.groups, weights=sizes, minlength=len(keys.owners))
+    part = (np.cumsum(per_group) // HITS)[keys.groups]
+    for these in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
+        n = sizes[these]
+        inside = np.repeat(first[keys.words[these]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        hits = np.sort(np.repeat(keys.groups[these], n) * len(hashes) + places[inside])
+        group, word = np.divmod(hits, max(len(hashes), 1))
+        text = np.searchsorted(bounds, word, side="right") - 1
+        last = np.arange(len(hits)) + keys.needed[group] - 1
+        close = np.flatnonzero(last < len(hits))
+        last = last[close]
+        close = close[
+            (group[last] == group[close]) & (text[last] == text[close]) & (word[last] - word[close] < keys.spans[group[close]])
+        ]
+        yield from zip(text[close].tolist(), (word - bounds[text])[close].tolist(), keys.owners[group[close]].tolist())
+
+
+def _cosine(x: Index, item: int, words: np.ndarray, at: int) -> float:
+    """How close the words around a place lie to the nearest passage of an item in latent space."""
+    near = words[max(0, at - WINDOW // 2) : at + WINDOW // 2]
+    known = np.searchsorted(x.vocabulary, near[np.isin(near, x.vocabulary)])
+    place = x.weights[known] @ x.places[known]
+    return float((x.passages[x.owners == item] @ place).max() / max(np.linalg.norm(place), 1e-9))
 
 
 def find_benchmark_passages(
@@ -220,23 +285,25 @@ def find_benchmark_passages(
     """(id, item_id, overlap, cosine, word): each document with a benchmark item in it, once per item.
 
     ``overlap`` is the share of the item's words that the document has in order, near its word number ``word``.
-    Items of fewer than 8 words are not searched. Null texts hold nothing; an empty benchmark gives no rows.
+    Items of fewer than 8 words are found only whole, so an item of one word is found wherever that word is. One
+    text is searched for each item_id. Null texts hold nothing; an empty benchmark gives no rows.
     The benchmark is taken in blocks, so memory stays bounded; each block is compared with all documents.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna().dropDuplicates(["item_id"])
-    items = stored(spark, items, "benchmark")
+    benchmark = benchmark.dropna(subset="item_id").dropDuplicates(["item_id"])
+    items = benchmark.select(F.struct(F.col("item_id").cast("long").alias("item_id")).alias("name"), F.col("text").cast("string"))
+    items = stored(spark, items.dropna(subset="text").groupBy("text").agg(F.collect_set("name").alias("names")), "benchmark")
     blocks = math.ceil(items.count() / BLOCK_ITEMS)
     found = spark.createDataFrame([], "id long, item_id long, overlap double, cosine double, word long")
     for block in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
+        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
+        names = [[name["item_id"] for name in listed] for listed in rows["names"].to_pylist()]
         listed = [
-            (int(rows["item_id"][w.first + i].as_py()), w.hashes[w.bounds[i] : w.bounds[i + 1]])
-            for w in hashed_words(rows["text"].combine_chunks()) for i in range(w.texts)
+            (w.hashes[w.bounds[i] : w.bounds[i + 1]], names[w.first + i])
+            for w in hashed_words(rows["text"].combine_chunks()) for i in range(w.texts) if w.bounds[i] < w.bounds[i + 1]
         ]
-        listed = [(i, words) for i, words in listed if len(words) >= MIN_ITEM_WORDS]
         if listed:
-            index = spark.sparkContext.broadcast(build_index(spark, texts.select("text"), listed))
+            index = spark.sparkContext.broadcast(build_index(spark, texts.select("text"), *map(list, zip(*listed))))
             found = found.union(texts.mapInArrow(_search(index), found.schema))
     return found.withColumnRenamed("id", id_column)
 

@@ -165,6 +165,22 @@ def test_benchmark_copies_and_paraphrases_are_found(spark):
     assert find_benchmark_passages(spark, table, benchmark.limit(0)).count() == 0
 
 
+def planted(spark, items, around, seed=5):
+    """Tables of one text per listed item, which holds it between other words, and of the items."""
+    rng = random.Random(seed)
+    texts = [(i, " ".join([*rng.choices(around, k=90), *item, *rng.choices(around, k=90)])) for i, item in enumerate(items)]
+    return spark.createDataFrame(texts, "doc_id long, text string")
+
+
+def test_short_passages_are_found_among_words_that_the_benchmark_lacks(spark):
+    rng = random.Random(6)
+    items = [rng.choices([f"term{i}" for i in range(60)], k=8) for _ in range(100)]
+    docs = planted(spark, items, [f"other{i}" for i in range(5000)])
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_benchmark_passages(spark, docs, benchmark).collect()}
+    assert found >= {(i, i) for i in range(100)}
+
+
 def test_common_subsequence_equals_the_table_method():
     rng = np.random.default_rng(3)
     for _ in range(50):
