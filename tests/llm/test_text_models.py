@@ -17,7 +17,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from cohortlake.llm.chat import escape, format_conversations, read_trained_text, read_turns, unescape
 from cohortlake.llm.crf import ChainCrf
-from cohortlake.llm.latent import common_subsequence, find_benchmark_passages
+from cohortlake.llm.latent import BLOCK_ITEMS, common_subsequence, find_benchmark_passages
 from cohortlake.llm.personal_data import find_personal_data
 from cohortlake.llm.pieces import PieceCoder, decode_pieces, default_model, encode_pieces
 from cohortlake.llm.suffix_tree import score_texts
@@ -181,6 +181,15 @@ def test_short_passages_are_found_among_words_that_the_benchmark_lacks(spark):
     assert found >= {(i, i) for i in range(100)}
 
 
+def test_no_copy_is_lost_in_a_full_block_of_items(spark):
+    rng = random.Random(7)
+    vocabulary = [f"term{int(1.002 ** i)}x{i % 9}" for i in range(5000)]
+    items = [rng.choices(vocabulary, k=rng.randint(8, 60)) for _ in range(BLOCK_ITEMS)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = find_benchmark_passages(spark, planted(spark, items[:300], vocabulary), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} >= {(i, i) for i in range(300)}
+
+
 def test_common_subsequence_equals_the_table_method():
     rng = np.random.default_rng(3)
     for _ in range(50):
