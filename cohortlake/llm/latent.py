@@ -285,12 +285,12 @@ def find_benchmark_passages(
     """(id, item_id, overlap, cosine, word): each document with a benchmark item in it, once per item.
 
     ``overlap`` is the share of the item's words that the document has in order, near its word number ``word``.
-    Items of fewer than 8 words are found only whole, so an item of one word is found wherever that word is. One
-    text is searched for each item_id. Null texts hold nothing; an empty benchmark gives no rows.
+    Items of fewer than 8 words are found only whole, so an item of one word is found wherever that word is. Items
+    with equal texts are found together; different texts under one item_id, or under none, are searched and
+    reported each. Null texts hold nothing; an empty benchmark gives no rows.
     The benchmark is taken in blocks, so memory stays bounded; each block is compared with all documents.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    benchmark = benchmark.dropna(subset="item_id").dropDuplicates(["item_id"])
     items = benchmark.select(F.struct(F.col("item_id").cast("long").alias("item_id")).alias("name"), F.col("text").cast("string"))
     items = stored(spark, items.dropna(subset="text").groupBy("text").agg(F.collect_set("name").alias("names")), "benchmark")
     blocks = math.ceil(items.count() / BLOCK_ITEMS)

@@ -190,6 +190,16 @@ def test_no_copy_is_lost_in_a_full_block_of_items(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} >= {(i, i) for i in range(300)}
 
 
+def test_every_benchmark_text_is_searched_whatever_its_id_and_length(spark):
+    items = [[f"term{i}x{k}" for k in range(n)] for i, n in enumerate([20, 20, 20, 1, 3, 7])]
+    ids = [None, 5, 5, 6, 7, 8]
+    rows = [(i, " ".join(w)) for i, w in zip(ids, items)]
+    benchmark = spark.createDataFrame([*rows, rows[0], (9, rows[1][1]), (10, " ")], "item_id long, text string")
+    torn = [*items, ["term4x0", "term4x2", "term4x1"], items[5][:6]]
+    found = find_benchmark_passages(spark, planted(spark, torn, [f"other{i}" for i in range(500)]), benchmark).collect()
+    assert Counter((r.doc_id, r.item_id) for r in found) == Counter([*enumerate(ids), (1, 9)])
+
+
 def test_common_subsequence_equals_the_table_method():
     rng = np.random.default_rng(3)
     for _ in range(50):
