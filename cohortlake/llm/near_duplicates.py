@@ -173,6 +173,13 @@ def near_duplicates(
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
-    """The documents with one kept per component, all columns as they were; rows without an id stay."""
-    dropped = near_duplicates(spark, docs, **options).filter("not kept").select("doc_id").dropna().distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The documents with one kept per component, all columns as they were.
+
+    The row of the smallest id stays, or one without an id if no other has one. Rows are told apart by a key of their
+    own, so repeated rows and copies without an id leave, too.
+    """
+    keyed = stored(spark, docs.withColumn("row_key_", F.monotonically_increasing_id()), "documents")
+    grouped = near_duplicates(spark, keyed, id_column="row_key_", **options).select("row_key_", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key_"))
+    kept = grouped.join(keyed.select("row_key_", "doc_id"), "row_key_").groupBy("component_id").agg(first.alias("first"))
+    return keyed.join(kept.select("first.row_key_"), "row_key_", "left_semi").select(*docs.columns)

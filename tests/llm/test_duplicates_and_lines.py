@@ -78,6 +78,14 @@ def test_one_document_of_each_group_stays_with_its_columns(spark, texts):
     assert without_near_duplicates(spark, docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_copies_without_an_id_leave(spark, texts):
+    named = [(i, t) for i, t in texts if words_of(t)]
+    unnamed = [(None, named[0][1]), (None, "found twice without an id"), (None, "found twice without an id")]
+    kept = without_near_duplicates(spark, made_up_docs(spark, [*unnamed, *reversed(named), *named])).collect()
+    want = [i for i, (_, c) in components(named, 5, 80).items() if i == c]
+    assert Counter(r.doc_id for r in kept) == Counter([*want, None])
+
+
 def test_lines_on_many_sites_go_and_copies_stay_whole(spark):
     body = "a sentence of its own, number {}, which no other text has"
     texts = [(i, f"{body.format(i)}\n  all rights reserved \n\n{body.format(-i - 1)}") for i in range(30)]
