@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.llm.components import stored
+from cohortlake.llm.filter_audit import audit_filters
 from cohortlake.llm.latent import find_benchmark_passages
 from cohortlake.llm.lines import without_boilerplate_lines
 from cohortlake.llm.near_duplicates import near_duplicates
@@ -14,6 +15,7 @@ from cohortlake.llm.pieces import decode_pieces, encode_pieces, read_model
 from cohortlake.llm.quality import quality_verdicts
 from cohortlake.llm.sharding import assign_shards
 from cohortlake.llm.suffix_tree import score_texts
+from cohortlake.llm.toxicity import learn_lexicon, score_toxicity
 from cohortlake.llm.warc import scan_archives, write_pages
 
 
@@ -82,3 +84,18 @@ def mark_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def find_leaked_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, as copies or paraphrases."""
     return find_benchmark_passages(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def compare_filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language's documents, in every order."""
+    return audit_filters(spark, _table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document; a fifth of the documents is held out of the training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lexicon = learn_lexicon(spark, docs, _table(spark, folder, "labels").filter(~held_out))
+    return score_toxicity(docs, lexicon).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
