@@ -169,7 +169,10 @@ def _described(lexicon: Lexicon, keep: str, finish: Callable[[np.ndarray], pa.Ar
 
 
 def training_texts(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, toxic, half): labelled texts, drawn by a hash of their id down to about ``TRAINING_TEXTS`` of each label."""
+    """(text, toxic, half): labelled texts, drawn by a hash of their id down to about ``TRAINING_TEXTS`` of each label.
+
+    That bounds the drawn ids, so they are broadcast and no other text is shuffled.
+    """
     known = labels.filter("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sizes = dict(map(tuple, known.groupBy("toxic").count().collect()))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
@@ -177,7 +180,7 @@ def training_texts(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> D
     for label, n in sizes.items():
         share = F.when(F.col("toxic") == label, TRAINING_TEXTS[label] / n).otherwise(share)
     drawn = known.filter(draw < share * 1_000_000).select("doc_id", "toxic", (draw % 2).alias("half"))
-    texts = docs.select("doc_id", "text").filter(F.length("text") <= TRAINING_CHARS).join(drawn, "doc_id")
+    texts = docs.select("doc_id", "text").filter(F.length("text") <= TRAINING_CHARS).join(F.broadcast(drawn), "doc_id")
     return stored(spark, texts.repartition(24, "doc_id").select("text", "toxic", "half"), "labelled-texts")
 
 
