@@ -64,7 +64,7 @@ def derive_file_locations(located: DataFrame) -> DataFrame:
     return located.select("entry_index", "arm_pos", PSN, "path", "file_name", "key", "location", "file_format")
 
 
-def file_digests(seq_files: DataFrame) -> DataFrame:
+def file_digests(seq_files: DataFrame, *carried: str) -> DataFrame:
     """Size, MD5 and SHA-512 of each stored object's bytes, and whether the stored checksum agrees."""
     md5 = F.md5(F.col("content"))
     return seq_files.select(
@@ -74,6 +74,7 @@ def file_digests(seq_files: DataFrame) -> DataFrame:
         F.sha2(F.col("content"), 512).alias("sha512"),
         (F.col("stored_md5").isNotNull() & (F.col("stored_md5") == md5)).alias("stored_ok"),
         "length",
+        *carried,
     )
 
 

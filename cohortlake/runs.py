@@ -308,9 +308,11 @@ def _located_files(t: Landing) -> DataFrame:
 
 
 def _reconciled(t: Landing) -> DataFrame:
-    from cohortlake.plans import files
+    from cohortlake.plans import digests, files
 
-    return files.reconcile(_located_files(t), files.file_digests(t.seq_files), t.published_files)
+    located = _located_files(t)
+    named = digests.only_wanted(t.seq_files, digests.wanted_paths(located))
+    return files.reconcile(located, files.file_digests(named), t.published_files)
 
 
 def unpivot_file_paths(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,6 +90,28 @@ def glob_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(st.getPath().toString()) for st in found if st.isFile())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of one small file."""
+    hpath, fs = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small new file, which appears under its name only once it is complete. An existing file is refused."""
+    hidden, fs = _fs(spark, f"{path}.{uuid.uuid4().hex[:8]}.new")
+    stream = fs.create(hidden, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    target, _ = _fs(spark, path)
+    if fs.exists(target) or not fs.rename(hidden, target):
+        fs.delete(hidden, False)
+        raise FileExistsError(f"{path} was written by another run")
+
+
 def move(spark: SparkSession, src: str, dst: str) -> None:
     """Rename a file this run wrote to its final name (any Hadoop-compatible file system)."""
     source, fs = _fs(spark, src)
