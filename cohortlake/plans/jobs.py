@@ -1,8 +1,7 @@
 """End-to-end jobs: extraction to node tables, harmonization to loader tables, audits and comparisons.
 
 Jobs take the landed tables as DataFrames and an output folder; they write with Spark writers and
-return small DataFrames describing what they wrote (read back from the written files, so the
-numbers are those of the outputs, not of a recomputation).
+return small DataFrames describing what they wrote. Rows are counted while they are written.
 """
 
 from __future__ import annotations
@@ -106,12 +105,6 @@ def report_file_manifest(spark: SparkSession, folder: str, public: DataFrame) ->
     )
 
 
-def _count_rows(spark: SparkSession, table: str, path: str, sep: str, schema) -> DataFrame:
-    return delimited.read_table(spark, path, schema, sep).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(table).alias("table"), "rows"
-    )
-
-
 def extract_all_nodes(spark: SparkSession, inputs: Inputs, out: str, s: Settings = DEFAULT) -> DataFrame:
     """Run the extraction and write its outputs below ``out``; return (table, rows) per node table.
 
@@ -122,11 +115,8 @@ def extract_all_nodes(spark: SparkSession, inputs: Inputs, out: str, s: Settings
     the quarantine, which is for internal use, names patients.
     """
     out = out.rstrip("/")
-    private = session.work_dir(spark, "private")
-    try:
+    with session.private_folder(spark) as private:
         return _extract_all_nodes(spark, inputs, out, private, s)
-    finally:
-        session.remove_own(spark, private)
 
 
 def _extract_all_nodes(spark: SparkSession, inputs: Inputs, out: str, private: str, s: Settings) -> DataFrame:
@@ -161,14 +151,12 @@ def _extract_all_nodes(spark: SparkSession, inputs: Inputs, out: str, private: s
         write_report_files,
         assignment_reports(pairs, inputs.assignment_docs, kept_docs(SEQUENCE_PATHS)), public, f"{out}/assignment_reports",
     )
-    delimited.write_tables(writes, s.concurrent_writes)
+    rows = delimited.write_tables(writes, s.concurrent_writes)
     manifest = report_file_manifest(spark, f"{out}/assignment_reports", public)
-    delimited.write_table(manifest, f"{nodes}/assignment_report_file.csv", ",", schemas.node_columns("assignment_report_file"))
-
-    counts = [
-        _count_rows(spark, t, f"{nodes}/{t}.csv", ",", schemas.node_schema(t)) for t in schemas.NODE_TABLES
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    rows["assignment_report_file"] = delimited.write_table(
+        manifest, f"{nodes}/assignment_report_file.csv", ",", schemas.node_columns("assignment_report_file")
+    )
+    return spark.createDataFrame([(t, rows[t]) for t in schemas.NODE_TABLES], "table string, rows bigint")
 
 
 def read_nodes(spark: SparkSession, nodes: str) -> dict[str, DataFrame]:
@@ -187,14 +175,12 @@ def transform_all_nodes(spark: SparkSession, nodes: str, out: str, s: Settings =
     """
     raw = read_nodes(spark, nodes)
     out = out.rstrip("/")
-    writes, written = {}, []
-    for loader, (source, transform) in harmonize.LOADER_TABLES.items():
-        frame = transform(raw[source], s)
-        path = f"{out}/{source}.tsv"
-        writes[loader] = partial(delimited.write_table, frame, path, "\t")
-        written.append((loader, path, frame.schema))
-    delimited.write_tables(writes, s.concurrent_writes)
-    return reduce(DataFrame.unionByName, [_count_rows(spark, t, path, "\t", schema) for t, path, schema in written])
+    writes = {
+        loader: partial(delimited.write_table, transform(raw[source], s), f"{out}/{source}.tsv", "\t")
+        for loader, (source, transform) in harmonize.LOADER_TABLES.items()
+    }
+    rows = delimited.write_tables(writes, s.concurrent_writes)
+    return spark.createDataFrame(list(rows.items()), "table string, rows bigint")
 
 
 def compare_tables(old: DataFrame | None, new: DataFrame | None, table: str) -> DataFrame:

@@ -44,9 +44,15 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _shared_pairs(t: Landing) -> DataFrame:
-    """Cohort pairs for a query that reads them in several branches: decided once, then read back."""
-    return _written(_pairs(t), "cohort")
+def _stored_pairs(t: Landing, private: str) -> DataFrame:
+    """Cohort pairs for a query that reads them in several branches: decided once, in a private folder."""
+    _pairs(t).write.parquet(f"{private}/cohort")
+    return t.spark.read.parquet(f"{private}/cohort")
+
+
+def _few_rows(df: DataFrame) -> DataFrame:
+    """The rows of a fixed, short list of results, computed now, so that the tables behind them can go."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
 def _docs(t: Landing, paths: list[str]) -> DataFrame:
@@ -59,12 +65,11 @@ def _kept_docs(t: Landing, paths: list[str], pairs: DataFrame | None = None) ->
     return extract.kept_documents(pairs, _docs(t, paths), columns)
 
 
-def _stored_docs(t: Landing, pairs: DataFrame):
+def _stored_docs(t: Landing, pairs: DataFrame, private: str):
     """The current documents of kept patients, written once for a query that reads them for many tables."""
     from cohortlake.plans import jobs
-    from cohortlake.session import work_dir
 
-    path = work_dir(t.spark, "current-documents")
+    path = f"{private}/documents"
     kept = cohort.kept_pairs(pairs).select(PSN).distinct()
     documents.current_documents(t.patient_docs).join(kept, PSN, "left_semi").write.parquet(path)
     return jobs.stored_documents(t.spark, pairs, path)
@@ -444,15 +449,19 @@ def diff_table_cells(spark: SparkSession, folder: str) -> DataFrame:
     return diff.withColumnRenamed("arm.arm_id", "arm_id")
 
 
+AUDITED_PATHS = projection.LAB_MESSAGE_PATHS + projection.ASSAY_PATHS + projection.SMALL_VARIANT_PATHS + ["diseases"]
+
+
 def audit_records(spark: SparkSession, folder: str) -> DataFrame:
     from cohortlake.plans import jobs
+    from cohortlake.session import private_folder
 
     t = Landing(spark, folder)
-    pairs = _shared_pairs(t)
-    paths = projection.LAB_MESSAGE_PATHS + projection.ASSAY_PATHS + projection.SMALL_VARIANT_PATHS + ["diseases"]
-    kept_docs = _kept_docs(t, paths, pairs)
-    kept_assignments = extract.kept_documents(pairs, t.assignment_docs, ["patientAssignments"])
-    return jobs.audit_records(pairs, kept_docs, kept_assignments, _inputs(t))
+    with private_folder(spark) as private:
+        pairs = _stored_pairs(t, private)
+        kept_docs = _kept_docs(t, AUDITED_PATHS, pairs)
+        kept_assignments = extract.kept_documents(pairs, t.assignment_docs, ["patientAssignments"])
+        return _few_rows(jobs.audit_records(pairs, kept_docs, kept_assignments, _inputs(t)))
 
 
 def scan_projected_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -480,14 +489,20 @@ def mint_prefixed_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def summarize_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run metrics: rows per node table, cases seen, files processed and skipped, patients quarantined."""
+    from cohortlake.session import private_folder
+
+    with private_folder(spark) as private:
+        return _few_rows(_run_metrics(Landing(spark, folder), private))
+
+
+def _run_metrics(t: Landing, private: str) -> DataFrame:
     from functools import reduce
 
     from cohortlake import schemas
-    from cohortlake.plans import files, jobs
+    from cohortlake.plans import digests, files, jobs
 
-    t = Landing(spark, folder)
-    pairs = _shared_pairs(t)
-    kept_docs = _stored_docs(t, pairs)
+    pairs = _stored_pairs(t, private)
+    kept_docs = _stored_docs(t, pairs, private)
     frames = jobs.node_frames(kept_docs, _inputs(t), S)
     reports = jobs.assignment_reports(pairs, t.assignment_docs, kept_docs(projection.SEQUENCE_PATHS))
     frames["assignment_report_file"] = reports.select("arm_id").distinct()
@@ -496,7 +511,8 @@ def summarize_run(spark: SparkSession, folder: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
 
     located = files.with_locations(files.named_files(extract.confirmed_sequences(kept_docs(projection.FILE_PATHS))))
-    processed = files.verified(files.reconcile(located, files.file_digests(t.seq_files), t.published_files))
+    named = digests.only_wanted(t.seq_files, digests.wanted_paths(located))
+    processed = files.verified(files.reconcile(located, files.file_digests(named), t.published_files))
     transfers = located.agg(F.count("*").alias("named")).crossJoin(processed.agg(F.count("*").alias("done")))
     parts = [metric(name, frames[name]) for name in schemas.NODE_TABLES]
     parts.append(metric("cases_seen", cohort.kept_pairs(pairs).select(PSN).distinct()))
@@ -659,12 +675,18 @@ def recode_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def mint_hash_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Hashed variant ids of every variant loader table, with the table and the source identifier."""
+    from cohortlake.session import private_folder
+
+    with private_folder(spark) as private:
+        return _written(_hashed_keys(Landing(spark, folder), private), "variant-ids")
+
+
+def _hashed_keys(t: Landing, private: str) -> DataFrame:
     from functools import reduce
 
     from cohortlake.plans import harmonize, jobs
 
-    t = Landing(spark, folder)
-    nodes = jobs.node_frames(_stored_docs(t, _shared_pairs(t)), _inputs(t), S)
+    nodes = jobs.node_frames(_stored_docs(t, _stored_pairs(t, private), private), _inputs(t), S)
     variant_tables = ["snv_variant", "indel_variant", "copy_number_variant", "gene_fusion_variant"]
     parts = [(name, harmonize.LOADER_TABLES[name][1](nodes[name], S)) for name in variant_tables]
     return reduce(
@@ -710,21 +732,24 @@ def sink_node_csv(spark: SparkSession, folder: str) -> DataFrame:
 
     The header is read back from the written files, so a table with no rows shows its header too.
     """
+    from functools import partial
+
     from cohortlake import schemas
     from cohortlake.plans import jobs
-    from cohortlake.session import work_dir
+    from cohortlake.session import private_folder, work_dir
     from cohortlake.sinks import delimited
 
-    t = Landing(spark, folder)
-    kept_docs = _stored_docs(t, _shared_pairs(t))
-    out = work_dir(spark, "node-csv")
-    rows = []
-    for table, frame in jobs.node_frames(kept_docs, _inputs(t), S).items():
-        path = f"{out}/{table}.csv"
-        delimited.write_table(frame, path, ",", schemas.node_columns(table))
-        header = spark.read.options(header="true", sep=",").csv(path).columns
-        count = delimited.read_table(spark, path, schemas.node_schema(table)).count()
-        rows.append((table, ",".join(header), count))
+    t, out = Landing(spark, folder), work_dir(spark, "node-csv")
+    with private_folder(spark) as private:
+        kept_docs = _stored_docs(t, _stored_pairs(t, private), private)
+        counts = delimited.write_tables({
+            table: partial(delimited.write_table, frame, f"{out}/{table}.csv", ",", schemas.node_columns(table))
+            for table, frame in jobs.node_frames(kept_docs, _inputs(t), S).items()
+        }, S.concurrent_writes)
+    rows = [
+        (table, ",".join(spark.read.options(header="true", sep=",").csv(f"{out}/{table}.csv").columns), count)
+        for table, count in counts.items()
+    ]
     return spark.createDataFrame(rows, "table string, header string, rows bigint")
 
 

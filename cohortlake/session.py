@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -73,6 +75,16 @@ def remove_own(spark: SparkSession, path: str) -> None:
     _own_folders.discard(path)
 
 
+@contextmanager
+def private_folder(spark: SparkSession) -> Iterator[str]:
+    """A work folder for tables with raw patient numbers, which goes when the job ends, also when it fails."""
+    path = work_dir(spark, "private")
+    try:
+        yield path
+    finally:
+        remove_own(spark, path)
+
+
 def local_fs_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 

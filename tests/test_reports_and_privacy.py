@@ -10,7 +10,7 @@ import pytest
 
 from cohortlake import runs
 from cohortlake.plans import chunks, documents, extract, jobs, reports
-from cohortlake.session import local_fs_path, remove_own, work_dir
+from cohortlake.session import ensure_checkpoint_dir, local_fs_path, remove_own, work_dir
 from cohortlake.sources.documents import read_id_mapping_workbooks
 from cohortlake.sources.tables import Landing
 
@@ -42,7 +42,7 @@ def test_chunks_are_hashed_as_one_file(spark):
 def test_alteration_rates_count_patients_once(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     t = Landing(spark, folder)
-    pairs = runs._shared_pairs(t)
+    pairs = runs._pairs(t)
     confirmed = extract.confirmed_sequences(extract.kept_documents(pairs, t.patient_docs, ["biopsies"])).select("listing_public_arm", "patientSequenceNumber", "ion")
     sequenced, altered = {}, {}
     for r in confirmed.collect():
@@ -76,6 +76,21 @@ def test_extraction_leaves_raw_patient_numbers_in_the_quarantine_only(spark, dat
     assert sorted(os.listdir(local_fs_path(out))) == ["assignment_reports", "nodes", "quarantine"]
 
 
+@pytest.mark.parametrize("query", [runs.audit_records, runs.summarize_run, runs.mint_hash_keys, runs.sink_node_csv])
+def test_no_raw_patient_number_stays_behind(spark, data_dir, query):
+    """No value that a query leaves below the checkpoint folder is the number of an enrolled patient."""
+    folder, root = os.path.join(data_dir, "sf0.001"), local_fs_path(ensure_checkpoint_dir(spark))
+    patients = {r[0] for r in Landing(spark, folder).enrolment_records.select("patientSequenceNumber").distinct().collect()}
+    before = set(os.listdir(root))
+    assert query(spark, folder).count()
+    for name in set(os.listdir(root)) - before:
+        for path, _, files in os.walk(os.path.join(root, name)):
+            parts = {f.rsplit(".", 1)[1] for f in files if f.startswith("part-")}
+            for kind in parts:
+                rows = (spark.read.parquet(path) if kind == "parquet" else spark.read.csv(path)).collect()
+                assert not patients & {str(value) for row in rows for value in row}, path
+
+
 def test_only_own_folders_can_be_removed(spark, tmp_path):
     with pytest.raises(ValueError, match="no work folder"):
         remove_own(spark, str(tmp_path))
@@ -85,7 +100,7 @@ def test_current_documents_are_picked_before_any_join(spark, data_dir):
     t = Landing(spark, os.path.join(data_dir, "sf0.001"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        kept = extract.kept_documents(runs._shared_pairs(t), t.patient_docs, ["biopsies"])
+        kept = extract.kept_documents(runs._pairs(t), t.patient_docs, ["biopsies"])
         plan = kept._jdf.queryExecution().optimizedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
