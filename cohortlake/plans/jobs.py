@@ -294,16 +294,17 @@ def _over_biopsies(per_biopsy) -> Column:
     return F.coalesce(F.aggregate(F.col("biopsies"), F.lit(0).cast("bigint"), lambda acc, b: acc + per_biopsy(b)), F.lit(0))
 
 
-def _document_findings() -> dict[str, Column]:
-    """Per-document finding counts, computed inside each row with array functions (no explode, one pass)."""
+def delins_in(s: Column) -> Column:
+    """Number of deletion-insertions that a sequence's report lists as other variants; 0 unless it is confirmed."""
+    report = s["ionReporterResults"]["variantReport"]
+    found = _matching(report["singleNucleotideVariants"], lambda v: extract.is_delins(v["hgvs"])) + _matching(
+        report["indels"], lambda v: extract.is_delins(v["hgvs"])
+    )
+    return F.when(s["status"] == "CONFIRMED", found).otherwise(0)
 
-    def delins_of(s: Column) -> Column:
-        report = s["ionReporterResults"]["variantReport"]
-        found = _matching(report["singleNucleotideVariants"], lambda v: extract.is_delins(v["hgvs"])) + _matching(
-            report["indels"], lambda v: extract.is_delins(v["hgvs"])
-        )
-        return F.when(s["status"] == "CONFIRMED", found).otherwise(0)
 
+def _document_findings() -> dict[str, Column]:
+    """Per-document finding counts, computed inside each row with array functions (no explode, one pass)."""
     return {
         "ihc_without_date": _over_biopsies(lambda b: _matching(
             b["assayMessages"],
@@ -314,7 +315,7 @@ def _document_findings() -> dict[str, Column]:
             lambda b: _matching(b["nextGenerationSequences"], lambda q: ~q["status"].eqNullSafe("CONFIRMED"))
         ),
         "delins_reclassified": _over_biopsies(lambda b: F.coalesce(F.aggregate(
-            b["nextGenerationSequences"], F.lit(0).cast("bigint"), lambda acc, q: acc + delins_of(q)
+            b["nextGenerationSequences"], F.lit(0).cast("bigint"), lambda acc, q: acc + delins_in(q)
         ), F.lit(0))),
     }
 

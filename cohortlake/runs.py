@@ -464,6 +464,18 @@ def audit_records(spark: SparkSession, folder: str) -> DataFrame:
         return _few_rows(jobs.audit_records(pairs, kept_docs, kept_assignments, _inputs(t)))
 
 
+def list_audit_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every issue that audit_records counts, with the place where it occurs."""
+    from cohortlake.plans import findings
+    from cohortlake.session import private_folder
+
+    t = Landing(spark, folder)
+    with private_folder(spark) as private:
+        pairs = _stored_pairs(t, private)
+        kept_assignments = extract.kept_documents(pairs, t.assignment_docs, ["patientAssignments"])
+        return _written(findings.list_audit_findings(pairs, _kept_docs(t, AUDITED_PATHS, pairs), kept_assignments, _inputs(t)), "findings")
+
+
 def scan_projected_paths(spark: SparkSession, folder: str) -> DataFrame:
     docs = projection.read_projected(spark, folder, "patient_docs", projection.FILE_LISTING_PATHS)
     return projection.sequence_file_listing(docs)

@@ -75,7 +75,13 @@ TABLES = {
     "arm_docs": [("SRC-A", [("1", "OLD", [("x",)]), ("2", "KRAS", [("drug",)])])],
     "enrolment_records": [("SRC-A", 1, 1, "101", "1", "ON"), ("SRC-A", 1, 2, "102", "2", None)],
     "patient_docs": PATIENTS,
-    "assignment_docs": [],
+    "assignment_docs": [("101", TIME, [
+        ("ASSIGNED", "B1", "0", [("SRC-A",)], [(None,), ("1",), ("2",), (None,)], [("SRC-A", "first"), ("SRC-B", "other"), ("SRC-A", "last")]),
+        ("NO_ARM_ASSIGNED", "B1", "0", [], None, None),
+        ("ASSIGNED", "B1", "0", [("SRC-B",), ("SRC-A",)], None, None),
+        ("ASSIGNED", "B1", "0", None, None, None),
+        (None, "B1", "0", [("",)], None, None),
+    ]), ("101", TIME - dt.timedelta(days=1), None)],
     "id_mapping": [(101, "9001"), (102, "9002"), (103, "9003")],
     "seq_files": [("s3://in/a/y.vcf", TIME, len(CONTENT), CONTENT, hashlib.md5(CONTENT).hexdigest())],
     "published_files": [
@@ -160,7 +166,7 @@ EXPECTED = {
     "summarize_run": [
         ("arm", 1), ("case", 2), ("specimen", 2), ("nucleic_acid", 1), ("ihc_assay_report", 1), ("sequencing_assay", 1), ("variant_report", 1),
         ("snv_variant", 2), ("indel_variant", 1), ("delins_variant", 2), ("copy_number_variant", 1), ("gene_fusion_variant", 1),
-        ("assignment_report_file", 0), ("cases_seen", 2), ("files_processed", 1), ("files_skipped", 1), ("patients_quarantined", 0),
+        ("assignment_report_file", 1), ("cases_seen", 2), ("files_processed", 1), ("files_skipped", 1), ("patients_quarantined", 0),
     ],
     "refresh_changed_patients": [("101", (TIME - dt.timedelta(days=90)).replace(tzinfo=None), TIME.replace(tzinfo=None), "replace")],
     "withdraw_published_files": [
@@ -171,7 +177,32 @@ EXPECTED = {
     "release_loader_tables": [
         ("arm", 1, 1, 0, 0), ("case", 2, 2, 0, 0), ("specimen", 2, 2, 0, 0), ("nucleic_acid", 1, 1, 0, 0), ("ihc_assay_report", 1, 1, 0, 0),
         ("sequencing_assay", 1, 1, 0, 0), ("variant_report", 1, 0, 0, 1), ("snv_variant", 2, 0, 0, 2), ("indel_variant", 1, 0, 0, 1),
-        ("copy_number_variant", 1, 0, 0, 1), ("gene_fusion_variant", 1, 0, 0, 1), ("assignment_report_file", 0, 0, 0, 0),
+        ("copy_number_variant", 1, 0, 0, 1), ("gene_fusion_variant", 1, 0, 0, 1), ("assignment_report_file", 1, 1, 0, 0),
+    ],
+    "join_cohort": [
+        (0, 0, "SRC-A", "PUB-A1", "101", "ON", "phs1", "bucket", True, True), (0, 0, "SRC-A", "PUB-A1", "102", None, "phs1", "bucket", True, True),
+    ],
+    "route_lab_messages": [
+        (0, 0, "101", 0, 0, "specimen", None, "B1", None, None, None), (0, 0, "101", 0, 2, "specimen", "102", "B2", None, None, None),
+        (0, 0, "101", 0, 3, "nucleic_acid", None, "B1", "M1", "2.50", "1.2E1"),
+    ],
+    "collapse_maps": [("101", 0, 0, "g1: 1; g2: None"), ("101", 0, 1, ""), ("103", 0, 0, "")],
+    "filter_own_arm_assignments": [(0, 0, "101", 0, "B1", "0", 1)],
+    "last_step_override": [(0, 0, "101", 0, "2")],
+    "lookup_assignment_reason": [(0, 0, "101", 0, "last")],
+    "lookup_assignment_job": [(0, 0, "101", 0, "job1")],
+    "audit_records": [
+        ("arm_drug_count", "fatal", 0), ("blind_id_missing", "error", 0), ("blind_id_ambiguous", "error", 0), ("document_missing", "fatal", 0),
+        ("disease_count", "error", 1), ("ihc_without_date", "warning", 1), ("rejected_message", "info", 1), ("unconfirmed_sequence", "info", 1),
+        ("delins_reclassified", "info", 2), ("assignment_no_arm", "warning", 1), ("assignment_several_arms", "warning", 1),
+        ("assigned_arm_without_id", "error", 1), ("assignment_other_arm", "warning", 1),
+    ],
+    "list_audit_findings": [
+        ("disease_count", "error", 0, 0, "0113", None, None), ("ihc_without_date", "warning", 0, 0, "0112", 0, 0),
+        ("rejected_message", "info", 0, 0, "0112", 0, 1), ("unconfirmed_sequence", "info", 0, 0, "0112", 0, 1),
+        ("delins_reclassified", "info", 0, 0, "0112", 0, 0), ("delins_reclassified", "info", 0, 0, "0112", 0, 0),
+        ("assignment_no_arm", "warning", 0, 0, "0112", None, 3), ("assignment_several_arms", "warning", 0, 0, "0112", None, 2),
+        ("assigned_arm_without_id", "error", 0, 0, "0112", None, 4), ("assignment_other_arm", "warning", 0, 0, "0112", None, 2),
     ],
 }
 
