@@ -24,9 +24,9 @@ def current_documents(docs: DataFrame, columns: list[str] | None = None) -> Data
 
 
 def split_usable(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents that name a patient and a time of fetching, and those that do not."""
-    usable = F.col(PSN).isNotNull() & F.col("fetched_at").isNotNull()
-    return docs.filter(usable), docs.filter(~usable)
+    """Documents that name a patient and a time of fetching, and those that do not, with the reason."""
+    reason = F.when(F.col(PSN).isNull(), "no_patient_number").when(F.col("fetched_at").isNull(), "no_fetch_time")
+    return docs.filter(reason.isNull()), docs.withColumn("reason", reason).filter("reason is not null")
 
 
 def latest_patient_documents(patient_docs: DataFrame) -> DataFrame:

@@ -24,16 +24,23 @@ BUCKET = "_bucket"
 class BucketStore:
     """A table below ``path`` with the given schema, keyed by ``key``.
 
-    ``buckets`` counts when the store is new, later the number it was made with. Choose it so that one bucket is a few
-    gigabytes: that is what the smallest update rewrites.
+    Schema, key and number of buckets count when the store is new; later those that it was made with do. Choose the number so that
+    one bucket is a few gigabytes: that is what the smallest update rewrites.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: list[str], buckets: int = 64) -> None:
-        self.spark, self.path, self.schema, self.key = spark, path.rstrip("/"), schema, key
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None, key: list[str] | None = None,
+                 buckets: int = 64) -> None:
+        self.spark, self.path = spark, path.rstrip("/")
         found = session.glob_files(spark, f"{self.path}/listing-*.json")
-        listing = json.loads(session.read_text(spark, found[-1])) if found else {"buckets": buckets, "folders": {}}
-        self.version = int(found[-1].rsplit("listing-", 1)[1].removesuffix(".json")) if found else -1
-        self.buckets, self.folders = listing["buckets"], listing["folders"]
+        if found:
+            listing = json.loads(session.read_text(spark, found[-1]))
+            self.version = int(found[-1].rsplit("listing-", 1)[1].removesuffix(".json"))
+            self.schema, self.key = T.StructType.fromJson(listing["schema"]), listing["key"]
+            self.buckets, self.folders = listing["buckets"], listing["folders"]
+        elif schema is None or key is None:
+            raise FileNotFoundError(f"there is no store at {path}")
+        else:
+            self.version, self.schema, self.key, self.buckets, self.folders = -1, schema, key, buckets, {}
 
     def bucket(self) -> Column:
         """The bucket of a row that has the key columns."""
@@ -65,7 +72,6 @@ class BucketStore:
         written = {p.rsplit(f"{BUCKET}=", 1)[1].split("/")[0] for p in session.glob_files(self.spark, f"{self.path}/{folder}/*/part-*")}
         kept = {b: place for b, place in self.folders.items() if int(b) not in buckets}
         folders = kept | {b: f"{folder}/{BUCKET}={b}" for b in written}
-        session.write_text(
-            self.spark, f"{self.path}/listing-{version:012d}.json", json.dumps({"buckets": self.buckets, "folders": folders})
-        )
+        listing = {"schema": self.schema.jsonValue(), "key": self.key, "buckets": self.buckets, "folders": folders}
+        session.write_text(self.spark, f"{self.path}/listing-{version:012d}.json", json.dumps(listing))
         self.version, self.folders = version, folders

@@ -1,67 +1,44 @@
 """Keeping the current-document table up to date while documents land continuously.
 
-Each micro-batch keeps, per patient, its newest fetch in the batch and merges it into the stored
-table (newest fetch wins, ties keep the stored row), writing the merged table as a new version
-folder named after the batch id. Spark's checkpoint records which batches committed; after a stop
-the query replays the uncommitted batch with the same data and rewrites the same version folder,
-so nothing is lost or applied twice. Late rows are never dropped: a row older than the stored fetch
+Each micro-batch keeps, per patient, its newest fetch in the batch and merges it into the stored table (newest
+fetch wins). Only the buckets of the batch's patients are rewritten. The batch's number is that of the update. After
+a stop the query replays the batch that Spark's checkpoint does not list; if the table already has its update,
+nothing happens, so nothing is lost or applied twice. Late rows are never dropped: a row older than the stored fetch
 simply loses the merge. No watermark is needed because the state is the table itself.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlake import session
-from cohortlake.plans.documents import current_documents, merge_documents
+from cohortlake.plans.documents import merge_documents, split_usable
+from cohortlake.stores import BucketStore
 
 PSN = "patientSequenceNumber"
 
 
-def _version_path(store: str, batch_id: int) -> str:
-    return f"{store.rstrip('/')}/version={batch_id:012d}"
-
-
-def committed_versions(spark: SparkSession, store: str) -> list[str]:
-    """Version folders of a store that Spark finished writing (those with a _SUCCESS marker), oldest first."""
-    hpath, fs = session._fs(spark, store)
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            path = status.getPath().toString()
-            marker, _ = session._fs(spark, f"{path}/_SUCCESS")
-            if fs.exists(marker):
-                out.append(path)
-    return sorted(out, key=lambda p: p.rsplit("version=", 1)[1])
-
-
-def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    """The newest committed version of the store, or None before the first batch."""
-    versions = committed_versions(spark, store)
-    return spark.read.parquet(versions[-1]) if versions else None
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The stored documents, one per patient. They name patients by number, so the table is for internal use."""
+    return BucketStore(spark, store).read()
 
 
-def apply_batch(batch: DataFrame, batch_id: int, store: str, columns: list[str]) -> None:
-    """Merge one micro-batch into the store as version ``batch_id``.
+def apply_batch(batch: DataFrame, batch_id: int, store: str, columns: list[str], buckets: int = 64) -> None:
+    """Merge one micro-batch into the store as update ``batch_id``.
 
-    The batch merges into the newest committed version older than itself, so a replayed batch
-    rewrites the same version with the same rows.
+    Records without a patient number or a time of fetching are set aside below ``<store>/quarantine``, with the reason.
     """
-    spark = batch.sparkSession
-    target = _version_path(store, batch_id)
-    key = target.rsplit("version=", 1)[1]
-    older = [v for v in committed_versions(spark, store) if v.rsplit("version=", 1)[1] < key]
-    incoming = batch.select(PSN, "fetched_at", *columns)
-    if older:
-        previous = spark.read.parquet(older[-1]).select(PSN, "fetched_at", *columns)
-        merged = merge_documents(previous, incoming).drop("action")
-    else:
-        merged = current_documents(incoming, columns).drop("deliveries")
-    merged.write.mode("overwrite").parquet(target)
+    spark, incoming = batch.sparkSession, batch.select(PSN, "fetched_at", *columns)
+    table = BucketStore(spark, store, incoming.schema, [PSN], buckets)
+    if batch_id <= table.version:
+        return
+    usable, unusable = split_usable(incoming)
+    if not unusable.isEmpty():
+        unusable.write.parquet(f"{table.path}/quarantine/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+    touched = table.touched(usable)
+    table.replace(merge_documents(table.read(touched), usable).drop("action"), touched, batch_id)
 
 
 def keep_current(stream: DataFrame, store: str, checkpoint: str, columns: list[str] | None = None,
@@ -80,11 +57,8 @@ def keep_current(stream: DataFrame, store: str, checkpoint: str, columns: list[s
 
 
 def current_pairs(spark: SparkSession, store: str) -> DataFrame:
-    """(patientSequenceNumber, fetched_at) of the store's newest version."""
-    table = read_store(spark, store)
-    if table is None:
-        return spark.createDataFrame([], f"{PSN} string, fetched_at timestamp")
-    return table.select(PSN, "fetched_at")
+    """(patientSequenceNumber, fetched_at) of the stored documents."""
+    return read_store(spark, store).select(PSN, "fetched_at")
 
 
 def stream_documents(spark: SparkSession, landing: str, ddl: str, files_per_batch: int = 1) -> DataFrame:
@@ -100,8 +74,7 @@ def apply_document_batch(spark: SparkSession, store: str, batch: DataFrame, batc
                          columns: list[str] | None = None) -> DataFrame:
     """Merge one landed batch of fetches into the store outside a stream (same versioning rules).
 
-    The batch id names the version it writes, so re-applying a batch after a stop rewrites that
-    version from the same base and never duplicates or rolls back documents.
+    The batch id numbers the update, so re-applying a batch after a stop never duplicates or rolls back documents.
     """
     if columns is None:
         columns = [c for c in batch.columns if c not in (PSN, "fetched_at")]

@@ -11,6 +11,7 @@ from cohortlake import schemas
 from cohortlake.plans.documents import current_documents
 from cohortlake.session import work_dir
 from cohortlake.sources import documents as doc_sources
+from cohortlake.stores import BucketStore
 from cohortlake.streaming import current_documents as store
 
 UTC = dt.timezone.utc
@@ -42,6 +43,20 @@ def test_reapplying_a_batch_changes_nothing(spark):
     assert pairs(store.apply_document_batch(spark, path, stale, 2)) == expected
 
 
+def test_whole_documents_by_bucket_and_a_quarantine(spark):
+    t0 = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    path = work_dir(spark, "test-store")
+    everyone = fetches(spark, [(f"p{i}", t0, f"doc{i}") for i in range(200)] + [(None, t0, "nobody"), ("p1", None, "never")])
+    store.apply_document_batch(spark, path, everyone, 0)
+    before = dict(BucketStore(spark, path).folders)
+    store.apply_document_batch(spark, path, fetches(spark, [("p7", t0 + dt.timedelta(days=1), "new")]), 1)
+    after = BucketStore(spark, path).folders
+    assert len(before) > 1 and sum(after[b] != before[b] for b in before) == 1
+    assert {r["doc"] for r in store.read_store(spark, path).collect()} == {f"doc{i}" for i in range(200) if i != 7} | {"new"}
+    set_aside = spark.read.option("recursiveFileLookup", "true").parquet(f"{path}/quarantine").collect()
+    assert {(r["doc"], r["reason"]) for r in set_aside} == {("nobody", "no_patient_number"), ("never", "no_fetch_time")}
+
+
 def test_stream_restarts_from_checkpoint(spark):
     t0 = dt.datetime(2025, 1, 1, tzinfo=UTC)
     base = work_dir(spark, "test-stream")
