@@ -34,10 +34,10 @@ NODE_PATIENT = "node_patient"
 
 def carried(df: DataFrame) -> list[str]:
     """Pair columns carried through unnesting (plus the store columns when present)."""
-    return PAIR_CARRY + _store_columns(df)
+    return PAIR_CARRY + store_columns(df)
 
 
-def _store_columns(df: DataFrame) -> list[str]:
+def store_columns(df: DataFrame) -> list[str]:
     return [name for name in (NODE_BUCKET, NODE_PATIENT) if name in df.columns]
 
 
@@ -48,7 +48,7 @@ def kept_documents(pairs: DataFrame, docs: DataFrame, columns: list[str]) -> Dat
     patient, so a patient fetched very often never crosses the network as a whole.
     """
     current = current_documents(docs, columns).drop("deliveries", "fetched_at")
-    return kept_pairs(pairs).select(*PAIR_CARRY).join(current, PSN, "inner")
+    return kept_pairs(pairs).select(*carried(pairs)).join(current, PSN, "inner")
 
 
 def _sequences(kept_docs: DataFrame) -> DataFrame:
@@ -168,7 +168,7 @@ def extract_case(kept_docs: DataFrame) -> DataFrame:
         F.when(one, disease["ctepSubCategory"]).alias("ctepSubCategory"),
         F.when(one, disease["_id"]).alias("disease_id"),
         join_first_names(F.col("priorDrugs")).alias("priorDrugs"),
-        *_store_columns(kept_docs),
+        *store_columns(kept_docs),
     )
 
 
@@ -187,7 +187,7 @@ def extract_specimen(kept_docs: DataFrame, id_mapping: DataFrame, cipher_key: in
         F.lit("specimen").alias("type"),
         F.col("_owner_key").alias("case.patientSequenceNumber"),
         "biopsySequenceNumber",
-        *_store_columns(kept_docs),
+        *store_columns(kept_docs),
     )
 
 
@@ -198,7 +198,7 @@ def extract_nucleic_acid(kept_docs: DataFrame) -> DataFrame:
         "molecularSequenceNumber",
         "dnaConcentration",
         "dnaVolume",
-        *_store_columns(kept_docs),
+        *store_columns(kept_docs),
     )
 
 
@@ -208,7 +208,7 @@ def extract_ihc_report(kept_docs: DataFrame) -> DataFrame:
         F.col("biopsySequenceNumber").alias("specimen.biopsySequenceNumber"),
         "biomarker",
         "result",
-        *_store_columns(kept_docs),
+        *store_columns(kept_docs),
     )
 
 
@@ -224,7 +224,7 @@ def extract_variant_report(kept_docs: DataFrame) -> DataFrame:
         report["mapd"].alias("mapd"),
         report["cellularity"].alias("cellularity"),
         report["tvc_version"].alias("tvc_version"),
-        *_store_columns(kept_docs),
+        *store_columns(kept_docs),
     )
 
 
@@ -237,7 +237,7 @@ def extract_sequencing_assay(kept_docs: DataFrame) -> DataFrame:
             "nucleic_acid.molecularSequenceNumber"
         ),
         render_pairs(panel["genes"]).alias("qc_result"),
-        *_store_columns(kept_docs),
+        *store_columns(kept_docs),
     )
 
 
@@ -291,7 +291,7 @@ def _small_variant_node(variants: DataFrame, table: str) -> DataFrame:
         v["oncominevariantclass"].alias("oncominevariantclass"),
         v["function"].alias("function"),
         v["protein"].alias("protein"),
-        *_store_columns(variants),
+        *store_columns(variants),
     )
 
 
@@ -314,7 +314,7 @@ def union_delins(kept_docs: DataFrame) -> DataFrame:
 
 def extract_copy_number(kept_docs: DataFrame) -> DataFrame:
     seqs = confirmed_sequences(kept_docs).select(
-        F.col("ion.jobName").alias("jobName"), *_store_columns(kept_docs),
+        F.col("ion.jobName").alias("jobName"), *store_columns(kept_docs),
         F.explode("ion.variantReport.copyNumberVariants").alias("v"),
     )
     t = "copy_number_variant"
@@ -326,13 +326,13 @@ def extract_copy_number(kept_docs: DataFrame) -> DataFrame:
         F.col("v.confidenceInterval5percent").alias(f"{t}_of$confidenceInterval5percent"),
         F.col("v.confidenceInterval95percent").alias(f"{t}_of$confidenceInterval95percent"),
         "v.oncominevariantclass", "v.cancerGeneType",
-        *_store_columns(kept_docs),
+        *store_columns(kept_docs),
     )
 
 
 def extract_gene_fusion(kept_docs: DataFrame) -> DataFrame:
     seqs = confirmed_sequences(kept_docs).select(
-        F.col("ion.jobName").alias("jobName"), *_store_columns(kept_docs),
+        F.col("ion.jobName").alias("jobName"), *store_columns(kept_docs),
         F.explode("ion.variantReport.unifiedGeneFusions").alias("v"),
     )
     t = "gene_fusion_variant"
@@ -344,7 +344,7 @@ def extract_gene_fusion(kept_docs: DataFrame) -> DataFrame:
         "v.driverGene",
         F.col("v.driverReadCount").alias(f"{t}_of$driverReadCount"),
         "v.oncominevariantclass",
-        *_store_columns(kept_docs),
+        *store_columns(kept_docs),
     )
 
 
@@ -386,7 +386,7 @@ def own_arm_assignments(kept_assignment_docs: DataFrame) -> DataFrame:
     pair columns needed by the report.
     """
     exploded = kept_assignment_docs.select(
-        *PAIR_CARRY, F.posexplode("patientAssignments").alias("assignment_pos", "a")
+        *carried(kept_assignment_docs), F.posexplode("patientAssignments").alias("assignment_pos", "a")
     )
     first_arm = F.get(F.col("a.treatmentArms"), 0)["treatmentArmId"]
     kept = exploded.filter(
@@ -398,7 +398,7 @@ def own_arm_assignments(kept_assignment_docs: DataFrame) -> DataFrame:
     message_steps = F.filter(F.col("a.patientAssignmentMessages.stepNumber"), lambda s: s.isNotNull())
     logic = F.filter(F.col("a.patientAssignmentLogic"), lambda e: e["treatmentArmId"] == F.col("source_arm"))
     return kept.select(
-        *PAIR_CARRY,
+        *carried(kept_assignment_docs),
         F.col("assignment_pos").cast("int").alias("assignment_pos"),
         F.col("a.biopsySequenceNumber").alias("biopsySequenceNumber"),
         F.col("a.stepNumber").alias("stepNumber"),
@@ -451,6 +451,7 @@ def extract_assignment_report(own_with_job: DataFrame) -> DataFrame:
         F.col("step").alias("stepNumber"),
         F.col("reason").alias("patientAssignmentLogic"),
         F.col("outcome").alias("assignmentStatusOutcome"),
+        *store_columns(own_with_job),
     )
 
 

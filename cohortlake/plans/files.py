@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.keys import file_format_of, file_name_of, file_namespace, release_location, uuid5
+from cohortlake.plans.extract import store_columns
 
 PSN = "patientSequenceNumber"
 
@@ -146,6 +147,7 @@ def sequencing_file_manifest(reconciled: DataFrame, domain: str, guid_prefix: st
         F.col("molecularSequenceNumber").alias("sequencing_assay.molecularSequenceNumber"),
         "source_path",
         "status",
+        *store_columns(rows),
     )
 
 

@@ -183,49 +183,6 @@ def transform_all_nodes(spark: SparkSession, nodes: str, out: str, s: Settings =
     return spark.createDataFrame(list(rows.items()), "table string, rows bigint")
 
 
-def compare_tables(old: DataFrame | None, new: DataFrame | None, table: str) -> DataFrame:
-    """Multiset comparison of two versions of a table (order ignored, nulls equal, repeats counted)."""
-    if old is None or new is None:
-        present = old if old is not None else new
-        n = present.agg(F.count(F.lit(1)).alias("n"))
-        return n.select(
-            F.lit(table).alias("table"),
-            F.lit(False).alias("equal"),
-            (F.col("n") if old is not None else F.lit(0).cast("bigint")).alias("only_old"),
-            (F.col("n") if new is not None else F.lit(0).cast("bigint")).alias("only_new"),
-        )
-    same_schema = [(f.name, f.dataType.simpleString()) for f in old.schema.fields] == [
-        (f.name, f.dataType.simpleString()) for f in new.schema.fields
-    ]
-    if not same_schema:
-        n_old = old.agg(F.count(F.lit(1)).alias("only_old"))
-        n_new = new.agg(F.count(F.lit(1)).alias("only_new"))
-        return n_old.crossJoin(n_new).select(
-            F.lit(table).alias("table"), F.lit(False).alias("equal"), "only_old", "only_new"
-        )
-    cols = [F.col(schemas.quote(c)) for c in old.columns]
-    tagged = old.select(*cols, F.lit(1).alias("_o"), F.lit(0).alias("_n")).unionByName(
-        new.select(*cols, F.lit(0).alias("_o"), F.lit(1).alias("_n"))
-    )
-    per_row = tagged.groupBy(*cols).agg(F.sum("_o").alias("o"), F.sum("_n").alias("n"))
-    totals = per_row.agg(
-        F.coalesce(F.sum(F.greatest(F.col("o") - F.col("n"), F.lit(0))), F.lit(0)).cast("bigint").alias("only_old"),
-        F.coalesce(F.sum(F.greatest(F.col("n") - F.col("o"), F.lit(0))), F.lit(0)).cast("bigint").alias("only_new"),
-    )
-    return totals.select(
-        F.lit(table).alias("table"),
-        ((F.col("only_old") == 0) & (F.col("only_new") == 0)).alias("equal"),
-        "only_old",
-        "only_new",
-    )
-
-
-def compare_snapshots(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
-    """Per table name present in either snapshot: equal, rows only in old, rows only in new."""
-    names = sorted(set(old) | set(new))
-    return reduce(DataFrame.unionByName, [compare_tables(old.get(t), new.get(t), t) for t in names])
-
-
 def diff_table_cells(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     """Every cell that differs between two versions of a keyed table, values as text.
 

@@ -10,6 +10,27 @@ from cohortlake.functions.text import is_delins
 PSN = "patientSequenceNumber"
 
 
+def find_arm_candidates(versions: DataFrame, enrolled: DataFrame, current_docs: DataFrame) -> DataFrame:
+    """Patients with an alteration in the gene that an arm's current version targets and who are not enrolled in it.
+
+    Alterations are entries of confirmed sequences in the patient's current document; a fusion counts once for a gene,
+    also if it has it on both sides. They are counted per patient and gene before arms are joined, so that only counts
+    are shuffled. Patients are named by number: the result is for internal use.
+    """
+    def genes(report: Column) -> Column:
+        none = F.array().cast("array<string>")
+        fusions = F.flatten(F.transform(report["unifiedGeneFusions"], lambda v: F.array_distinct(F.array(v["partnerGene"], v["driverGene"]))))
+        lists = [report[name]["gene"] for name in ("singleNucleotideVariants", "indels", "copyNumberVariants")]
+        return F.concat(*[F.coalesce(x, none) for x in [*lists, fusions]])
+
+    sequences = current_docs.select(PSN, F.explode("biopsies").alias("b")).select(PSN, F.explode("b.nextGenerationSequences").alias("s"))
+    altered = sequences.filter("s.status = 'CONFIRMED'").select(PSN, F.explode(genes(F.col("s.ionReporterResults.variantReport"))).alias("gene"))
+    counts = altered.filter("gene is not null").groupBy(PSN, "gene").agg(F.count("*").alias("alterations"))
+    return versions.select("arm_id", "gene").join(counts, "gene").join(enrolled, ["arm_id", PSN], "left_anti").select(
+        "arm_id", PSN, "gene", "alterations"
+    )
+
+
 def _alterations(report: Column) -> Column:
     """array<struct<gene, kind>> of everything that a variant report lists."""
     def entry(gene: Column, kind: Column) -> Column:

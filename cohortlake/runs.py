@@ -420,14 +420,14 @@ def sink_csv_per_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    from cohortlake.plans import jobs
+    from cohortlake.plans import jobs, snapshots
     from cohortlake.session import work_dir
 
     t = Landing(spark, folder)
     out = work_dir(spark, "snapshots")
     jobs.extract_all_nodes(spark, _inputs(t, S.cutoff), f"{out}/old", S)
     jobs.extract_all_nodes(spark, _inputs(t), f"{out}/new", S)
-    return jobs.compare_snapshots(jobs.read_nodes(spark, f"{out}/old/nodes"), jobs.read_nodes(spark, f"{out}/new/nodes"))
+    return snapshots.compare_snapshots(jobs.read_nodes(spark, f"{out}/old/nodes"), jobs.read_nodes(spark, f"{out}/new/nodes"))
 
 
 def _case_loader(t: Landing, before=None) -> DataFrame:
@@ -812,6 +812,42 @@ def gene_alteration_rates(spark: SparkSession, folder: str) -> DataFrame:
     return reports.gene_alteration_rates(extract.confirmed_sequences(_kept_docs(t, paths)))
 
 
+def find_arm_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients who could join an arm, because their tumour is altered in the gene that it targets."""
+    from cohortlake.plans import reports
+
+    t = Landing(spark, folder)
+    report = "biopsies.nextGenerationSequences.ionReporterResults.variantReport"
+    genes = [f"{report}.{name}.gene" for name in ("singleNucleotideVariants", "indels", "copyNumberVariants")]
+    paths = ["biopsies.nextGenerationSequences.status", *genes, *[f"{report}.unifiedGeneFusions.{side}Gene" for side in ("partner", "driver")]]
+    current = documents.current_documents(_docs(t, paths), ["biopsies"])
+    return reports.find_arm_candidates(
+        cohort.latest_arm_version(t.arm_docs), cohort.filter_enrolled(t.arm_docs, t.enrolment_records), current
+    )
+
+
+def flag_identifying_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients in the case loader table whom a few attributes single out, and those attributes."""
+    from cohortlake.plans import privacy
+
+    return privacy.flag_identifying_cases(transform_case(spark, folder))
+
+
+def traced_release(t: Landing, private: str) -> dict[str, DataFrame]:
+    """Every table about patients that a release holds, each row with the raw number of its patient beside it."""
+    from cohortlake.plans import digests, files, jobs
+
+    _pairs(t).withColumn(extract.NODE_PATIENT, F.col(PSN)).write.parquet(f"{private}/cohort")
+    pairs = t.spark.read.parquet(f"{private}/cohort")
+    kept_docs = _stored_docs(t, pairs, private)
+    tables = {name: df for name, df in jobs.node_frames(kept_docs, _inputs(t), S).items() if name in projection.NODE_PATHS}
+    tables["assignment_report"] = jobs.assignment_reports(pairs, t.assignment_docs, kept_docs(projection.SEQUENCE_PATHS))
+    located = files.with_locations(files.named_files(extract.confirmed_sequences(kept_docs(projection.FILE_PATHS))))
+    named = files.file_digests(digests.only_wanted(t.seq_files, digests.wanted_paths(located)))
+    manifest = files.sequencing_file_manifest(files.reconcile(located, named, t.published_files), S.uuid_domain, S.guid_prefix)
+    return tables | {"file": manifest.drop("source_path", "status")}
+
+
 def verify_chunked_files(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each file that landed in chunks is complete and has its recorded checksum."""
     from cohortlake.plans import chunks

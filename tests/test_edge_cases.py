@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortlake import schemas
 from cohortlake.operators.shape import latest_per_key
 from cohortlake.plans import cohort, documents, jobs
+from cohortlake.plans.snapshots import compare_snapshots
 
 UTC = dt.timezone.utc
 
@@ -94,11 +95,11 @@ def test_merge_is_idempotent_and_matches_latest(spark):
 def test_compare_tables_counts_multiset_differences(spark):
     old = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k int, v string")
     new = spark.createDataFrame([(1, "x"), (2, None), (3, "y")], "k int, v string")
-    row = jobs.compare_tables(old, new, "t").collect()[0]
+    row = compare_snapshots({"t": old}, {"t": new}).collect()[0]
     assert (row["equal"], row["only_old"], row["only_new"]) == (False, 1, 1)
-    same = jobs.compare_tables(old, old, "t").collect()[0]
+    same = compare_snapshots({"t": old}, {"t": old}).collect()[0]
     assert (same["equal"], same["only_old"], same["only_new"]) == (True, 0, 0)
-    missing = jobs.compare_snapshots({"t": old}, {}).collect()[0]
+    missing = compare_snapshots({"t": old}, {}).collect()[0]
     assert (missing["equal"], missing["only_old"], missing["only_new"]) == (False, 3, 0)
 
 

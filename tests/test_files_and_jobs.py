@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlake import runs, schemas
 from cohortlake.functions.keys import file_namespace
-from cohortlake.plans import files, jobs
+from cohortlake.plans import files, jobs, snapshots
 from cohortlake.session import local_fs_path, work_dir
 from cohortlake.settings import DEFAULT
 from cohortlake.sources.tables import Landing
@@ -111,7 +111,7 @@ def test_extraction_job_writes_what_the_queries_return(spark, folder):
 def test_snapshot_of_same_data_is_equal(spark, folder):
     t = Landing(spark, folder)
     old = {"a": t.arm_docs.select("arm_id"), "m": t.id_mapping}
-    result = {r["table"]: (r["equal"], r["only_old"], r["only_new"]) for r in jobs.compare_snapshots(old, dict(old)).collect()}
+    result = {r["table"]: (r["equal"], r["only_old"], r["only_new"]) for r in snapshots.compare_snapshots(old, dict(old)).collect()}
     assert result == {"a": (True, 0, 0), "m": (True, 0, 0)}
 
 

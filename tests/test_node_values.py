@@ -67,7 +67,10 @@ PATIENTS = [
     {PSN: "101", "fetched_at": TIME - dt.timedelta(days=90), "gender": "STALE"},
     {PSN: "102", "fetched_at": TIME - dt.timedelta(days=90), "diseases": [{"ctepTerm": "a"}, {"ctepTerm": "b"}]},
     {PSN: "103", "fetched_at": TIME, "biopsies": [{"nextGenerationSequences": [
-        {"status": "CONFIRMED", "ionReporterResults": {"molecularSequenceNumber": "M3", "vcfFilePath": "s3://in/a/z.vcf"}}]}]},
+        {"status": "CONFIRMED", "ionReporterResults": {
+            "molecularSequenceNumber": "M3", "vcfFilePath": "s3://in/a/z.vcf", "variantReport": {
+                "singleNucleotideVariants": [variant("S9", None), variant("S10", None, gene=None)],
+                "unifiedGeneFusions": [{"partnerGene": "KRAS", "driverGene": "KRAS"}, {"partnerGene": "OLD", "driverGene": "KRAS"}]}}}]}]},
 ]
 CONTENT = b"variants"
 TABLES = {
@@ -186,6 +189,10 @@ EXPECTED = {
         (0, 0, "101", 0, 0, "specimen", None, "B1", None, None, None), (0, 0, "101", 0, 2, "specimen", "102", "B2", None, None, None),
         (0, 0, "101", 0, 3, "nucleic_acid", None, "B1", "M1", "2.50", "1.2E1"),
     ],
+    "find_arm_candidates": [("SRC-A", "103", "KRAS", 3)],
+    "flag_identifying_cases": [
+        ("0112", a, 1) for a in ("gender", "race", "ethnicity", "disease", "prior_drugs")
+    ] + [("0113", a, 1) for a in ("gender", "race", "ethnicity", "disease", "prior_drugs")],
     "collapse_maps": [("101", 0, 0, "g1: 1; g2: None"), ("101", 0, 1, ""), ("103", 0, 0, "")],
     "filter_own_arm_assignments": [(0, 0, "101", 0, "B1", "0", 1)],
     "last_step_override": [(0, 0, "101", 0, "2")],
