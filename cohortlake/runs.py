@@ -777,20 +777,21 @@ def scan_delimited(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_tsv(spark: SparkSession, folder: str) -> DataFrame:
-    """The sequencing-file manifest written as one Manifest<run stamp>.tsv and read back (manifest_file names it)."""
+    """The sequencing-file manifest written below Manifest<run stamp>.tsv and read back (manifest_file names it).
+
+    It has a row per released file, so it is a folder of part files, each with a header.
+    """
     import datetime as dt
 
     from cohortlake.session import work_dir
     from cohortlake.sinks import delimited
 
-    manifest = sequencing_file_manifest(spark, folder)
-    out = work_dir(spark, "manifest")
-    stamp = dt.datetime.now(dt.timezone.utc)
-    path = delimited.write_single_tsv(manifest, out, delimited.manifest_file_name(stamp))
-    back = delimited.read_table(spark, path, manifest.schema, "\t")
-    return back.select(F.substring_index(F.input_file_name(), "/", -1).alias("manifest_file"), *[
-        F.col(f"`{name}`") for name in manifest.columns
-    ])
+    manifest, name = sequencing_file_manifest(spark, folder), delimited.manifest_file_name(dt.datetime.now(dt.timezone.utc))
+    path = f"{work_dir(spark, 'manifest')}/{name}"
+    delimited.write_table(manifest, path, "\t")
+    return delimited.read_table(spark, path, manifest.schema, "\t").select(
+        F.lit(name).alias("manifest_file"), *[F.col(f"`{column}`") for column in manifest.columns]
+    )
 
 
 # ---- reports over the landed tables ------------------------------------------------------------

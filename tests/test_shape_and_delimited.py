@@ -85,18 +85,22 @@ def test_unreadable_numbers_become_null(spark):
     assert sorted(r["n"] for r in delimited.scan_delimited(spark, path, schema).collect() if r["n"] is not None) == [12]
 
 
-def test_single_tsv_is_one_named_file_with_all_rows(spark):
+def test_manifest_parts_have_headers_and_all_rows(spark):
     df = spark.range(0, 500, numPartitions=7).select(F.col("id"), (F.col("id") % 3).cast("string").alias("g"))
     name = delimited.manifest_file_name(dt.datetime(2024, 1, 2, 3, 4, 5))
     assert name == "Manifest2024_01_02_03_04_05.tsv"
     folder = work_dir(spark, "tsv-test")
-    path = delimited.write_single_tsv(df, folder, name, ["g", "id"])
-    local = local_fs_path(path)
-    assert os.path.isfile(local)
-    with open(local, encoding="utf-8") as handle:
-        lines = handle.read().splitlines()
-    assert lines[0] == "g\tid"
-    assert Counter(lines[1:]) == Counter(f"{i % 3}\t{i}" for i in range(500))
+    path = f"{folder}/{name}"
+    assert delimited.write_table(df, path, "\t", ["g", "id"]) == 500
+    parts = [os.path.join(local_fs_path(path), n) for n in os.listdir(local_fs_path(path)) if n.startswith("part-")]
+    assert len(parts) == df.rdd.getNumPartitions() > 1
+    lines = []
+    for part in parts:
+        with open(part, encoding="utf-8") as handle:
+            header, *rows = handle.read().splitlines()
+            assert header == "g\tid"
+            lines += rows
+    assert Counter(lines) == Counter(f"{i % 3}\t{i}" for i in range(500))
 
 
 def test_file_per_group_keeps_odd_group_names(spark):
