@@ -13,8 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlake.llm.text import let
+
 START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
 TRAINED_ROLE = "assistant"
+#: Lets the reader take strings of any length; by default it gives up at 20 million characters.
+_WHOLE = {"maxStringLen": str(2**31 - 1)}
 #: What follows the first character of a control string of common chat templates.
 _CONTROL = r"\\*(?:\|[A-Za-z0-9_]+\|>|/?s>|/?INST\]|/?SYS>)"
 
@@ -39,12 +43,13 @@ class Layout:
         return hashlib.md5(self.paths.encode()).hexdigest()
 
     def turns(self, record: Column) -> Column:
+        """The turns of a JSON text that has this layout."""
         if self.fields:
+            found = F.from_json(record, ", ".join(f"`{field}` string" for field, _ in self.fields), _WHOLE)
             return F.array(*[
-                F.struct(F.lit(role).alias("role"), _text(F.variant_get(record, f"$.{field}", "string")).alias("text"))
-                for field, role in self.fields
+                F.struct(F.lit(role).alias("role"), _text(found[field]).alias("text")) for field, role in self.fields
             ])
-        kind = f"array<struct<{self.role}:string,{self.text}:string>>"
+        found = F.from_json(record, f"`{self.items}` array<struct<`{self.role}`:string,`{self.text}`:string>>", _WHOLE)
         renamed = F.create_map(*[F.lit(x) for pair in self.roles for x in pair]) if self.roles else None
 
         def turn(item: Column) -> Column:
@@ -52,7 +57,7 @@ class Layout:
             role = F.coalesce(renamed[role], role) if renamed is not None else role
             return F.struct(role.alias("role"), _text(item[self.text]).alias("text"))
 
-        return F.transform(F.variant_get(record, f"$.{self.items}", kind), turn)
+        return F.transform(found[self.items], turn)
 
 
 LAYOUTS = (
@@ -73,13 +78,21 @@ def _text(c: Column) -> Column:
     return F.coalesce(c, F.lit(""))
 
 
+def _outline(record: Column) -> Column:
+    """The JSON text with all its string values emptied, so that its size does not depend on theirs."""
+    parts = F.split(F.replace(F.replace(record, F.lit("\\\\"), F.lit("")), F.lit('\\"'), F.lit("")), '"')
+    return let(parts, lambda p: F.array_join(F.transform(
+        p, lambda part, i: F.when((i % 2 == 0) | F.ltrim(F.get(p, i + 1)).startswith(":"), part).otherwise("")
+    ), '"'))
+
+
 def field_paths(record: Column) -> Column:
-    """The nested field paths of a parsed record as one text, without the types of its values."""
-    return F.regexp_replace(F.schema_of_variant(record), r": [A-Z_]+(\([0-9,]+\))?(?=[,>])", "")
+    """The nested field paths of a JSON text as one text, without the types of its values; null if it is no JSON."""
+    return F.regexp_replace(F.schema_of_variant(F.try_parse_json(_outline(record))), r": [A-Z_]+(\([0-9,]+\))?(?=[,>])", "")
 
 
 def canonical_turns(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
-    """array<struct<role, text>> of a parsed record; null where no layout has the record's field paths."""
+    """array<struct<role, text>> of a JSON text; null where no layout has the record's field paths."""
     fingerprint = F.md5(field_paths(record).cast("binary"))
     turns = F.lit(None).cast("array<struct<role:string,text:string>>")
     for layout in layouts:
@@ -101,9 +114,9 @@ def format_conversations(records: DataFrame, record_column: str = "record") -> D
 
     ``loss_spans`` holds start and length, in UTF-8 bytes of the formatted text, of every assistant text.
     Null texts and roles count as empty. A record that is null, no JSON or of an unknown layout gives nulls in
-    both columns. A record's turns are handled in one row; rows do not depend on each other.
+    both columns, and ``problem`` says so; it is null for all others, however long their texts. A record's turns are handled in one row; rows do not depend on each other.
     """
-    turns = canonical_turns(F.try_parse_json(record_column))
+    turns = canonical_turns(F.col(record_column))
     pieces = F.transform("turns_", lambda t: F.struct(
         F.concat(F.lit(START), escape(t["role"]), F.lit(MESSAGE)).alias("head"),
         F.concat(escape(t["text"]), F.lit(END)).alias("body"),
@@ -124,6 +137,7 @@ def format_conversations(records: DataFrame, record_column: str = "record") -> D
         .withColumn("pieces_", pieces)
         .withColumn("formatted", F.array_join(F.transform("pieces_", lambda p: F.concat(p["head"], p["body"])), ""))
         .withColumn("loss_spans", F.aggregate("pieces_", empty, advance)["spans"])
+        .withColumn("problem", F.when(F.col("turns_").isNull(), "unreadable record or unknown layout"))
         .drop("turns_", "pieces_", record_column)
     )
 

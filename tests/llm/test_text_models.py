@@ -82,6 +82,19 @@ def test_chat_layouts_are_told_apart_and_read_back(spark):
     assert got[9].turns is None and got[8].turns is None
 
 
+def test_very_long_texts_and_unreadable_records(spark):
+    # Made-up chats; the long answer is beyond what a JSON reader takes by default, and full of escapes and quotes.
+    chats = [[("user", 'say "x": 1\\'), ("assistant", 'a "line"\n\\ of: text, ' * 1_200_000)], [("user", ""), ("assistant", '"')]]
+    rows = [(i, json.dumps({"messages": [{"role": r, "content": t} for r, t in chat]})) for i, chat in enumerate(chats)]
+    rows += [(2, '{"messages": ['), (3, '{"unknown": 1}'), (4, None)]
+    got = {r.i: r for r in format_conversations(spark.createDataFrame(rows, "i int, record string")).select(
+        "i", "problem", F.sha2(F.array_join(read_trained_text(F.col("formatted"), F.col("loss_spans")), ""), 256).alias("digest")
+    ).collect()}
+    for i, chat in enumerate(chats):
+        assert (got[i].problem, got[i].digest) == (None, hashlib.sha256(chat[1][1].encode()).hexdigest())
+    assert all(got[i].problem and got[i].digest is None for i in (2, 3, 4))
+
+
 def test_escaping_is_reversible(spark):
     rng = random.Random(1)
     texts = ["".join(rng.choices(["<", "|", "\\", "end", "|>", "[", "/INST]", "s>", "/", " "], k=12)) for _ in range(500)]
