@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
 import math
 import random
@@ -240,3 +241,22 @@ def test_scores_match_counts_and_the_tree_prefers_real_words(spark):
     held = [r for r in got.values() if r.held_out and r.n_tokens == 61]
     assert held and all(r.score < 0 and r.score / r.n_tokens > got[402].score / got[402].n_tokens for r in held)
     assert score_texts(spark, spark.createDataFrame(texts, "doc_id long, text string").limit(0)).count() == 0
+
+
+def test_probabilities_of_all_texts_add_up_to_one_at_most(spark):
+    """Every text of up to three words over two letters is scored once; none of them is in the training."""
+    rng = random.Random(8)
+    words = ["".join(w) for size in (1, 2, 3) for w in itertools.product("ab", repeat=size)]
+    every = [" ".join(t) for size in range(4) for t in itertools.product(words, repeat=size)]
+    left_out = (i for i in itertools.count() if zlib.crc32(str(i).encode()) % 10 == 0)
+    learned = (i for i in itertools.count() if zlib.crc32(str(i).encode()) % 10)
+    rows = [(next(left_out), t) for t in every] + [(next(learned), rng.choice(every)) for _ in range(400)]
+    scores = score_texts(spark, spark.createDataFrame(rows, "doc_id long, text string")).filter("held_out").collect()
+    assert len(scores) == len(every)
+    assert 0.5 < sum(10**r.score for r in scores) <= 1
+
+
+def test_long_known_words_have_finite_scores(spark):
+    rows = [(i, f"{'long' * 400} {i}") for i in range(1, 60)]
+    scores = [r.score for r in score_texts(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert all(-10_000 < s < 0 for s in scores)
