@@ -15,23 +15,23 @@ MIN_SITES = 5
 #: Estimates within this share of the threshold are replaced by exact counts.
 NEAR = 0.25
 SKETCH_BITS = 10
-#: A text that would lose a larger share of its characters is a copy of others, not a carrier of boilerplate.
-MAX_REMOVED_SHARE = 0.5
+#: A text of which widespread lines make up more says nothing about where boilerplate occurs.
+MAX_SHARED = 0.5
 #: A line's rows are dealt to so many tasks before its sketches merge.
 SALTS = 16
 
 
-def line_key(line: Column) -> Column:
-    """Hash of a line without the white space around it."""
-    return F.xxhash64(F.btrim(line, F.lit(" \t\r\x0b\x0c")))
+def trimmed(line: Column) -> Column:
+    """A line without the white space around it."""
+    return F.btrim(line, F.lit(" \t\r\x0b\x0c"))
 
 
-def _lines(docs: DataFrame, id_column: str, text_column: str, site_column: str) -> DataFrame:
-    """(id, site, line) hashes of all lines that hold a word."""
-    blank = F.lit("").alias("line")
-    return docs.select(
-        F.col(id_column).alias("id"), F.xxhash64(site_column).alias("site"), F.explode(F.split(text_column, "\n")).alias("t")
-    ).select("id", "site", line_key(F.col("t")).alias("line")).filter(F.col("line") != F.xxhash64(blank))
+def _lines(texts: DataFrame) -> DataFrame:
+    """(key, site, line, share): the distinct lines of every text as hashes, with their share of its characters."""
+    lines = F.array_remove(F.array_distinct(F.transform(F.split("text", "\n"), trimmed)), "")
+    return texts.select("key", "site", lines.alias("lines")).select(
+        "key", "site", F.length(F.array_join("lines", "")).alias("chars"), F.explode("lines").alias("t")
+    ).select("key", "site", F.xxhash64("t").alias("line"), (F.length("t") / F.col("chars")).cast("float").alias("share"))
 
 
 def widespread_lines(spark: SparkSession, carried: DataFrame, min_sites: int) -> DataFrame:
@@ -48,40 +48,46 @@ def widespread_lines(spark: SparkSession, carried: DataFrame, min_sites: int) ->
 
 
 def without_boilerplate_lines(
-    spark: SparkSession, docs: DataFrame, min_sites: int = MIN_SITES, id_column: str = "doc_id",
-    text_column: str = "text", site_column: str = "source",
+    spark: SparkSession, docs: DataFrame, min_sites: int = MIN_SITES, text_column: str = "text",
+    site_column: str = "source", count_column: str | None = "removed_lines",
 ) -> DataFrame:
-    """The documents without the lines found on at least ``min_sites`` sites; all columns stay, and
-    ``removed_lines`` counts what a text lost.
+    """The documents without the lines that at least ``min_sites`` sites carry beside text of their own.
 
-    Lines are compared without the white space around them, and empty lines stay. A text that would lose
-    over half of its characters stays whole: it is a copy of other documents, which duplicate removal
-    settles. Rows without a site count as one site together. Null texts stay null, and documents without
-    an id lose the lines that any of them carries. An empty table gives no rows.
+    All columns stay, and ``count_column``, if one is named, says how many lines a text lost; a column of that
+    name is replaced. Lines are compared without the white space around them, and empty lines stay. Copies of
+    one text on many sites make all of its lines widespread, so texts that consist of such lines by more than half do
+    not count as carriers. What the others show to be boilerplate leaves every text, whatever is left of
+    it. Rows without a site count as one site together. Null texts stay null, repeated rows are treated
+    alike, and an empty table gives no rows.
 
     Lines of a single site, the vast majority, leave after a plain aggregation. The rest are dealt out with
     a salt, so a line that a third of all texts share reaches the merge as a few sketches.
     """
-    lines = _lines(docs, id_column, text_column, site_column)
+    key = F.xxhash64(site_column, text_column)
+    lines = _lines(docs.select(key.alias("key"), F.xxhash64(site_column).alias("site"), F.col(text_column).alias("text")))
     several = stored(spark, lines.groupBy("line").agg(
         F.min("site").alias("low"), F.max("site").alias("high")
     ).filter("low < high").select("line"), "lines")
     salted = several.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    carried = stored(spark, lines.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int")).join(
+    carried = stored(spark, lines.withColumn("salt", F.pmod("key", F.lit(SALTS)).cast("int")).join(
         salted, ["line", "salt"], "left_semi"
-    ).select("id", "site", "line"), "lines")
+    ).drop("salt"), "lines")
+
+    spread = widespread_lines(spark, carried, min_sites).select("line")
+    shared = stored(spark, carried.join(spread, "line", "left_semi").distinct(), "lines")
+    carriers = shared.groupBy("key").agg(F.sum("share").alias("share")).filter(F.col("share") <= MAX_SHARED)
+    beside_own = stored(spark, shared.join(carriers.select("key"), "key", "left_semi"), "lines")
+    boilerplate = widespread_lines(spark, beside_own, min_sites).select("line")
+    per_text = shared.join(boilerplate, "line", "left_semi").groupBy("key").agg(F.collect_set("line").alias("drop"))
 
-    boilerplate = stored(spark, widespread_lines(spark, carried, min_sites).select("line"), "boilerplate")
-    per_text = carried.join(boilerplate, "line", "left_semi").groupBy("id").agg(F.collect_set("line").alias("drop"))
-    columns = [F.col(f"d.{c}") for c in docs.columns]
     text = F.col(f"d.{text_column}")
-    marked = docs.alias("d").join(per_text.alias("p"), F.col(f"d.{id_column}").eqNullSafe(F.col("p.id")), "left")
-    kept = F.filter(F.split(text, "\n"), lambda t: ~F.array_contains(F.col("p.drop"), line_key(t)))
-    rest = marked.select(*columns, F.when(F.col("p.drop").isNotNull(), kept).alias("kept_lines_"))
-    joined = F.array_join("kept_lines_", "\n")
-    removes = F.col("kept_lines_").isNotNull() & (
-        F.length(joined) >= (1 - MAX_REMOVED_SHARE) * F.length(text_column)
-    )
+    kept = F.filter(F.split(text, "\n"), lambda t: ~F.array_contains(F.col("p.drop"), F.xxhash64(trimmed(t))))
+    changed = F.col("p.drop").isNotNull()
+    marked = docs.withColumn("text_key_", key).alias("d").join(per_text.alias("p"), F.col("d.text_key_") == F.col("p.key"), "left")
+    rest = marked.select(*[F.col(f"d.`{c}`") for c in docs.columns], F.when(changed, kept).alias("kept_lines_"))
+    if count_column:
+        lost = F.size(F.split(text_column, "\n")) - F.size("kept_lines_")
+        rest = rest.withColumn(count_column, F.when(F.col("kept_lines_").isNotNull(), lost).otherwise(0))
     return rest.withColumn(
-        "removed_lines", F.when(removes, F.size(F.split(text_column, "\n")) - F.size("kept_lines_")).otherwise(0)
-    ).withColumn(text_column, F.when(removes, joined).otherwise(F.col(text_column))).drop("kept_lines_")
+        text_column, F.coalesce(F.array_join("kept_lines_", "\n"), text_column)
+    ).drop("kept_lines_")

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.llm.components import components, stored
@@ -21,6 +21,8 @@ from cohortlake.llm.superminhash import signatures
 
 BAND_SLOTS = 5
 MISSED = 1e-7
+#: Sets are compared only within classes of size, each so many times as large as the one before.
+SIZE_STEP = 1.05
 
 
 def band_count(similarity: float) -> int:
@@ -92,7 +94,8 @@ def _pairs_between_components(spark: SparkSession, sets: DataFrame, percent: int
     Sets that reach it share a shingle among the first of either, in any common order, where "the first" are
     all but a threshold's share and one. Shingles that no other component has come first in the order
     and match nothing, then rare ones. From the first shared shingle on, both sets must also have enough
-    left to match. Texts changed too much to have a link thus propose no pair.
+    left to match, which bounds the size of a partner. Pages of one template that differ too much to have a link thus
+    propose nothing, however many they are, and components meet before their members do.
     """
     shingles = stored(spark, sets.select("id", "component", F.explode("shingles").alias("shingle")), "shingles")
     shared = shingles.groupBy("shingle").agg(
@@ -106,10 +109,25 @@ def _pairs_between_components(spark: SparkSession, sets: DataFrame, percent: int
         "id", "component", "size", F.size("known").alias("n"),
         F.posexplode(F.slice("known", F.lit(1), first.cast("int"))["shingle"]).alias("at", "shingle"),
     ).select("id", "component", "size", "shingle", (F.col("n") - F.col("at")).alias("left")), "shingles")
-    other = proposed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "left")])
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(SIZE_STEP))
+
+    # A pair needs this share of both sizes in common, so the smaller set alone must have twice its own share left.
+    largest = F.floor(F.col("left") * (100 + percent) / percent) - F.col("size")
+    smaller = proposed.filter(largest >= F.col("size")).withColumn(
+        "class", F.explode(F.sequence(size_class(F.col("size")), size_class(largest)))
+    )
+    larger = proposed.withColumn("class", size_class(F.col("size"))).select(
+        "shingle", "class", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "left")]
+    )
+    apart = smaller.select("shingle", "class", "component").distinct().join(
+        larger.select("shingle", "class", "other_component").distinct(), ["shingle", "class"]
+    ).filter("component != other_component")
     enough = F.least("left", "other_left") * (100 + percent) >= percent * (F.col("size") + F.col("other_size"))
-    joined = proposed.join(other, (proposed["shingle"] == other["shingle"]) & (F.col("component") < F.col("other_component")) & enough)
-    return joined.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
+    joined = apart.join(smaller, ["shingle", "class", "component"]).join(
+        larger, ["shingle", "class", "other_component"]
+    ).filter((F.col("size") <= F.col("other_size")) & enough)
+    return joined.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 
 def near_duplicates(

@@ -25,6 +25,8 @@ UNIGRAM = 1
 UNKNOWN = -1
 UNKNOWN_PENALTY = 10.0
 CACHED_WORDS = 200_000
+#: Longer words, in bytes, are encoded one by one.
+LONG_WORD = 500
 #: Bytes of text, or piece ids, that are worked on at a time.
 SLICE = 1 << 19
 
@@ -160,10 +162,43 @@ class PieceCoder:
         order = np.argsort(np.concatenate(places[::-1]), kind="stable")
         return np.concatenate(found[::-1])[order], np.bincount(np.concatenate(places), minlength=n)
 
+    def _best_of_long(self, word: bytes) -> np.ndarray:
+        """Ids of the best pieces of one long word, for which a step over an array of words would not pay."""
+        n, state, opened = len(word), 0, 0
+        best, taken, width = [0.0] + [-np.inf] * n, [UNKNOWN] * (n + 1), [1] * (n + 1)
+        step, first, link, depth, score_of = (
+            x.item for x in (self.step, self.first, self.link, self.depth, self.state_score)
+        )
+        unknown = float(self.unknown_score)
+        for end, value in enumerate(word, 1):
+            if value & 0xC0 != 0x80:
+                opened = end - 1
+            state = step(state, value)
+            lone = end == n or word[end] & 0xC0 != 0x80
+            out = first(state)
+            while out > 0:
+                size = depth(out)
+                score = best[end - size] + score_of(out)
+                if score > best[end]:
+                    best[end], taken[end], width[end] = score, out, size
+                lone = lone and size != end - opened
+                out = link(out)
+            if lone and best[opened] + unknown > best[end]:
+                best[end], taken[end], width[end] = best[opened] + unknown, UNKNOWN, 1
+        ids, at = [], n
+        while at:
+            ids.append(self.byte_ids.item(word[at - 1]) if taken[at] == UNKNOWN else self.piece.item(taken[at]))
+            at -= width[at]
+        return np.array(ids[::-1], dtype=np.int32)
+
     def _learn(self, words: list[bytes]) -> None:
         """Encode words that were not seen before, in groups whose lengths differ by a factor of two at most."""
         words.sort(key=len, reverse=True)
         ids, sizes, begin = [self.ids], [self.sizes], 0
+        while begin < len(words) and len(words[begin]) > LONG_WORD:
+            ids.append(self._best_of_long(words[begin]))
+            sizes.append(np.array([len(ids[-1])]))
+            begin += 1
         while begin < len(words):
             longest, end = len(words[begin]), begin
             while end < len(words) and 2 * len(words[end]) >= longest and (end - begin) * longest < 1_000_000:
@@ -261,6 +296,8 @@ def decode_pieces(docs: DataFrame, model: bytes, ids_column: str = "piece_ids",
 
 
 def read_model(spark: SparkSession, path: str | None = None) -> bytes:
-    """The bytes of a model file in any store that Spark reads; by default the one in TOKENIZER_DIR."""
-    path = path or f"file://{default_model()}"
+    """The bytes of a model file in any store that Spark reads; by default the driver's own in TOKENIZER_DIR."""
+    if path is None:
+        with open(default_model(), "rb") as file:
+            return file.read()
     return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])

@@ -34,7 +34,10 @@ REPEATED_PERCENT = 50
 MIN_WORDS_FOR_DIVERGENCE = 75
 #: Largest sum of both distances; texts of n words are allowed 1/sqrt(n) more, for the noise in their counts.
 MAX_DISTANCE = 0.32
-LANGUAGE_SHARE = 1000
+#: Texts that a language needs for a reference of its own, whatever else the table holds.
+MIN_TEXTS = 10
+#: Largest distance between the shares of letters, digits, signs and white space for a language without a reference.
+MAX_CLASS_DISTANCE = 0.15
 
 
 def repeated_window_words(w: Column, size: int = 3) -> Column:
@@ -109,10 +112,23 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 
 
 def _typical(column: str, bins: int) -> Column:
-    """The median share of every bin, scaled to sum to one, so that odd texts among the many do not count."""
-    medians = F.array(*[F.percentile_approx(F.col(column)[k], 0.5, 1000) for k in range(bins)])
+    """The median share of every bin, scaled to sum to one, so that odd texts among the many do not count.
+
+    Shares are rounded first: that bounds the values to count, and the result is the same however rows are dealt.
+    """
+    medians = F.array(*[F.percentile(F.round(F.col(column)[k], 4), F.lit(0.5)) for k in range(bins)])
     total = F.aggregate(medians, F.lit(0.0), lambda a, x: a + x)
-    return F.transform(medians, lambda x: x / total).alias(f"{column}_reference")
+    return F.transform(medians, lambda x: x / total).alias(column)
+
+
+def _letters_alike(shares: Column) -> Column:
+    """A character histogram with all letters in one bin, which suits any language."""
+    bins = [*CHARACTER_CLASSES, "space", "lower"]
+    letters = ("upper", "beyond_ascii", "lower")
+    return F.array(
+        *[shares[i] for i, name in enumerate(bins) if name not in letters],
+        sum(shares[i] for i, name in enumerate(bins) if name in letters),
+    )
 
 
 def quality_verdicts(
@@ -122,11 +138,12 @@ def quality_verdicts(
     """One row per document with its counts, ``base_failed``, both distances and ``kept``.
 
     The references are the typical histograms of each language over all documents that pass the simple
-    rules. A language needs a thousandth of these documents, so there are at most a thousand references.
-    A text without a language is compared with every reference and measured by the nearest. So is one of a language
-    without a reference, but its distances reject nothing; without any reference they are null. Texts of fewer than
-    50 words fail, as do those where runs of three words found before make up over half of the words. Null texts have
-    no words. Repeated rows are judged alike; an empty table gives no rows.
+    rules; ``MIN_TEXTS`` of these give a language its reference, so other languages' documents never
+    change a verdict. A text without a language is measured by the nearest reference among the languages whose common
+    words are listed. So is one of a language without a reference, but it fails only where even its shares of letters,
+    digits, signs and white space are far from all of them; without any reference distances are null and reject
+    nothing. Texts of fewer than 50 words fail, as do those where runs of three words found before make up over half of
+    the words. Null texts have no words. Repeated rows are judged alike; an empty table gives no rows.
     """
     profiles = text_profiles(docs, id_column, text_column, language_column)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
@@ -138,25 +155,29 @@ def quality_verdicts(
     ), "profiles")
     passed = profiles.filter("not base_failed")
     typical = [_typical("characters", len(CHARACTER_CLASSES) + 2), _typical("common", len(_vocabulary()) + 1)]
-    least = passed.count() / LANGUAGE_SHARE
-    references = passed.dropna(subset="language").groupBy("language").agg(F.count("*").alias("n"), *typical).filter(
-        F.col("n") >= least
-    ).agg(F.collect_list(F.struct("language", "characters_reference", "common_reference")).alias("references"))
+    references = stored(spark, passed.dropna(subset="language").groupBy("language").agg(
+        F.count("*").alias("n"), *typical
+    ).filter(F.col("n") >= MIN_TEXTS).select("language", F.struct("characters", "common").alias("own")), "references")
+    listed = references.filter(F.col("language").isin(*COMMON_WORDS)).agg(F.collect_list("own").alias("listed"))
 
     def distances(reference: Column) -> Column:
-        characters = jensen_shannon(F.col("characters"), reference["characters_reference"])
-        common = jensen_shannon(F.col("common"), reference["common_reference"])
+        characters = jensen_shannon(F.col("characters"), reference["characters"])
+        common = jensen_shannon(F.col("common"), reference["common"])
         return let(F.struct(characters.alias("characters"), common.alias("words")), lambda d: F.struct(
             (d["characters"] + d["words"]).alias("both"), d["characters"], d["words"]
         ))
 
-    own = F.filter("references", lambda r: r["language"] == F.col("language"))
-    measured = profiles.crossJoin(F.broadcast(references)).withColumn("own", own).withColumn(
-        "nearest", F.array_min(F.transform(F.when(F.size("own") > 0, F.col("own")).otherwise(F.col("references")), distances))
+    compared = F.when(F.col("own").isNotNull(), F.array("own")).otherwise(F.col("listed"))
+    measured = profiles.join(references, "language", "left").crossJoin(F.broadcast(listed)).withColumn(
+        "nearest", F.array_min(F.transform(compared, distances))
     )
-    judged = F.col("language").isNull() | (F.size("own") > 0)
-    diverges = judged & (F.col("n_words") >= MIN_WORDS_FOR_DIVERGENCE) & (
-        F.coalesce(F.col("nearest.both"), F.lit(0.0)) > MAX_DISTANCE + 1 / F.sqrt("n_words")
+    classes = F.array_min(F.transform("listed", lambda r: jensen_shannon(
+        _letters_alike(F.col("characters")), _letters_alike(r["characters"])
+    )))
+    foreign = F.col("language").isNotNull() & F.col("own").isNull()
+    excess = F.when(foreign, classes - MAX_CLASS_DISTANCE).otherwise(F.col("nearest.both") - MAX_DISTANCE)
+    diverges = (F.col("n_words") >= MIN_WORDS_FOR_DIVERGENCE) & (
+        F.coalesce(excess, F.lit(0.0)) > 1 / F.sqrt("n_words")
     )
     return measured.select(
         F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -166,6 +187,11 @@ def quality_verdicts(
 
 
 def without_low_quality(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents that the rules keep, all columns as they were; rows without an id stay."""
-    rejected = quality_verdicts(spark, docs).filter("not kept").select("doc_id").dropna().distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    """The documents that the rules keep, all columns as they were.
+
+    Rows are told apart by language and text, all that a verdict depends on, so ids may repeat or be missing.
+    """
+    key = F.xxhash64("lang", "text")
+    judged = quality_verdicts(spark, docs.select(key.alias("key"), "text", "lang"), id_column="key")
+    rejected = judged.filter("not kept").select(F.col("key").alias("text_key_")).distinct()
+    return docs.withColumn("text_key_", key).join(rejected, "text_key_", "left_anti").select(*docs.columns)

@@ -43,10 +43,10 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Piece ids of every document, and whether they decode to its text."""
+    """Piece ids of every document, and whether they decode to its text, as they do without the sign U+2581."""
     model = read_model(spark)
     encoded = encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model)
-    same = F.col("decoded") == F.replace(F.coalesce("text", F.lit("")), F.lit("▁"), F.lit(" "))
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decode_pieces(encoded, model).select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), same.alias("restored"), "piece_ids"
     )

@@ -27,6 +27,8 @@ ARCHIVE_BYTES = 64 << 20
 MIN_REVISIT_BYTES = 1000
 READ_BYTES = 1 << 18
 MAX_HEADER_BYTES = 1 << 16
+#: Tasks that read archives; each takes several where there are more.
+MAX_TASKS = 10_000
 GZIP = b"\x1f\x8b\x08"
 VERSION = re.compile(rb"WARC/[0-9]+\.[0-9]+\r?\n")
 HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -150,23 +152,11 @@ def _parse(record: bytes, end: int) -> Record:
     return Record(end, headers, payload)
 
 
-def read_record(read_at: ReadAt, position: int) -> Record:
-    """The record at a position, as a gzip member or as plain text; raise Damaged if there is no sound one."""
+def read_record(read_at: ReadAt, position: int) -> Record | None:
+    """The plain record at a position, None at the end; raise Damaged if there is no sound one."""
     data = read_at(position, READ_BYTES)
-    if data.startswith(GZIP):
-        unpack, parts, at = zlib.decompressobj(31), [], position
-        try:
-            while data and not unpack.eof:
-                parts.append(unpack.decompress(data))
-                at += len(data)
-                if len(parts) == 1 and not parts[0].startswith(b"WARC/"):
-                    raise Damaged("no version line")
-                data = b"" if unpack.eof else read_at(at, READ_BYTES)
-        except zlib.error as error:
-            raise Damaged("damaged member") from error
-        if not unpack.eof:
-            raise Damaged("cut off")
-        return _parse(b"".join(parts), at - len(unpack.unused_data))
+    if not data:
+        return None
     if not VERSION.match(data):
         raise Damaged("no version line")
     head = data[:MAX_HEADER_BYTES].partition(b"\r\n\r\n")[0]
@@ -177,12 +167,78 @@ def read_record(read_at: ReadAt, position: int) -> Record:
     return _parse(data[:size] if size <= len(data) else read_at(position, size), position + size)
 
 
-def next_start(read_at: ReadAt, position: int) -> int | None:
-    """The next position that looks like a gzip member or a version line."""
+class Member:
+    """The content of a gzip member, unpacked as it is read from front to back.
+
+    ``problem`` says why the content ends early, if it does.
+    """
+
+    def __init__(self, read_at: ReadAt, position: int) -> None:
+        self.read_packed, self.taken = read_at, position
+        self.unpack, self.waiting, self.problem = zlib.decompressobj(31), b"", None
+        self.content, self.begin = bytearray(), 0
+
+    def read_at(self, position: int, n: int) -> bytes:
+        """Up to ``n`` bytes; what lies before the position is forgotten."""
+        while self.begin + len(self.content) < position + n and not self.unpack.eof and not self.problem:
+            self._unpack_more()
+            gone = min(max(position - self.begin, 0), len(self.content))
+            del self.content[:gone]
+            self.begin += gone
+        offset = position - self.begin
+        return bytes(self.content[offset : offset + n])
+
+    def _unpack_more(self) -> None:
+        if not self.waiting:
+            self.waiting = self.read_packed(self.taken, READ_BYTES)
+            self.taken += len(self.waiting)
+            if not self.waiting:
+                self.problem = "cut off"
+                return
+        before = self.unpack.copy()
+        try:
+            self.content += self.unpack.decompress(self.waiting, READ_BYTES)
+            self.waiting = self.unpack.unconsumed_tail
+        except zlib.error:
+            self.problem = "damaged member"
+            try:  # what comes before the damage is sound
+                for value in self.waiting:
+                    self.content += before.decompress(bytes([value]))
+            except zlib.error:
+                return
+
+    @property
+    def end(self) -> int:
+        """Where in the archive the bytes unpacked so far end."""
+        return self.taken - len(self.waiting) - len(self.unpack.unused_data)
+
+
+Found = tuple[int, int, str | None, Record | None]
+
+
+def read_member(read_at: ReadAt, position: int) -> Iterator[Found]:
+    """The records and gaps in a gzip member, each with the packed bytes that were read for it.
+
+    Each appears only when the next one is there or the member's checksum was right. Raise Damaged where unpacking
+    fails, and for members without a record.
+    """
+    member, held, sound = Member(read_at, position), None, False
+    for _, _, problem, record in salvage(member.read_at):
+        if held:
+            yield held
+            position += held[1]
+        held, sound = (position, member.end - position, problem, record), sound or record is not None
+    if member.problem or not sound:
+        raise Damaged(member.problem or "no version line")
+    yield position, member.end - position, *held[2:]
+
+
+def next_start(read_at: ReadAt, position: int, packed: bool) -> int | None:
+    """The next position that looks like a version line or, if there may be any, like a gzip member."""
     overlap = 16
     while data := read_at(position, READ_BYTES):
         plain = VERSION.search(data)
-        found = [x for x in (data.find(GZIP), plain.start() if plain else -1) if x >= 0]
+        found = [x for x in (data.find(GZIP) if packed else -1, plain.start() if plain else -1) if x >= 0]
         if found:
             return position + min(found)
         if len(data) <= overlap:
@@ -191,28 +247,41 @@ def next_start(read_at: ReadAt, position: int) -> int | None:
     return None
 
 
-def salvage(read_at: ReadAt, size: int) -> Iterator[tuple[int, int, str | None, Record | None]]:
+def salvage(read_at: ReadAt, size: int | None = None) -> Iterator[Found]:
     """(position, length, problem, record) of all sound records, and of the gaps between them.
 
-    Records and gaps together cover the archive. Memory holds one record at a time.
+    Records and gaps together cover the archive, whether it holds plain records, a gzip member for each or one
+    for all. Memory holds one record at a time. Without a size, the content of a member is read to its end.
     """
     position, lost, problem = 0, None, None
-    while position < size:
+    while size is None or position < size:
         try:
+            if size is not None and read_at(position, len(GZIP)) == GZIP:
+                for found in read_member(read_at, position):
+                    if lost is not None:
+                        yield lost, position - lost, problem, None
+                        lost = None
+                    yield found
+                    position = found[0] + found[1]
+                continue
             record = read_record(read_at, position)
         except Damaged as reason:
             if lost is None:
                 lost, problem = position, str(reason)
-            start = next_start(read_at, position + 1)
-            position = size if start is None else start
+            start = next_start(read_at, position + 1, packed=size is not None)
+            if start is None:
+                break
+            position = start
             continue
+        if record is None:
+            break
         if lost is not None:
             yield lost, position - lost, problem, None
             lost = None
         yield position, record.end - position, None, record
         position = record.end
     if lost is not None:
-        yield lost, size - lost, problem, None
+        yield lost, (position if size is None else size) - lost, problem, None
 
 
 def _scan(with_payload: bool):
@@ -255,10 +324,11 @@ def _scan(with_payload: bool):
 
 
 def scan_archives(spark: SparkSession, archives: DataFrame, with_payload: bool = True) -> DataFrame:
-    """Records and gaps of the archives named in the column ``archive``, each read by one task.
+    """Records and gaps of the archives named in the column ``archive``, each read whole by one task.
 
     Gaps have a ``problem`` and no record fields. Archives may mix gzip members and plain records. An
     empty archive gives no rows.
     """
     paths = archives.select("archive").dropna()
-    return paths.repartition(max(1, paths.count())).mapInArrow(_scan(with_payload), SCAN_SCHEMA)
+    tasks = max(1, min(paths.count(), MAX_TASKS))
+    return paths.repartition(tasks).mapInArrow(_scan(with_payload), SCAN_SCHEMA)

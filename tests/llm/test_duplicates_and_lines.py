@@ -7,12 +7,13 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlake.llm.lines import without_boilerplate_lines
 from cohortlake.llm.near_duplicates import near_duplicates, without_near_duplicates
-from cohortlake.llm.quality import jensen_shannon, quality_verdicts
+from cohortlake.llm.quality import jensen_shannon, quality_verdicts, without_low_quality
 from cohortlake.llm.sharding import assign_shards, schedule
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, shard string, bucket string"
@@ -69,6 +70,17 @@ def test_near_duplicates_match_all_pairs(spark, texts, size, percent):
     assert len(got) == len(texts)
 
 
+def test_pages_of_one_template_are_linked_like_all_pairs(spark):
+    def page(i):
+        own = random.Random(i).randint(40, 70)  # the sum of two pages' own words decides about their link
+        return " ".join([f"t{k}" for k in range(400)] + [f"p{i}w{k}" for k in range(own)])
+
+    pages = [(i, page(i)) for i in range(150)]
+    got = near_duplicates(spark, made_up_docs(spark, pages)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == components(pages, 5, 80)
+    assert 1 < len({r.component_id for r in got}) < 150
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark, texts):
     docs = made_up_docs(spark, [*texts, (None, "no id at all")])
     kept = without_near_duplicates(spark, docs)
@@ -97,6 +109,32 @@ def test_lines_on_many_sites_go_and_copies_stay_whole(spark):
     assert without_boilerplate_lines(spark, made_up_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_boilerplate_leaves_thin_texts_and_unnamed_rows_alike(spark):
+    notice = "this notice stands below every page of the network and is far longer than a short page"
+    rows = [(i, f"{' '.join(f'own{i}w{k}' for k in range(40))}\n{notice}", f"site{i}", 7) for i in range(6)]
+    rows += [(50, f"a short page\n{notice}", "site1", 7), (None, f"no id\n{notice}", "site2", 7), (50, notice, "site3", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, removed_lines int")
+    got = without_boilerplate_lines(spark, docs, count_column=None)
+    assert got.columns == docs.columns
+    want = Counter((i, t.replace(f"\n{notice}", "").replace(notice, ""), 7) for i, t, _, _ in rows)
+    assert Counter((r.doc_id, r.text, r.removed_lines) for r in got.collect()) == want
+
+
+def test_removed_lines_match_plain_python(spark):
+    draw = random.Random(5)
+    texts = []
+    for i in range(300):
+        shared = [f"shared line {k}" for k in range(8) if draw.random() < 0.02 * (k + 1)]
+        texts.append((i, "\n".join([f"line {j} of text {i} alone, with a few words more" for j in range(8)] + shared), f"s{draw.randrange(9)}"))
+    sites = defaultdict(set)
+    for _, text, site in texts:
+        for line in text.split("\n"):
+            sites[line].add(site)
+    want = {i: "\n".join(x for x in text.split("\n") if len(sites[x]) < 5) for i, text, _ in texts}
+    got = without_boilerplate_lines(spark, spark.createDataFrame(texts, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in got.collect()} == want
+
+
 def test_largest_units_go_to_the_least_loaded_shard():
     assert schedule([(1, 5), (2, 4), (3, 3), (4, 3), (5, 3)], 2) == {1: 0, 2: 1, 3: 1, 4: 0, 5: 1}
 
@@ -149,12 +187,33 @@ def test_texts_without_a_reference_of_their_language_are_not_held_against_the_ma
         return " ".join(random.Random(i).choices(prose[language].split(), k=150))
 
     junk = " ".join(f"#|$%{j} {j}@@ ~~{j}||" for j in range(60))
-    rows = [(i, text("en", i), "en") for i in range(2000)] + [(3000 + i, text("fr", i), "fr") for i in range(20)]
-    rows += [(4000, text("fr", 1), None), (4001, text("it", 1), "it"), (4002, junk, None), (4003, junk, "en")]
-    got = {r.doc_id: r for r in quality_verdicts(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
-    assert not any(got[i].base_failed for i in (4000, 4001, 4002, 4003))
-    assert [got[i].kept for i in (4000, 4001, 4002, 4003)] == [True, True, False, False]
-    assert len(got) == len(rows)
+    few = [(3000 + i, text("fr", i), "fr") for i in range(40)] + [(4000, text("fr", 1), None), (4001, text("it", 1), "it")]
+    few += [(4002, junk, None), (4003, junk, "en"), (4004, junk, "it"), (4005, junk, "fr")]
+    verdicts = []
+    for english in (100, 2000):  # more texts of one language change nothing for the others
+        rows = [(i, text("en", i), "en") for i in range(english)] + few
+        got = {r.doc_id: r for r in quality_verdicts(
+            spark, spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        ).collect()}
+        assert len(got) == len(rows) and not any(got[i].base_failed for i, *_ in few)
+        verdicts.append([got[i].kept for i, *_ in few])
+    assert verdicts[0] == verdicts[1] == [True] * 42 + [False] * 4
+
+
+def test_rejected_texts_leave_without_others_of_their_id(spark):
+    good = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, good, "en"), (1, "short", "en"), (None, "short", None)], "doc_id long, text string, lang string")
+    assert [(r.doc_id, r.text) for r in without_low_quality(spark, docs).collect()] == [(1, good)]
+
+
+def test_divergence_matches_numpy(spark):
+    draw = np.random.default_rng(3)
+    rows = [(p.tolist(), q.tolist()) for p, q in (draw.dirichlet(np.ones(6), 2) for _ in range(50))]
+    got = spark.createDataFrame(rows, "p array<double>, q array<double>").select("p", "q", jensen_shannon(F.col("p"), F.col("q"))).collect()
+    for p, q, distance in got:
+        p, q = np.array(p), np.array(q)
+        m = (p + q) / 2
+        assert distance == pytest.approx(np.sqrt((p * np.log2(p / m) + q * np.log2(q / m)).sum() / 2))
 
 
 def test_jensen_shannon_distance_at_its_bounds(spark):

@@ -48,6 +48,28 @@ def test_reader_goes_on_behind_damage_and_reports_gaps():
     assert list(salvage(lambda at, n: b"", 0)) == []
 
 
+def test_records_of_one_gzip_stream_are_found_until_it_breaks():
+    # Deliberately corrupted archives: all records in one member, with a bad record, a bad end, or a cut.
+    bad = record(2).replace(b"page 2", b"page 9", 3)
+    whole = gzip_member(record(0) + record(1) + bad + record(3) + record(4))
+
+    def found(data):
+        items = list(salvage(lambda at, n: data[at : at + n], len(data)))
+        assert sum(n for _, n, *_ in items) == len(data)
+        return [r.headers["warc-record-id"][10:-1] if r else problem for *_, problem, r in items]
+
+    assert found(whole + gzip_member(record(5))) == ["0", "1", "wrong digest", "3", "4", "5"]
+    broken = bytearray(whole)
+    broken[-6] ^= 255  # the member's checksum
+    assert found(bytes(broken) + record(5)) == ["0", "1", "wrong digest", "3", "damaged member", "5"]
+    assert found(gzip_member(b"no record at all") + record(5)) == ["no version line", "5"]
+
+    pages = [random.Random(i).randbytes(700_000) for i in range(6)]
+    long = gzip_member(b"".join(page_record(i, "u", p, hashlib.sha1(p).hexdigest(), len(p), None) for i, p in enumerate(pages)))
+    assert found(long) == list("012345")
+    assert found(long[: len(long) // 2])[:2] == ["0", "1"]
+
+
 def test_pages_come_back_from_archives(spark):
     long = "ü" * 600
     rows = [(1, "http://a", long), (2, None, long), (3, "http://b\nc", "short"), (4, "x", "short"), (5, "x", None), (6, "x", "z" * 10**6)]
@@ -127,6 +149,17 @@ def test_pieces_reach_the_best_score_of_the_library(model):
         assert scores[0] == pytest.approx(scores[1]) and len(own) == len(theirs)
 
 
+def test_a_word_of_a_megabyte_is_encoded_like_short_ones(model, monkeypatch):
+    draw, coder = random.Random(2), PieceCoder(model)
+    word = "".join(draw.choices(["the", "ing", "é", "日", "q", "7", "🙂", "tion"], k=400_000))
+    ids, counts = coder.encode([word])
+    assert coder.decode(ids, np.array([0, counts[0]])).to_pylist() == [word]
+    short = [word[i : i + 300] for i in range(0, 3000, 300)]
+    wanted = coder.encode(short)[0].tolist()
+    monkeypatch.setattr("cohortlake.llm.pieces.LONG_WORD", 1)
+    assert PieceCoder(model).encode(short)[0].tolist() == wanted
+
+
 def test_texts_survive_encoding(spark, model):
     docs = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string")
     for r in decode_pieces(encode_pieces(docs, model), model).collect():
