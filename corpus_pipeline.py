@@ -26,7 +26,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that spread over many sources out of the texts."""
-    cleaned = without_boilerplate_lines(spark, docs).drop("removed_lines")
+    cleaned = without_boilerplate_lines(spark, docs, count_column=None)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
