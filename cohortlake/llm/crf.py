@@ -31,25 +31,27 @@ class ChainCrf:
     @classmethod
     def fit(
         cls, sequences: list[np.ndarray], tags: list[np.ndarray], n_features: int, n_tags: int,
-        rounds: int = 120, rate: float = 0.2, decay: float = 1e-4,
+        rounds: int = 60, rate: float = 0.2, decay: float = 1e-4,
     ) -> ChainCrf:
         """Maximise the likelihood of the tags by full gradients with per-weight step sizes (AdaGrad)."""
         model = cls(np.zeros((n_features, n_tags)), np.zeros((n_tags, n_tags)))
+        longest_first = sorted(range(len(tags)), key=lambda i: -len(tags[i]))
+        sequences, tags = [sequences[i] for i in longest_first], [tags[i] for i in longest_first]
         features, sizes = padded(sequences)
         n, longest = features.shape[:2]
         gold = np.zeros((n, longest), dtype=np.int64)
         for i, t in enumerate(tags):
             gold[i, : len(t)] = t
         valid = np.arange(longest) < sizes[:, None]
+        order = np.argsort(features[valid].reshape(-1), kind="stable")  # places of each feature, one after the other
+        used, first = np.unique(features[valid].reshape(-1)[order], return_index=True)
         seen_weights, seen_moves = np.full_like(model.weights, 1e-8), np.full_like(model.moves, 1e-8)
         for _ in range(rounds):
             marginals, pairs = model._expectations(features, sizes)
             miss = marginals
             miss[np.arange(n)[:, None], np.arange(longest), gold] -= 1
-            miss[~valid] = 0
             gradient = np.zeros_like(model.weights)
-            for f in range(features.shape[2]):
-                np.add.at(gradient, features[:, :, f].reshape(-1), miss.reshape(-1, n_tags))
+            gradient[used] = np.add.reduceat(miss[valid][order // features.shape[2]], first)
             np.subtract.at(pairs, (gold[:, :-1][valid[:, 1:]], gold[:, 1:][valid[:, 1:]]), 1)
             for weights, g, seen in ((model.weights, gradient, seen_weights), (model.moves, pairs, seen_moves)):
                 g = g / n + decay * weights
@@ -58,22 +60,22 @@ class ChainCrf:
         return model
 
     def _expectations(self, features: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Tag probabilities of every position, and the expected number of each move."""
+        """Tag probabilities of every position, and the expected number of each move; longest sequences first."""
         scores = self.weights[features].sum(axis=2)
         n, longest, k = scores.shape
         ahead, behind = np.zeros_like(scores), np.zeros_like(scores)
         ahead[:, 0] = scores[:, 0]
-        for t in range(1, longest):
-            ahead[:, t] = scores[:, t] + _log_sum(ahead[:, t - 1, :, None] + self.moves, 1)
+        going = [int((sizes > t).sum()) for t in range(longest)]
+        for t, m in enumerate(going[1:], 1):
+            ahead[:m, t] = scores[:m, t] + _log_sum(ahead[:m, t - 1, :, None] + self.moves, 1)
         for t in range(longest - 2, -1, -1):
-            step = _log_sum(self.moves + (scores[:, t + 1] + behind[:, t + 1])[:, None, :], 2)
-            behind[:, t] = np.where((t + 1 < sizes)[:, None], step, 0)
+            m = going[t + 1]
+            behind[:m, t] = _log_sum(self.moves + (scores[:m, t + 1] + behind[:m, t + 1])[:, None, :], 2)
         total = _log_sum(ahead[np.arange(n), sizes - 1], 1)
         pairs = np.zeros((k, k))
-        for t in range(1, longest):
-            on = t < sizes
-            move = ahead[on, t - 1, :, None] + self.moves + (scores[on, t] + behind[on, t])[:, None, :]
-            pairs += np.exp(move - total[on, None, None]).sum(axis=0)
+        for t, m in enumerate(going[1:], 1):
+            move = ahead[:m, t - 1, :, None] + self.moves + (scores[:m, t] + behind[:m, t])[:, None, :]
+            pairs += np.exp(move - total[:m, None, None]).sum(axis=0)
         return np.exp(ahead + behind - total[:, None, None]), pairs
 
     def decode(self, sequences: list[np.ndarray]) -> list[np.ndarray]:

@@ -1,8 +1,8 @@
-"""Personal data in texts: patterns with checks, and a conditional random field for other ways of writing it.
+"""Personal data in texts: patterns with checks, and a conditional random field for what they can't describe.
 
-The field learns from the shapes of words in a small labelled table, in which the patterns mark what looks
-like an address or a number. It then also finds numbers that are grouped or punctuated otherwise; what it
-finds must pass the same checks as the patterns' matches.
+The field learns from the shapes of words and the words before them in a small labelled table. It finds numbers that
+are grouped or punctuated otherwise, and access keys, which only the words around them tell from checksums. What it
+finds must pass checks like those for the patterns' matches.
 """
 
 from __future__ import annotations
@@ -18,12 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.llm.crf import ChainCrf
+from cohortlake.llm.labelled_lines import labelled_lines
 
 KINDS = ("email", "ip", "card", "phone")
-TAGS = ("O", *(f"{place}-{kind}" for kind in KINDS for place in "BI"))
-#: Texts in the labelled table that trains the field.
-LABELLED_TEXTS = 3000
-FEATURES = 1 << 12
+#: What the field tells apart: the kinds of the patterns, and access keys.
+FIELD_KINDS = (*KINDS, "secret")
+TAGS = ("O", *(f"{place}-{kind}" for kind in FIELD_KINDS for place in "BI"))
+#: Lines of the labelled table that trains the field.
+LABELLED_LINES = 1500
+FEATURES = 1 << 14
+MIN_SECRET = 20
 #: Words on each side of a word with a digit or an at sign that the field sees.
 AROUND = 2
 BATCH_WORDS = 20_000
@@ -31,7 +35,7 @@ BATCH_WORDS = 20_000
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
-_CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+_CARD = re.compile(r"[0-9]++(?:[\x20-][0-9]++)*+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARK = re.compile(r"[0-9@]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -54,6 +58,8 @@ def is_sound(kind: str, text: str) -> bool:
         return 12 <= len(digits) <= 19 and passes_luhn(digits)
     if kind == "phone":
         return 9 <= len(digits) <= 15
+    if kind == "secret":
+        return len(text) >= MIN_SECRET and bool(digits) and text.isascii() and re.search("[A-Za-z]", text) is not None
     return "@" in text
 
 
@@ -70,12 +76,12 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(done, at + 1))
 
 
-def pattern_spans(text: str, checked: bool = True) -> list[Span]:
+def pattern_spans(text: str) -> list[Span]:
     """Leftmost matches of each kind that do not overlap, as (start, end, kind); failing ones are dropped."""
     spans = [(a, b, "email") for a, b in _emails(text)]
     for kind, pattern in (("ip", _IP), ("card", _CARD), ("phone", _PHONE)):
         for m in pattern.finditer(text):
-            if is_sound(kind, m[0]) or not checked and kind == "card" and 12 <= len(re.sub(r"[^0-9]", "", m[0])) <= 19:
+            if is_sound(kind, m[0]):
                 spans.append((m.start(), m.end(), kind))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
@@ -103,19 +109,22 @@ def marked_runs(text: str) -> Iterator[list[tuple[int, int]]]:
         position = end + 1
 
 
-def _shapes(word: str) -> tuple[str, str]:
-    """A word with its digits and letters alike, and the same with runs as one."""
+def _shapes(word: str) -> tuple[str, str, str]:
+    """A word with its digits and letters alike, the same with runs as one, and its plain letters if it is short."""
     exact = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "0", word[:64]))
-    return exact, re.sub(r"0+", "0", exact)
+    rough = re.sub(r"0+", "0", exact)
+    if len(rough) > 12:  # a key, whose digits and letters change places often
+        rough = exact = f"key{min(len(word), 64) // 8}"
+    return exact, rough, word.lower() if len(word) <= 12 and "0" not in rough else ""
 
 
 def features(text: str, run: list[tuple[int, int]]) -> np.ndarray:
-    """Hashed features of each word: its exact and rough shape, and the rough shapes beside it."""
-    shapes = [_shapes(text[a:b]) for a, b in run]
-    rough = ["<", "<", *(s[1] for s in shapes), ">", ">"]
+    """Hashed features of each word: its shapes, the rough shapes beside it, and the words before it."""
+    shapes = [("", "<", "<")] * 2 + [_shapes(text[a:b]) for a, b in run] + [("", ">", ">")]
     rows = [
-        (f"0{s[0]}", f"1{s[1]}", f"2{rough[i + 1]}", f"3{rough[i + 3]}", f"4{rough[i + 1]} {s[1]} {rough[i + 3]}", "5")
-        for i, s in enumerate(shapes)
+        (f"0{exact}", f"1{rough}", f"2{shapes[i - 1][1]}", f"3{shapes[i + 1][1]}",
+         f"4{shapes[i - 1][1]} {rough} {shapes[i + 1][1]}", f"5{rough} {shapes[i - 1][2]}", f"6{rough} {shapes[i - 2][2]}", "7")
+        for i, (exact, rough, _) in enumerate(shapes[2:-1], 2)
     ]
     return np.array([[zlib.crc32(f.encode()) % FEATURES for f in row] for row in rows], dtype=np.int32)
 
@@ -131,22 +140,6 @@ def label(run: list[tuple[int, int]], spans: list[Span]) -> np.ndarray:
     return tags
 
 
-def labelled_table(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """(text, spans) of up to ``LABELLED_TEXTS`` texts with digits, drawn by hash, with the patterns' marks."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = [
-                [{"start": a, "end": b, "kind": k} for a, b, k in pattern_spans(t, checked=False)]
-                for t in batch.column(0).to_pylist()
-            ]
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], ["text", "spans"])
-
-    lines = docs.select(F.explode(F.split(text_column, "\n")).alias("text")).filter(F.col("text").rlike("[0-9@]"))
-    drawn = lines.orderBy(F.xxhash64("text"), "text").limit(LABELLED_TEXTS)
-    return drawn.mapInArrow(run, "text string, spans array<struct<start:int,end:int,kind:string>>")
-
-
 def train(labelled: DataFrame) -> ChainCrf | None:
     """Fit the field to a small labelled table (text, spans); None if no text has a word to learn from."""
     sequences, tags = [], []
@@ -174,7 +167,7 @@ def _tagged_spans(text: str, run: list[tuple[int, int]], tags: np.ndarray) -> It
             while b > a and not text[b - 1].isalnum():
                 b -= 1
             written = text[a:b]
-            if (name[2:] == "email" or not re.search(r"[^\W\d_]", written)) and is_sound(name[2:], written):
+            if (name[2:] in ("email", "secret") or not re.search(r"[^\W\d_]", written)) and is_sound(name[2:], written):
                 yield a, b, name[2:]
         i = end
 
@@ -212,7 +205,7 @@ def _find(model):
                 if waiting:
                     settle(waiting)
             counts = [pa.array([sum(s[2] == kind for s in b) for b in base], pa.int64()) for kind in KINDS]
-            order = [sorted(s, key=lambda x: (x[0], KINDS.index(x[2]))) for s in spans]
+            order = [sorted(s, key=lambda x: (x[0], FIELD_KINDS.index(x[2]))) for s in spans]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), *counts,
                 pa.array([hashlib.sha256(joined(b).encode()).hexdigest() for b in base], pa.string()),
@@ -229,11 +222,11 @@ def find_personal_data(
 ) -> DataFrame:
     """One row per document: counts of the patterns' spans, their digest, and all spans as kind:start:end.
 
-    Positions count code points, ends are exclusive. ``n_added`` spans come from the field, which is trained on
-    ``labelled`` (text, spans), by default the labelled table of these documents. Added spans never overlap others.
+    Positions count code points, ends are exclusive. ``n_added`` spans come from the field, which is trained on the
+    small table ``labelled`` (text, spans), by default one of invented lines. Added spans never overlap others.
     Null texts count as empty. Repeated rows give equal results.
     """
-    field = spark.sparkContext.broadcast(train(labelled or labelled_table(docs, text_column)))
+    field = spark.sparkContext.broadcast(train(labelled or labelled_lines(spark, LABELLED_LINES)))
     schema = ", ".join(["id long", *(f"n_{k} long" for k in KINDS), "base_sha256 string, spans string, n_added long"])
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     return rows.mapInArrow(_find(field), schema).withColumnRenamed("id", id_column)

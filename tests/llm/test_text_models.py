@@ -7,6 +7,7 @@ import itertools
 import json
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -19,7 +20,7 @@ from sentencepiece import sentencepiece_model_pb2
 from cohortlake.llm.chat import escape, format_conversations, read_trained_text, read_turns, unescape
 from cohortlake.llm.crf import ChainCrf
 from cohortlake.llm.latent import BLOCK_ITEMS, common_subsequence, find_benchmark_passages
-from cohortlake.llm.personal_data import find_personal_data
+from cohortlake.llm.personal_data import find_personal_data, is_sound, pattern_spans
 from cohortlake.llm.pieces import PieceCoder, decode_pieces, default_model, encode_pieces
 from cohortlake.llm.suffix_tree import score_texts
 from cohortlake.llm.warc import page_record, salvage, scan_archives, write_pages
@@ -193,6 +194,30 @@ def test_personal_data_of_all_kinds(spark):
     assert got[103].n_email == 2 and got[100].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_the_field_finds_what_the_patterns_miss(spark):
+    # Invented numbers and keys, in lines that the labelled table does not hold.
+    key = hashlib.sha1(b"made up").hexdigest()
+    hidden = [f'then the token = "{key}" was shown', "you may call (020) 555-0147 today", "paid with 4111.1111.1111.1111 at noon"]
+    clean = [f"fixed in commit {key} of the library", "on 2024-05-17 at 10:45 we sold 1,250,000 of them", "see page 12 of version 2.0.1"]
+    rows = spark.createDataFrame(list(enumerate(hidden + clean)), "doc_id long, text string")
+    got = {r.doc_id: r for r in find_personal_data(spark, rows).collect()}
+    places = [(hidden[0].index(key), 40, "secret"), (hidden[1].index("("), 14, "phone"), (hidden[2].index("4"), 19, "card")]
+    assert [got[i].spans for i in range(3)] == [f"{kind}:{a}:{a + n}" for a, n, kind in places]
+    assert [got[i].n_added for i in range(6)] == [1, 1, 1, 0, 0, 0]
+
+
+def test_patterns_match_plain_expressions():
+    draw = random.Random(4)
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    for _ in range(20_000):
+        text = "".join(draw.choices("0123456789 -.+()@ab", weights=[3] * 10 + [2, 2, 3, 1, 1, 1, 1, 1, 1], k=40))
+        want = [(m.start(), m.end(), k) for k, p in plain.items() for m in re.finditer(p, text) if is_sound(k, m[0])]
+        assert pattern_spans(text) == sorted(want, key=lambda s: (s[0], list(plain).index(s[2])))
+
+
 def test_benchmark_copies_and_paraphrases_are_found(spark):
     rng = random.Random(2)
     vocabulary = [f"term{i}" for i in range(3000)]
