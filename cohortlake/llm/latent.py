@@ -1,9 +1,10 @@
-"""Benchmark passages in documents: retrieval by rare words, then an ordered comparison of the words.
+"""Benchmark passages in documents: retrieval in latent space and by rare words, then an ordered comparison.
 
-A copy has most of an item's words and a paraphrase most of its answer's, so each must have some of the rarest of
-them close together. Every such place is compared by the longest common subsequence of words, whatever the
-size of corpus and benchmark. A randomised singular value decomposition of the benchmark's TF-IDF passages
-gives every word a place in a small latent space, which says how close a found passage lies to its item.
+A randomised singular value decomposition of the benchmark's TF-IDF passages gives every word a place in a small
+latent space. Windows of a document that lie close to a passage there are compared with its item by the longest
+common subsequence of words; that finds items told in other words. A copy has most of an item's words, so
+it must have some of the rarest of them close together, and every such place is compared, too. Thus no copy is
+lost, whatever the size of corpus and benchmark.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from cohortlake.llm.hashing import hashed_words
 
 #: Words of a window, and from one window to the next.
 WINDOW, STRIDE = 32, 16
-DIMENSIONS = 256
+DIMENSIONS = 96
 OVERSAMPLED = 32
 #: Items compared at a time; a larger benchmark takes several passes over the documents.
 BLOCK_ITEMS = 4096
@@ -30,13 +32,15 @@ BLOCK_ITEMS = 4096
 MIN_ITEM_WORDS = 8
 #: Share of an item's words found in order that proves a copy, and that suffices if the answer is there too.
 COPIED, PARAPHRASED = 0.8, 0.5
+#: Share that suffices near a window as close as ``MIN_COSINE`` to the item in latent space.
+RETOLD, MIN_COSINE = 0.6, 0.7
 ANSWER_WORDS = 6
 #: Words that a document may have between those of an item.
 INSERTED = 16
 #: Rare words that must lie close together before a place is compared.
 TOGETHER = 3
-#: Rare words looked at together in a task, which bounds its memory.
-HITS = 1 << 20
+#: Rare words and windows looked at together in a task, which bounds its memory.
+HITS, WINDOWS = 1 << 20, 1 << 11
 
 
 def passages(words: np.ndarray) -> list[np.ndarray]:
@@ -63,13 +67,13 @@ class Keys:
 class Index:
     """A block of items, the keys to find them, and their place in latent space.
 
-    Word i of ``vocabulary`` lies at ``places[i]``; item k is called ``names[k]``.
+    Word i of ``vocabulary`` lies at ``places[i]``, weighted; the last place, 0, is for all other words. Item k is
+    called ``names[k]``.
     """
 
     items: list[np.ndarray]
     names: list[list[int | None]]
     vocabulary: np.ndarray
-    weights: np.ndarray
     places: np.ndarray
     passages: np.ndarray
     owners: np.ndarray
@@ -185,7 +189,7 @@ def build_index(
     placed = np.array([np.array(t) @ basis[at] for at, t in rows])
     placed /= np.maximum(np.linalg.norm(placed, axis=1), 1e-9)[:, None]
     return Index(
-        items, names, vocabulary, weights.astype(np.float32), basis.astype(np.float32), placed.astype(np.float32),
+        items, names, vocabulary, np.vstack([weights[:, None] * basis, 0 * basis[:1]]).astype(np.float32), placed.astype(np.float32),
         np.array(owners), rare_keys(items, vocabulary, seen),
     )
 
@@ -203,15 +207,18 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def confirmed_overlap(item: np.ndarray, words: np.ndarray, at: int) -> float:
-    """Share of the item's words that a document has in order around a word, or 0 if that proves nothing."""
+def confirmed_overlap(item: np.ndarray, words: np.ndarray, at: int, close: bool = False) -> float:
+    """Share of the item's words that a document has in order around a word, or 0 if that proves nothing.
+
+    Less proves a match where the words are ``close`` to the item in latent space.
+    """
     reach = len(item) + INSERTED
     near = words[max(0, at - reach) : at + reach]
     if len(item) < MIN_ITEM_WORDS:
         whole = np.lib.stride_tricks.sliding_window_view(near, len(item)) if len(near) >= len(item) else near[:0, None]
         return float((whole == item).all(axis=1).any())
     share = common_subsequence(item, near) / len(item)
-    if share >= COPIED:
+    if share >= (RETOLD if close else COPIED):
         return share
     answer = item[-ANSWER_WORDS:]
     found = share >= PARAPHRASED and common_subsequence(answer, near) >= COPIED * len(answer)
@@ -225,10 +232,11 @@ def _search(index) -> object:
             ids = batch.column(0)
             for w in hashed_words(batch.column(1)):
                 found: dict[tuple[int, int], tuple[float, int]] = {}
-                for text, at, item in _proposed(x, w.hashes, w.bounds):
+                for text, at, item, close in chain(_proposed(x, w.hashes, w.bounds), _retrieved(x, w.hashes, w.bounds)):
                     best = found.get((text, item), (0.0,))[0]
                     if best < 1:
-                        share = confirmed_overlap(x.items[item], w.hashes[w.bounds[text] : w.bounds[text + 1]], at)
+                        words = w.hashes[w.bounds[text] : w.bounds[text + 1]]
+                        share = confirmed_overlap(x.items[item], words, at, close)
                         if share > best:
                             found[text, item] = (share, at)
                 rows = [
@@ -244,8 +252,34 @@ def _search(index) -> object:
     return run
 
 
-def _proposed(x: Index, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(text, word, item) wherever a text has enough of an item's rare words close together."""
+Place = tuple[int, int, int, bool]
+
+
+def _retrieved(x: Index, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[Place]:
+    """(text, word, item, True) for every window of words that lies close to one of the item's passages.
+
+    A window needs the benchmark words that a confirmed match of the shortest item would put there. Windows
+    may reach from one text into the next; the comparison that follows keeps to one text.
+    """
+    at = np.minimum(np.searchsorted(x.vocabulary, hashes), len(x.vocabulary) - 1)
+    at[x.vocabulary[at] != hashes] = len(x.vocabulary)
+    at = np.append(at, np.full(-len(at) % STRIDE + STRIDE, len(x.vocabulary))).reshape(-1, STRIDE)
+    known = (at < len(x.vocabulary)).sum(axis=1)
+    windows = np.flatnonzero(known[:-1] + known[1:] >= RETOLD * MIN_ITEM_WORDS)
+    for these in np.split(windows, range(WINDOWS, len(windows), WINDOWS)):
+        blocks = np.union1d(these, these + 1)
+        sums = x.places[at[blocks]].sum(axis=1)
+        first = np.searchsorted(blocks, these)
+        places = sums[first] + sums[first + 1]
+        places /= np.maximum(np.linalg.norm(places, axis=1), 1e-9)[:, None]
+        row, passage = np.nonzero(places @ x.passages.T >= MIN_COSINE)
+        middle = np.minimum(these[row] * STRIDE + WINDOW // 2, len(hashes) - 1)
+        text = np.searchsorted(bounds, middle, side="right") - 1
+        yield from zip(text.tolist(), (middle - bounds[text]).tolist(), x.owners[passage].tolist(), repeat(True))
+
+
+def _proposed(x: Index, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[Place]:
+    """(text, word, item, False) wherever a text has enough of an item's rare words close together."""
     keys = x.keys
     at = np.minimum(np.searchsorted(x.vocabulary, hashes), len(x.vocabulary) - 1)
     wanted = np.zeros(len(x.vocabulary), dtype=bool)
@@ -268,14 +302,14 @@ def _proposed(x: Index, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tupl
         close = close[
             (group[last] == group[close]) & (text[last] == text[close]) & (word[last] - word[close] < keys.spans[group[close]])
         ]
-        yield from zip(text[close].tolist(), (word - bounds[text])[close].tolist(), keys.owners[group[close]].tolist())
+        yield from zip(text[close].tolist(), (word - bounds[text])[close].tolist(), keys.owners[group[close]].tolist(), repeat(False))
 
 
 def _cosine(x: Index, item: int, words: np.ndarray, at: int) -> float:
     """How close the words around a place lie to the nearest passage of an item in latent space."""
     near = words[max(0, at - WINDOW // 2) : at + WINDOW // 2]
     known = np.searchsorted(x.vocabulary, near[np.isin(near, x.vocabulary)])
-    place = x.weights[known] @ x.places[known]
+    place = x.places[known].sum(axis=0)
     return float((x.passages[x.owners == item] @ place).max() / max(np.linalg.norm(place), 1e-9))
 
 
