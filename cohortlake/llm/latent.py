@@ -24,7 +24,7 @@ from cohortlake.llm.hashing import hashed_words
 
 #: Words of a window, and from one window to the next.
 WINDOW, STRIDE = 32, 16
-DIMENSIONS = 96
+DIMENSIONS = 256
 OVERSAMPLED = 32
 #: Items compared at a time; a larger benchmark takes several passes over the documents.
 BLOCK_ITEMS = 4096
@@ -74,6 +74,7 @@ class Index:
     items: list[np.ndarray]
     names: list[list[int | None]]
     vocabulary: np.ndarray
+    placed: np.ndarray
     places: np.ndarray
     passages: np.ndarray
     owners: np.ndarray
@@ -258,19 +259,24 @@ Place = tuple[int, int, int, bool]
 def _retrieved(x: Index, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[Place]:
     """(text, word, item, True) for every window of words that lies close to one of the item's passages.
 
-    A window needs the benchmark words that a confirmed match of the shortest item would put there. Windows
-    may reach from one text into the next; the comparison that follows keeps to one text.
+    A window needs at least ``TOGETHER`` words that have a place. Windows may reach from one text into the
+    next; the comparison that follows keeps to one text.
     """
     at = np.minimum(np.searchsorted(x.vocabulary, hashes), len(x.vocabulary) - 1)
-    at[x.vocabulary[at] != hashes] = len(x.vocabulary)
-    at = np.append(at, np.full(-len(at) % STRIDE + STRIDE, len(x.vocabulary))).reshape(-1, STRIDE)
-    known = (at < len(x.vocabulary)).sum(axis=1)
-    windows = np.flatnonzero(known[:-1] + known[1:] >= RETOLD * MIN_ITEM_WORDS)
+    placed = np.flatnonzero((x.vocabulary[at] == hashes) & x.placed[at])
+    n = np.bincount(placed // STRIDE, minlength=len(hashes) // STRIDE + 2)
+    ends = np.cumsum(n)
+    windows = np.flatnonzero(n[:-1] + n[1:] >= TOGETHER)
     for these in np.split(windows, range(WINDOWS, len(windows), WINDOWS)):
+        if not len(these):
+            continue
+        sums = np.zeros((these[-1] - these[0] + 2, x.places.shape[1]), dtype=np.float32)
         blocks = np.union1d(these, these + 1)
-        sums = x.places[at[blocks]].sum(axis=1)
-        first = np.searchsorted(blocks, these)
-        places = sums[first] + sums[first + 1]
+        for size in range(1, STRIDE + 1):
+            alike = blocks[n[blocks] == size]
+            inside = placed[(ends[alike] - size)[:, None] + np.arange(size)]
+            sums[alike - these[0]] = x.places[at[inside]].sum(axis=1)
+        places = sums[these - these[0]] + sums[these - these[0] + 1]
         places /= np.maximum(np.linalg.norm(places, axis=1), 1e-9)[:, None]
         row, passage = np.nonzero(places @ x.passages.T >= MIN_COSINE)
         middle = np.minimum(these[row] * STRIDE + WINDOW // 2, len(hashes) - 1)
