@@ -39,6 +39,8 @@ ANSWER_WORDS = 6
 INSERTED = 16
 #: Rare words that must lie close together before a place is compared.
 TOGETHER = 3
+#: Words that occur in a larger share of the documents say nothing about a topic, and have no place in latent space.
+COMMON = 0.1
 #: Rare words and windows looked at together in a task, which bounds its memory.
 HITS, WINDOWS = 1 << 20, 1 << 11
 
@@ -67,8 +69,7 @@ class Keys:
 class Index:
     """A block of items, the keys to find them, and their place in latent space.
 
-    Word i of ``vocabulary`` lies at ``places[i]``, weighted; the last place, 0, is for all other words. Item k is
-    called ``names[k]``.
+    Word i of ``vocabulary`` lies at ``places[i]``, weighted, if it is ``placed``. Item k is called ``names[k]``.
     """
 
     items: list[np.ndarray]
@@ -177,21 +178,23 @@ def build_index(
     seen = np.zeros(len(vocabulary) + 1)
     seen[counted["word"].to_numpy()] = counted["n"].to_numpy()
     weights = np.log((seen[-1] + 1) / (seen[:-1] + 0.5))
-    weights = np.maximum(weights, 0.05)
+    placed = seen[:-1] <= max(1, COMMON * seen[-1])
+    weights[~placed] = 0
     rows, owners = [], []
     for item, words in enumerate(items):
         for passage in passages(words):
             at, n = np.unique(np.searchsorted(vocabulary, passage), return_counts=True)
             tfidf = n * weights[at]
-            rows.append((at.tolist(), (tfidf / np.linalg.norm(tfidf)).tolist()))
-            owners.append(item)
+            if tfidf.any():
+                rows.append((at.tolist(), (tfidf / np.linalg.norm(tfidf)).tolist()))
+                owners.append(item)
     matrix = spark.createDataFrame(rows, "at array<long>, tfidf array<double>")
     basis = latent_basis(spark, matrix, len(vocabulary))
-    placed = np.array([np.array(t) @ basis[at] for at, t in rows])
-    placed /= np.maximum(np.linalg.norm(placed, axis=1), 1e-9)[:, None]
+    near = np.array([np.array(t) @ basis[at] for at, t in rows]).reshape(len(rows), basis.shape[1])
+    near /= np.maximum(np.linalg.norm(near, axis=1), 1e-9)[:, None]
     return Index(
-        items, names, vocabulary, np.vstack([weights[:, None] * basis, 0 * basis[:1]]).astype(np.float32), placed.astype(np.float32),
-        np.array(owners), rare_keys(items, vocabulary, seen),
+        items, names, vocabulary, placed, (weights[:, None] * basis).astype(np.float32), near.astype(np.float32),
+        np.array(owners, dtype=int), rare_keys(items, vocabulary, seen),
     )
 
 
@@ -312,11 +315,11 @@ def _proposed(x: Index, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[Plac
 
 
 def _cosine(x: Index, item: int, words: np.ndarray, at: int) -> float:
-    """How close the words around a place lie to the nearest passage of an item in latent space."""
+    """How close the words around a place lie to the nearest passage of an item in latent space; 0 if none has a place."""
     near = words[max(0, at - WINDOW // 2) : at + WINDOW // 2]
     known = np.searchsorted(x.vocabulary, near[np.isin(near, x.vocabulary)])
     place = x.places[known].sum(axis=0)
-    return float((x.passages[x.owners == item] @ place).max() / max(np.linalg.norm(place), 1e-9))
+    return float((x.passages[x.owners == item] @ place).max(initial=0) / max(np.linalg.norm(place), 1e-9))
 
 
 def find_benchmark_passages(
