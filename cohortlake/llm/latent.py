@@ -211,13 +211,18 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
+def _around(at: int, item_words: int) -> slice:
+    """The words of a text that can belong to an item around word ``at``."""
+    reach = item_words + INSERTED
+    return slice(max(0, at - reach), at + reach)
+
+
 def confirmed_overlap(item: np.ndarray, words: np.ndarray, at: int, close: bool = False) -> float:
     """Share of the item's words that a document has in order around a word, or 0 if that proves nothing.
 
     Less proves a match where the words are ``close`` to the item in latent space.
     """
-    reach = len(item) + INSERTED
-    near = words[max(0, at - reach) : at + reach]
+    near = words[_around(at, len(item))]
     if len(item) < MIN_ITEM_WORDS:
         whole = np.lib.stride_tricks.sliding_window_view(near, len(item)) if len(near) >= len(item) else near[:0, None]
         return float((whole == item).all(axis=1).any())
@@ -232,14 +237,19 @@ def confirmed_overlap(item: np.ndarray, words: np.ndarray, at: int, close: bool
 def _search(index) -> object:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x: Index = index.value
+        distinct = [frozenset(item.tolist()) for item in x.items]
         for batch in batches:
             ids = batch.column(0)
             for w in hashed_words(batch.column(1)):
                 found: dict[tuple[int, int], tuple[float, int]] = {}
-                for text, at, item, close in chain(_proposed(x, w.hashes, w.bounds), _retrieved(x, w.hashes, w.bounds)):
+                entries = np.minimum(np.searchsorted(x.vocabulary, w.hashes), len(x.vocabulary) - 1)
+                known = x.vocabulary[entries] == w.hashes
+                places = chain(_proposed(x, entries, known, w.bounds), _retrieved(x, entries, known, w.bounds))
+                for text, at, item, close in places:
                     best = found.get((text, item), (0.0,))[0]
-                    if best < 1:
-                        words = w.hashes[w.bounds[text] : w.bounds[text + 1]]
+                    words = w.hashes[w.bounds[text] : w.bounds[text + 1]]
+                    missing = distinct[item].difference(words[_around(at, len(x.items[item]))].tolist())
+                    if best < 1 and len(x.items[item]) - len(missing) >= PARAPHRASED * len(x.items[item]):
                         share = confirmed_overlap(x.items[item], words, at, close)
                         if share > best:
                             found[text, item] = (share, at)
@@ -259,15 +269,15 @@ def _search(index) -> object:
 Place = tuple[int, int, int, bool]
 
 
-def _retrieved(x: Index, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[Place]:
+def _retrieved(x: Index, at: np.ndarray, known: np.ndarray, bounds: np.ndarray) -> Iterator[Place]:
     """(text, word, item, True) for every window of words that lies close to one of the item's passages.
 
+    Word i is number ``at[i]`` of the vocabulary if it is ``known``.
     A window needs at least ``TOGETHER`` words that have a place. Windows may reach from one text into the
     next; the comparison that follows keeps to one text.
     """
-    at = np.minimum(np.searchsorted(x.vocabulary, hashes), len(x.vocabulary) - 1)
-    placed = np.flatnonzero((x.vocabulary[at] == hashes) & x.placed[at])
-    n = np.bincount(placed // STRIDE, minlength=len(hashes) // STRIDE + 2)
+    placed = np.flatnonzero(known & x.placed[at])
+    n = np.bincount(placed // STRIDE, minlength=len(at) // STRIDE + 2)
     ends = np.cumsum(n)
     windows = np.flatnonzero(n[:-1] + n[1:] >= TOGETHER)
     for these in np.split(windows, range(WINDOWS, len(windows), WINDOWS)):
@@ -282,18 +292,17 @@ def _retrieved(x: Index, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[Pla
         places = sums[these - these[0]] + sums[these - these[0] + 1]
         places /= np.maximum(np.linalg.norm(places, axis=1), 1e-9)[:, None]
         row, passage = np.nonzero(places @ x.passages.T >= MIN_COSINE)
-        middle = np.minimum(these[row] * STRIDE + WINDOW // 2, len(hashes) - 1)
+        middle = np.minimum(these[row] * STRIDE + WINDOW // 2, len(at) - 1)
         text = np.searchsorted(bounds, middle, side="right") - 1
         yield from zip(text.tolist(), (middle - bounds[text]).tolist(), x.owners[passage].tolist(), repeat(True))
 
 
-def _proposed(x: Index, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[Place]:
+def _proposed(x: Index, at: np.ndarray, known: np.ndarray, bounds: np.ndarray) -> Iterator[Place]:
     """(text, word, item, False) wherever a text has enough of an item's rare words close together."""
     keys = x.keys
-    at = np.minimum(np.searchsorted(x.vocabulary, hashes), len(x.vocabulary) - 1)
     wanted = np.zeros(len(x.vocabulary), dtype=bool)
     wanted[keys.words] = True
-    places = np.flatnonzero((x.vocabulary[at] == hashes) & wanted[at])
+    places = np.flatnonzero(known & wanted[at])
     places = places[np.argsort(at[places], kind="stable")]
     first = np.searchsorted(at[places], np.arange(len(x.vocabulary) + 1))
     sizes = np.diff(first)[keys.words]
@@ -302,8 +311,8 @@ def _proposed(x: Index, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[Plac
     for these in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
         n = sizes[these]
         inside = np.repeat(first[keys.words[these]] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        hits = np.sort(np.repeat(keys.groups[these], n) * len(hashes) + places[inside])
-        group, word = np.divmod(hits, max(len(hashes), 1))
+        hits = np.sort(np.repeat(keys.groups[these], n) * len(at) + places[inside])
+        group, word = np.divmod(hits, max(len(at), 1))
         text = np.searchsorted(bounds, word, side="right") - 1
         last = np.arange(len(hits)) + keys.needed[group] - 1
         close = np.flatnonzero(last < len(hits))
