@@ -109,6 +109,7 @@ def _pairs_between_components(spark: SparkSession, sets: DataFrame, percent: int
         "id", "component", "size", F.size("known").alias("n"),
         F.posexplode(F.slice("known", F.lit(1), first.cast("int"))["shingle"]).alias("at", "shingle"),
     ).select("id", "component", "size", "shingle", (F.col("n") - F.col("at")).alias("left")), "shingles")
+
     def size_class(size: Column) -> Column:
         return F.floor(F.log(size) / math.log(SIZE_STEP))
 
@@ -120,13 +121,23 @@ def _pairs_between_components(spark: SparkSession, sets: DataFrame, percent: int
     larger = proposed.withColumn("class", size_class(F.col("size"))).select(
         "shingle", "class", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "left")]
     )
-    apart = smaller.select("shingle", "class", "component").distinct().join(
-        larger.select("shingle", "class", "other_component").distinct(), ["shingle", "class"]
-    ).filter("component != other_component")
-    enough = F.least("left", "other_left") * (100 + percent) >= percent * (F.col("size") + F.col("other_size"))
-    joined = apart.join(smaller, ["shingle", "class", "component"]).join(
-        larger, ["shingle", "class", "other_component"]
-    ).filter((F.col("size") <= F.col("other_size")) & enough)
+
+    def enough(left: str, other_left: str, size: str, other_size: str) -> Column:
+        return F.least(left, other_left) * (100 + percent) >= percent * (F.col(size) + F.col(other_size))
+
+    # What holds for no pair of two components' best members holds for none of their pairs.
+    apart = smaller.groupBy("shingle", "class", "component").agg(
+        F.min("size").alias("min_size"), F.max("left").alias("max_left")
+    ).join(larger.groupBy("shingle", "class", "other_component").agg(
+        F.min("other_size").alias("other_min_size"), F.max("other_left").alias("other_max_left")
+    ), ["shingle", "class"]).filter(
+        (F.col("component") != F.col("other_component")) & enough("max_left", "other_max_left", "min_size", "other_min_size")
+    )
+    joined = apart.join(smaller, ["shingle", "class", "component"]).filter(
+        enough("left", "other_max_left", "size", "other_min_size")
+    ).join(larger, ["shingle", "class", "other_component"]).filter(
+        (F.col("size") <= F.col("other_size")) & enough("left", "other_left", "size", "other_size")
+    )
     return joined.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 
