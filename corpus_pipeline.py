@@ -1,7 +1,7 @@
 """From raw documents to a tokenized training corpus, as a chain of stages over the documents table.
 
-Every stage reads what the one before it kept, and its result is written before the next one starts, so an
-interrupted run can go on from the last stage written.
+Every stage reads what the one before it kept, and its result is written before the next one starts, so a lost
+executor costs no work of earlier stages. A new run starts from the first stage.
 """
 
 from __future__ import annotations
