@@ -286,7 +286,8 @@ def test_common_subsequence_equals_the_table_method():
 def test_scores_match_counts_and_the_tree_prefers_real_words(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices(["ta", "ri", "mon", "e", "st"], k=rng.randint(1, 4))) for _ in range(300)]
-    texts = [(i, " ".join(rng.choices(words, k=60)).title()) for i in range(300)] + [(400, None), (401, ""), (402, "zqxj kvwq\tqq" * 20)]
+    texts = [(i, " ".join(rng.choices(words, k=60)).title()) for i in range(300)] + [(400, None), (401, ""), (402, "qzvx wkjq\tww" * 20)]
+    texts.append((452, "zqxj kvwq\tqq " * 21))  # held out, like the texts that it is compared with
     got = {r.doc_id: r for r in score_texts(spark, spark.createDataFrame(texts, "doc_id long, text string")).collect()}
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in texts}
     counts = Counter(w for i, t in tokens.items() if zlib.crc32(str(i).encode()) % 10 for w in t)
@@ -297,10 +298,56 @@ def test_scores_match_counts_and_the_tree_prefers_real_words(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(counts[w] > 0 for w in t), total)
         assert r.base_score == pytest.approx(want)
     held = [r for r in got.values() if r.held_out and r.n_tokens == 61]
-    assert held and all(r.score < 0 and r.score / r.n_tokens > got[402].score / got[402].n_tokens for r in held)
+    assert held and all(r.score < 0 and r.score / r.n_tokens > got[452].score / got[452].n_tokens for r in held)
     assert score_texts(spark, spark.createDataFrame(texts, "doc_id long, text string").limit(0)).count() == 0
 
 
+def test_repeated_word_order_raises_scores_as_computed_by_hand(spark, monkeypatch):
+    """Copies of a passage score above the same words in other order; joined words score as broadcast ones do."""
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(400)]
+    passage = rng.sample(words, 40)
+    learned = [i for i in range(400) if zlib.crc32(str(i).encode()) % 10]
+    left_out = [i for i in range(400, 2000) if zlib.crc32(str(i).encode()) % 10 == 0]
+    rows = [(i, " ".join(rng.choices(words, k=50))) for i in learned]
+    rows += [(i, " ".join(passage)) for i in learned[:3]]
+    rows += [(left_out[0], " ".join(passage)), (left_out[1], " ".join(sorted(passage))), (left_out[2], "new W1 words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = sorted((r.doc_id, r.score, r.base_score, r.n_known) for r in score_texts(spark, docs).collect())
+
+    counts, pairs = Counter(), Counter()
+    for i, text in rows:
+        if zlib.crc32(str(i).encode()) % 10:
+            tokens = [*text.split(), None]
+            counts.update(tokens)
+            pairs.update(zip([None, *tokens], tokens))
+    total = sum(counts.values())
+    new = max(sum(n == 1 for n in counts.values()) / total, 0.01)
+    chance = {w: (1 - new) * n / total for w, n in counts.items()}
+    rest = {}
+    for c, n in counts.items():
+        often = {w: m for (b, w), m in pairs.items() if b == c and m > 1}
+        alone = n - sum(often.values())
+        gain = sum(m * math.log((m - 1) / n / chance[w]) for w, m in often.items()) + alone * math.log((alone + 1) / (n + 1))
+        if often and gain >= 5:
+            rest[c] = alone + 1
+    by_id = {i: s for i, s, *_ in scores}
+    for i, text in rows[-3:-1]:
+        want, before = 0.0, None
+        for w in [*text.split(), None]:
+            p = chance[w]
+            if before in rest:
+                p = (pairs[before, w] * (pairs[before, w] > 1) + rest[before] * p) / (counts[before] + 1)
+            want, before = want + math.log10(p), w
+        assert by_id[i] == pytest.approx(want)
+    assert rest and by_id[left_out[0]] > by_id[left_out[1]] + 5
+
+    monkeypatch.setattr("cohortlake.llm.suffix_tree.FREQUENT_SHARE", 0.003)
+    joined = sorted((r.doc_id, r.score, r.base_score, r.n_known) for r in score_texts(spark, docs).collect())
+    assert [r[::3] for r in joined] == [r[::3] for r in scores]
+    assert np.allclose([r[1:3] for r in joined], [r[1:3] for r in scores])
+
+
 def test_probabilities_of_all_texts_add_up_to_one_at_most(spark):
     """Every text of up to three words over two letters is scored once; none of them is in the training."""
     rng = random.Random(8)
