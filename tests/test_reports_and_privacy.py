@@ -69,6 +69,13 @@ def test_workbooks_of_one_name_keep_their_rows_apart(spark, tmp_path):
     assert sorted((r.case_id, r.deidentification_id) for r in got) == [(0, "000"), (1, "001"), (2, "002")]
 
 
+def test_mapping_rows_do_not_carry_their_workbook(spark, tmp_path):
+    (tmp_path / "book.xml").write_text("<Workbook/>", encoding="utf-8")
+    plan = read_id_mapping_workbooks(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    above, found, _ = plan.partition("Generate posexplode(rows")
+    assert found and "rows#" not in above
+
+
 def test_extraction_leaves_raw_patient_numbers_in_the_quarantine_only(spark, data_dir):
     t = Landing(spark, os.path.join(data_dir, "sf0.001"))
     out = work_dir(spark, "release")
