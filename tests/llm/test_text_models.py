@@ -23,7 +23,7 @@ from cohortlake.llm.latent import BLOCK_ITEMS, common_subsequence, find_benchmar
 from cohortlake.llm.personal_data import find_personal_data, is_sound, pattern_spans
 from cohortlake.llm.pieces import PieceCoder, decode_pieces, default_model, encode_pieces
 from cohortlake.llm.suffix_tree import score_texts
-from cohortlake.llm.warc import page_record, salvage, scan_archives, write_pages
+from cohortlake.llm.warc import page_record, read_ahead, salvage, scan_archives, write_pages
 
 
 def gzip_member(data):
@@ -71,6 +71,17 @@ def test_records_of_one_gzip_stream_are_found_until_it_breaks():
     assert found(long[: len(long) // 2])[:2] == ["0", "1"]
 
 
+def test_small_records_are_not_fetched_one_by_one():
+    data, fetched = b"".join(gzip_member(record(i)) for i in range(300)), []
+
+    def fetch(at, n):
+        fetched.append(n)
+        return data[at : at + n]
+
+    assert len(list(salvage(read_ahead(fetch, len(data)), len(data)))) == 300
+    assert fetched == [len(data)]
+
+
 def test_pages_come_back_from_archives(spark):
     long = "ü" * 600
     rows = [(1, "http://a", long), (2, None, long), (3, "http://b\nc", "short"), (4, "x", "short"), (5, "x", None), (6, "x", "z" * 10**6)]
