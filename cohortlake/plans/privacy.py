@@ -15,6 +15,24 @@ from cohortlake.sinks.delimited import write_tables
 ATTRIBUTES = ["gender", "race", "ethnicity", "disease", "prior_drugs"]
 
 
+def attribute_sets(patients: DataFrame) -> DataFrame:
+    """One row per patient and non-empty set of attributes, with a digest of the patient's values in them.
+
+    Digests are short whatever the values are, and don't compress. So the size by which Spark judges whether a table can be
+    sent to every task is also about what that table takes in memory.
+    """
+    # Each value begins with its length, so joined values can't be mistaken for others.
+    values = [F.coalesce(F.concat(F.length(a).cast("string"), F.lit("="), F.col(a)), F.lit("-")) for a in ATTRIBUTES]
+    sets = F.array(*[
+        F.struct(
+            F.lit(chosen).alias("chosen"),
+            F.unhex(F.md5(F.concat(*[v for i, v in enumerate(values) if chosen >> i & 1]))).alias("shared"),
+        )
+        for chosen in range(1, 1 << len(ATTRIBUTES))
+    ])
+    return patients.select("source_id", F.xxhash64(*values).alias("row"), F.explode(sets).alias("s")).select("source_id", "row", "s.*")
+
+
 def flag_identifying_cases(cases: DataFrame, k: int = 5) -> DataFrame:
     """Patients whom fewer than ``k`` patients resemble, with the smallest sets of attributes that show it.
 
@@ -22,13 +40,7 @@ def flag_identifying_cases(cases: DataFrame, k: int = 5) -> DataFrame:
     Values compare as exact text, and two nulls are equal. A set is reported if no smaller part of it is; ``patients``
     counts those who share its values, the patient included.
     """
-    patients = cases.select("source_id", *ATTRIBUTES).distinct()
-    values = [F.coalesce(F.concat(F.lit("="), F.col(a)), F.lit("")) for a in ATTRIBUTES]
-    sets = F.array(*[
-        F.struct(F.lit(chosen).alias("chosen"), F.array(*[v for i, v in enumerate(values) if chosen >> i & 1]).alias("shared"))
-        for chosen in range(1, 1 << len(ATTRIBUTES))
-    ])
-    shown = patients.select("source_id", F.xxhash64(*values).alias("row"), F.explode(sets).alias("s")).select("source_id", "row", "s.*")
+    shown = attribute_sets(cases.select("source_id", *ATTRIBUTES).distinct())
     few = shown.groupBy("chosen", "shared").agg(F.count("*").alias("patients")).filter(F.col("patients") < k)
     found = shown.join(few, ["chosen", "shared"]).groupBy("source_id", "row").agg(F.collect_list(F.struct("chosen", "patients")).alias("found"))
     smallest = F.filter("found", lambda s: ~F.exists(

@@ -8,7 +8,7 @@ from itertools import combinations
 
 from cohortlake import session
 from cohortlake.plans.extract import NODE_PATIENT
-from cohortlake.plans.privacy import ATTRIBUTES, flag_identifying_cases, screen_release
+from cohortlake.plans.privacy import ATTRIBUTES, attribute_sets, flag_identifying_cases, screen_release
 
 
 def test_smallest_sets_that_single_patients_out(spark):
@@ -41,3 +41,12 @@ def test_leaking_rows_are_set_aside(spark):
     assert got == {("notes", "a.note", 6, 2, 2), ("notes", "n", 6, 2, 2), ("empty", "note", 0, 0, 0)}
     released = spark.read.parquet(f"{out}/notes/held=false").collect()
     assert {r["a.note"] for r in released} == {None, "see 10023", "7"} and {r[NODE_PATIENT] for r in released} == {None}
+
+
+def test_compared_values_are_short_whatever_their_text(spark):
+    rows = [("a", "x" * 5000, None, "", "1", "2"), ("b", "x" * 5000, "", None, "1=1", "2")]
+    sets = attribute_sets(spark.createDataFrame(rows, "source_id string, gender string, race string, ethnicity string, disease string, prior_drugs string"))
+    found = sets.groupBy("chosen", "shared").count().collect()
+    assert {len(r.shared) for r in found} == {16}
+    # Only gender, prior drugs and the two together are equal.
+    assert {r.chosen for r in found if r["count"] == 2} == {1, 16, 17} and len(found) == 2 * 31 - 3
