@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlake.llm.lines import without_boilerplate_lines
+from cohortlake.llm.lines import _lines, without_boilerplate_lines
 from cohortlake.llm.near_duplicates import near_duplicates, without_near_duplicates
 from cohortlake.llm.quality import jensen_shannon, quality_verdicts, without_low_quality
 from cohortlake.llm.sharding import assign_shards, schedule
@@ -135,6 +135,12 @@ def test_removed_lines_match_plain_python(spark):
     assert {r.doc_id: r.text for r in got.collect()} == want
 
 
+def test_lines_are_cut_and_measured_once_per_text(spark):
+    texts = made_up_docs(spark, [(1, "one\ntwo")]).selectExpr("doc_id AS key", "xxhash64(source) AS site", "text")
+    per_line, per_text = _lines(texts)._jdf.queryExecution().optimizedPlan().toString().split("Generate", 1)
+    assert per_text.count("split(") == 1 and "array_join(" not in per_line
+
+
 def test_largest_units_go_to_the_least_loaded_shard():
     assert schedule([(1, 5), (2, 4), (3, 3), (4, 3), (5, 3)], 2) == {1: 0, 2: 1, 3: 1, 4: 0, 5: 1}
 
