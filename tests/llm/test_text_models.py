@@ -23,6 +23,7 @@ from cohortlake.llm.latent import BLOCK_ITEMS, common_subsequence, find_benchmar
 from cohortlake.llm.personal_data import find_personal_data, is_sound, pattern_spans
 from cohortlake.llm.pieces import PieceCoder, decode_pieces, default_model, encode_pieces
 from cohortlake.llm.suffix_tree import score_texts
+from cohortlake.llm.tallies import SCHEMA, received, sent, totals
 from cohortlake.llm.warc import page_record, read_ahead, salvage, scan_archives, write_pages
 
 
@@ -359,6 +360,36 @@ def test_repeated_word_order_raises_scores_as_computed_by_hand(spark, monkeypatc
     assert np.allclose([r[1:3] for r in joined], [r[1:3] for r in scores])
 
 
+def test_scoring_moves_a_pair_of_words_once_however_often_it_occurs(spark, monkeypatch):
+    moved = []
+
+    def measured(spark, rows, *rest):
+        moved.append(rows.agg(F.sum(F.length("keys"))).first()[0])
+        return totals(spark, rows, *rest)
+
+    monkeypatch.setattr("cohortlake.llm.suffix_tree.totals", measured)
+    for times in (2, 40):
+        rows = [(i, " ".join([f"w{i}x{k}" for k in range(100)] * times)) for i in range(40)]
+        assert score_texts(spark, spark.createDataFrame(rows, "doc_id long, text string")).count() == 40
+    counted, weighed, counted_of_longer, weighed_of_longer = moved
+    assert counted_of_longer < 1.2 * counted and weighed_of_longer < 1.2 * weighed
+
+
+def test_every_part_learns_the_sums_of_its_keys(spark):
+    rng = np.random.default_rng(9)
+    pool = np.append(rng.integers(0, 2**64, 300, dtype=np.uint64), np.array([0, 2**64 - 1], dtype=np.uint64))
+    parts = [np.unique(rng.choice(pool, 200)) for _ in range(5)]
+    numbers = [rng.integers(0, 10 ** (i + 1), len(keys)) for i, keys in enumerate(parts)]
+    rows = [row for i, keys in enumerate(parts) for row in sent(i, 0, 7, keys, numbers[i], numbers[i] / 4)]
+    told = totals(spark, spark.createDataFrame(rows, SCHEMA), (0,), "sums")
+    want = Counter()
+    for keys, n in zip(parts, numbers):
+        want.update(dict(zip(keys.tolist(), n.tolist())))
+    for i, keys in enumerate(parts):
+        n, gain = received(told.filter(F.col("part") == i).toArrow(), 0, 7, keys)
+        assert n.tolist() == [want[k] for k in keys.tolist()] and gain.tolist() == [want[k] / 4 for k in keys.tolist()]
+
+
 def test_probabilities_of_all_texts_add_up_to_one_at_most(spark):
     """Every text of up to three words over two letters is scored once; none of them is in the training."""
     rng = random.Random(8)
