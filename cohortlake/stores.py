@@ -46,9 +46,13 @@ class BucketStore:
         """The bucket of a row that has the key columns."""
         return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
 
-    def touched(self, rows: DataFrame) -> list[int]:
-        """The buckets that rows with the key columns belong to: at most as many as the store has."""
-        return [r[0] for r in rows.select(self.bucket()).distinct().collect()]
+    def touched(self, rows: DataFrame, usable: Column | None = None) -> list[int | None]:
+        """The buckets that rows with the key columns belong to: at most as many as the store has.
+
+        With a condition ``usable``, rows that don't meet it belong to no bucket: None stands for them in the list.
+        """
+        bucket = self.bucket() if usable is None else F.when(usable, self.bucket())
+        return [r[0] for r in rows.select(bucket).distinct().collect()]
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         """The stored rows, of some buckets or of all. A later update does not change what this reads."""

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlake.plans.documents import merge_documents, split_usable
+from cohortlake.plans.documents import merge_documents, split_usable, unusable_reason
 from cohortlake.stores import BucketStore
 
 PSN = "patientSequenceNumber"
@@ -35,9 +35,11 @@ def apply_batch(batch: DataFrame, batch_id: int, store: str, columns: list[str],
     if batch_id <= table.version:
         return
     usable, unusable = split_usable(incoming)
-    if not unusable.isEmpty():
+    # One pass over the keys finds the buckets and whether there is anything to set aside.
+    touched = table.touched(incoming, unusable_reason().isNull())
+    if None in touched:
+        touched.remove(None)
         unusable.write.parquet(f"{table.path}/quarantine/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
-    touched = table.touched(usable)
     table.replace(merge_documents(table.read(touched), usable).drop("action"), touched, batch_id)
 
 

@@ -57,6 +57,33 @@ def test_whole_documents_by_bucket_and_a_quarantine(spark):
     assert {(r["doc"], r["reason"]) for r in set_aside} == {("nobody", "no_patient_number"), ("never", "no_fetch_time")}
 
 
+def test_a_batch_is_read_once_for_its_keys_and_once_for_its_documents(spark):
+    t0 = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    read, path = spark.sparkContext.accumulator(0), work_dir(spark, "test-store")
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(f"p{i}", t0, f"doc{i}") for i in range(50)]
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4).map(counted), DDL)
+    store.apply_batch(batch, 0, path, ["doc"])
+    assert read.value == 2 * len(rows)
+    assert pairs(store.read_store(spark, path)) == pairs(fetches(spark, rows))
+
+
+def test_batches_without_usable_rows_leave_the_documents_as_they_are(spark):
+    t0 = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    path = work_dir(spark, "test-store")
+    store.apply_document_batch(spark, path, fetches(spark, [("a", t0, "a1")]), 0)
+    no_partitions = spark.createDataFrame(spark.sparkContext.emptyRDD(), DDL)
+    for number, batch in enumerate([fetches(spark, []), no_partitions, fetches(spark, [(None, None, "nobody")])], 1):
+        assert pairs(store.apply_document_batch(spark, path, batch, number)) == pairs(fetches(spark, [("a", t0, "a1")]))
+        assert BucketStore(spark, path).version == number
+    set_aside = spark.read.option("recursiveFileLookup", "true").parquet(f"{path}/quarantine").collect()
+    assert [(r["doc"], r["reason"]) for r in set_aside] == [("nobody", "no_patient_number")]
+
+
 def test_stream_restarts_from_checkpoint(spark):
     t0 = dt.datetime(2025, 1, 1, tzinfo=UTC)
     base = work_dir(spark, "test-stream")
