@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlake import schemas, session
 from cohortlake.operators.shape import count_of
 from cohortlake.plans import cohort, extract, files, harmonize
-from cohortlake.plans.documents import current_documents
+from cohortlake.plans.documents import current_documents, fetched_then, newest_fetches
 from cohortlake.settings import DEFAULT, Settings
 from cohortlake.sinks import delimited
 from cohortlake.sources.projection import NODE_PATHS, SEQUENCE_PATHS, read_narrowed
@@ -38,6 +38,20 @@ class Inputs:
     id_mapping: DataFrame
 
 
+def write_current_documents(spark: SparkSession, docs: DataFrame, patients: DataFrame, private: str) -> str:
+    """Write the current documents of these patients below ``private`` and return their folder.
+
+    Documents are large and most are outdated. So the newest fetches are found from the keys alone and written first: their
+    measured size lets the planner broadcast them, and then only current documents are sorted and shuffled.
+    """
+    newest_fetches(docs, patients).write.mode("errorifexists").parquet(f"{private}/newest_fetches")
+    current = fetched_then(docs, spark.read.parquet(f"{private}/newest_fetches"))
+    path = f"{private}/current_documents"
+    # Only copies of the current document are left to count, so the number of deliveries is dropped.
+    current_documents(current).drop("deliveries").write.mode("errorifexists").parquet(path)
+    return path
+
+
 def stored_documents(spark: SparkSession, pairs: DataFrame, path: str) -> Callable[[list[str]], DataFrame]:
     """Kept pairs joined to a written table of current documents, as a function of the nested paths wanted.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlake import schemas, session
 from cohortlake.plans import cohort, extract, jobs
-from cohortlake.plans.documents import current_documents, refresh_changed_patients, split_at
+from cohortlake.plans.documents import refresh_changed_patients, split_at
 from cohortlake.settings import DEFAULT, Settings
 from cohortlake.sinks.delimited import write_tables
 from cohortlake.sources.projection import NODE_PATHS
@@ -46,8 +46,8 @@ def _node_frames(spark: SparkSession, inputs: jobs.Inputs, docs: DataFrame, pair
                  private: str) -> dict[str, DataFrame]:
     """Node tables of the kept pairs given; their patients' current documents are written once for all tables."""
     patients = cohort.kept_pairs(pairs).select(PSN).distinct()
-    current_documents(docs).join(patients, PSN, "left_semi").write.mode("errorifexists").parquet(f"{private}/documents")
-    frames = jobs.node_frames(jobs.stored_documents(spark, pairs, f"{private}/documents"), inputs, s)
+    documents = jobs.write_current_documents(spark, docs, patients, private)
+    frames = jobs.node_frames(jobs.stored_documents(spark, pairs, documents), inputs, s)
     return {t: frames[t] for t in PER_PATIENT_TABLES}
 
 

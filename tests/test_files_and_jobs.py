@@ -136,6 +136,53 @@ def test_projected_scan_equals_full_read(spark, folder):
     ))
 
 
+@pytest.fixture
+def sorted_documents(monkeypatch):
+    """How many documents a job hands over to be sorted by patient, one number per call."""
+    given, choose = [], jobs.current_documents
+
+    def counted(docs):
+        given.append(docs.count())
+        return choose(docs)
+
+    monkeypatch.setattr(jobs, "current_documents", counted)
+    return given
+
+
+def _current_of_kept(spark, folder):
+    """The number of documents, copies included, that are the newest of a patient of the cohort."""
+    kept = {r[0] for r in runs.join_cohort(spark, folder).filter("kept").select(runs.PSN).collect()}
+    fetches = [tuple(r) for r in Landing(spark, folder).patient_docs.select(runs.PSN, "fetched_at").collect()]
+    newest = {psn: at for psn, at in sorted(fetches)}
+    return sum(psn in kept and at == newest[psn] for psn, at in fetches)
+
+
+def test_a_node_store_sorts_only_current_documents(spark, folder, sorted_documents):
+    from cohortlake.plans import refresh
+
+    refresh.write_node_store(spark, runs._inputs(Landing(spark, folder)), work_dir(spark, "test-store"), DEFAULT, buckets=4)
+    assert sorted_documents == [_current_of_kept(spark, folder)]
+
+
+def test_current_documents_of_odd_patients(spark):
+    import datetime as dt
+
+    from cohortlake.plans.documents import current_documents
+
+    early, late = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    docs = spark.createDataFrame(
+        [("a", early, "a1"), ("a", late, "a2"), ("a", late, "a2"), ("a", None, "a3"), ("untimed", None, "u1"), ("untimed", None, "u2"),
+         ("other", late, "o1"), (None, late, "n1"), ("empty", late, None)],
+        "patientSequenceNumber string, fetched_at timestamp, doc string",
+    )
+    patients = spark.createDataFrame([("a",), ("untimed",), (None,), ("empty",), ("absent",)], "patientSequenceNumber string")
+    written = spark.read.parquet(jobs.write_current_documents(spark, docs, patients, work_dir(spark, "test-current")))
+    assert rows_of_spark(written) == rows_of_spark(current_documents(docs).join(patients, runs.PSN, "left_semi").drop("deliveries"))
+    assert {tuple(r) for r in written.collect()} == {("a", late, "a2"), ("untimed", None, None), ("empty", late, None)}
+    none = spark.read.parquet(jobs.write_current_documents(spark, docs.limit(0), patients, work_dir(spark, "test-current")))
+    assert none.columns == written.columns and none.count() == 0
+
+
 def test_refresh_replaces_only_changed_patients(spark, folder):
     from cohortlake.plans import refresh
 
