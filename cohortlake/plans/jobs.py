release_loader_tables: drop outdated documents before sorting them

Symptom: The extraction before the release spilled to disk, because each task sorted all whole documents of its part of the files.
Evidence: With a 2 GB heap and 30 % of it for Spark, the sort on 131066 documents spilled 230 MB to disk, and no other stage spilled.
Fix: The extraction job now finds the newest fetch of each kept patient from the keys, and sorts and shuffles only documents of these fetches.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1262 -> 1094 s, shuffle 2.73 -> 0.65 GB, spill 0.64 -> 0.00 GB, read 2.47 -> 2.37 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 1042 -> 210 MB; at 6 GB of input CPU 3622 -> 3665 s, shuffle 17.15 -> 36.98 GB, spill 23.29 -> 0.00 GB, read 14.10 -> 13.75 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 1783 -> 437 MB; with hot keys, at 1 GB of input CPU 1206 -> 1138 s, shuffle 2.73 -> 0.65 GB, spill 0.64 -> 0.00 GB, read 2.47 -> 2.37 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 1042 -> 210 MB.

@@ -151,9 +151,7 @@ def _extract_all_nodes(spark: SparkSession, inputs: Inputs, out: str, private: s
     quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
 
     kept_psns = cohort.kept_pairs(pairs).select(PSN).distinct()
-    wanted = current_documents(inputs.patient_docs).join(kept_psns, PSN, "left_semi")
-    wanted.write.mode("errorifexists").parquet(f"{private}/current_documents")
-    kept_docs = stored_documents(spark, pairs, f"{private}/current_documents")
+    kept_docs = stored_documents(spark, pairs, write_current_documents(spark, inputs.patient_docs, kept_psns, private))
 
     nodes = f"{out}/nodes"
     public = cohort.join_public_arm(inputs.arm_config)

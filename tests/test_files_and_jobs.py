@@ -164,6 +164,11 @@ def test_a_node_store_sorts_only_current_documents(spark, folder, sorted_documen
     assert sorted_documents == [_current_of_kept(spark, folder)]
 
 
+def test_the_extraction_job_sorts_only_current_documents(spark, folder, sorted_documents):
+    jobs.extract_all_nodes(spark, runs._inputs(Landing(spark, folder)), work_dir(spark, "test-extract"))
+    assert sorted_documents == [_current_of_kept(spark, folder)]
+
+
 def test_current_documents_of_odd_patients(spark):
     import datetime as dt
 
